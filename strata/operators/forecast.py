@@ -48,3 +48,40 @@ def daily_accuracy(orders: DataFrame) -> DataFrame:
         "abs_error_sum",
         weighted_accuracy(F.col("abs_error_sum"), F.col("actual_sum")).alias("accuracy"),
     )
+
+
+_SLOT_SECONDS = 1800
+_SLOTS_PER_DAY = 48
+
+
+def slot_of_day(slot):
+    """Index 0..47 of the half hour within its UTC day."""
+    return (F.pmod(F.unix_seconds(slot), F.lit(86_400)) / _SLOT_SECONDS).cast("int")
+
+
+def seasonal_slot_forecast(orders: DataFrame, day_start, accuracy: int = 10_000) -> DataFrame:
+    """Forecast every half hour of the day starting at ``day_start`` from earlier slots only.
+
+    Per store and half hour of the day the forecast is the median of the actual
+    orders seen in that half hour on earlier days; the median minimises summed
+    absolute error, which is what weighted accuracy scores.  A store's slot
+    with no history falls back to the store's median over all its past slots,
+    then to 0.  Medians come from mergeable quantile summaries, so the
+    per-group work combines map-side.
+    """
+    start = F.lit(day_start).cast("timestamp")
+    past = orders.where((F.col("slot") < start) & F.col("target_value").isNotNull()).select(
+        "store_id", slot_of_day(F.col("slot")).alias("k"), F.col("target_value").cast("double").alias("y")
+    )
+    by_slot = past.groupBy("store_id", "k").agg(F.percentile_approx("y", 0.5, accuracy).alias("slot_median"))
+    by_store = past.groupBy("store_id").agg(F.percentile_approx("y", 0.5, accuracy).alias("store_median"))
+    grid = orders.select("store_id").distinct().select(
+        "store_id", F.explode(F.sequence(F.lit(0), F.lit(_SLOTS_PER_DAY - 1))).alias("k")
+    )
+    out = grid.join(by_slot, ["store_id", "k"], "left").join(by_store, "store_id", "left")
+    forecast = F.greatest(F.coalesce("slot_median", "store_median", F.lit(0.0)), F.lit(0.0))
+    return out.select(
+        "store_id",
+        (start + F.make_interval(mins=F.col("k") * 30)).alias("slot"),
+        forecast.alias("forecast"),
+    )

@@ -57,3 +57,15 @@ SELECT store_id, slot, abs_error,
             ELSE CAST(CAST(sign(n) * ((200 * abs(n) + d) // (2 * d)) AS DECIMAL(20,0)) / 100 AS DECIMAL(10,2)) END AS accuracy
 FROM parts
 """
+
+
+# First instant of the forecast day; training uses only slots before it.
+FORECAST_DAY = "2026-03-08 00:00:00+00:00"
+
+
+def store_slot_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast every half hour of ``FORECAST_DAY`` per store from earlier slots."""
+    import datetime as dt
+
+    start = dt.datetime.fromisoformat(FORECAST_DAY)
+    return forecast.seasonal_slot_forecast(read_table(spark, data_dir, "store_orders"), start)
