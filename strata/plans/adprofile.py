@@ -73,11 +73,11 @@ def write_reports(requests: DataFrame, database: str) -> list[str]:
     staged = f"{database}.ads_dimension_reports"
     # one scan and one aggregation for all six reports, then each report table is cut from it
     table_auto_write(adreports.dimension_reports(requests), staged, mode="overwrite", partition_by=["report", "file_day"])
-    days = requests.select("file_day").distinct()
     written = [region]
     for report, name in REPORT_TABLES.items():
         target = f"{database}.{name}"
-        rows = spark.table(staged).where(F.col("report") == report).join(days, "file_day", "left_semi")
+        # reads only the small staged report; days already in the target are rewritten with equal rows
+        rows = spark.table(staged).where(F.col("report") == report)
         table_auto_write(
             rows.select(*adreports.REPORT_COLUMNS), target, mode="overwrite", partition_by=["file_day"]
         )
