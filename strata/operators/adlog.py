@@ -75,12 +75,11 @@ def parse(raw: DataFrame) -> DataFrame:
     word ``null``, arrays and truncated objects are all malformed.
     """
     rec = F.from_json(F.col("line"), _TEXT_SCHEMA, _JSON_OPTIONS)
-    parsed = raw.select("file_day", "line", rec.alias("_r"))
-    ok = (
-        F.col("_r").isNotNull()
-        & F.col(f"_r.{_CORRUPT}").isNull()
-        & F.col("line").rlike(r"^\s*\{[\s\S]*\}\s*$")
-    )
+    # The parse is wrapped in a one-row generator so that later filters on parsed
+    # fields stay above it: pushed below a plain projection, each reference to a
+    # field would re-run the JSON parse.
+    parsed = raw.select("file_day", "line", F.inline(F.array(F.struct(rec.alias("_r")))))
+    ok = F.col("_r").isNotNull() & F.col(f"_r.{_CORRUPT}").isNull() & looks_like_object(F.col("line"))
     typed = [
         (F.col(f"_r.{name}") if dtype == "string" else F.col(f"_r.{name}").try_cast(dtype)).alias(name)
         for name, dtype in RECORD_FIELDS
@@ -88,6 +87,16 @@ def parse(raw: DataFrame) -> DataFrame:
     return parsed.select("file_day", "line", (~ok).alias("malformed"), *typed)
 
 
+def looks_like_object(text: Column) -> Column:
+    """Text that, without surrounding JSON whitespace, starts with ``{`` and ends with ``}``.
+
+    The JSON reader ignores anything after the first complete value, so this
+    rejects trailing text; plain string tests keep it far cheaper than a regex.
+    """
+    core = F.btrim(text, F.lit(" \t\r\n"))
+    return core.startswith("{") & core.endswith("}")
+
+
 def has_identifier() -> Column:
     """At least one identifier field is present (an empty string counts)."""
     return F.greatest(*[F.col(c).isNotNull() for c in IDENTIFIERS])

@@ -6,17 +6,21 @@ linear in the ids.  Components are then found by iterated minimum-label
 propagation with pointer jumping: each round every node takes the smallest
 label among itself and its neighbours, then jumps to its label's label.  Each
 round is a handful of shuffles with map-side minimums, so hot identifiers
-never gather in one task.  Every round's labels are checkpointed to the
-shared checkpoint folder, which cuts the lineage and lets a lost executor
-resume from the last round instead of from the raw log.
+never gather in one task.  Every round's labels are written as Parquet to
+the shared work folder, which cuts the lineage and lets a lost executor cost
+at most the current round instead of a replay from the raw log.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.plans.workspace import work_root
+from strata.plans.workspace import fresh_dir
+
+log = logging.getLogger(__name__)
 
 def _key(c):
     """Labels are UTF-8 bytes, so comparisons are binary order whatever the collation."""
@@ -40,14 +44,17 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     changes; the round limit only guards against a runaway and raises if hit.
     """
     spark = edges.sparkSession
-    work_root(spark)
-    e = edges.select("node", "hub").where(F.col("node") != F.col("hub")).distinct()
+    root = fresh_dir(spark, "components")
+    # the input is read once: distinct edges, self-loops (lone ids) included, go to the work folder
+    edges.select("node", "hub").distinct().write.parquet(f"{root}/edges")
+    written = spark.read.parquet(f"{root}/edges")
+    e = written.where(F.col("node") != F.col("hub"))
     und = e.unionByName(e.select(F.col("hub").alias("node"), F.col("node").alias("hub")))
-    und = und.checkpoint()
-    nodes = edges.select(F.col("node").alias("v")).unionByName(edges.select(F.col("hub").alias("v"))).distinct()
-    labels = nodes.select("v", _key(F.col("v")).alias("label")).checkpoint()
+    nodes = written.select(F.col("node").alias("v")).unionByName(written.select(F.col("hub").alias("v"))).distinct()
+    nodes.select("v", _key(F.col("v")).alias("label")).write.parquet(f"{root}/labels-0")
+    labels = spark.read.parquet(f"{root}/labels-0")
 
-    for _ in range(max_rounds):
+    for n in range(1, max_rounds + 1):
         # smallest label among each node's neighbours, combined map-side
         offered = und.join(labels.withColumnRenamed("v", "hub"), "hub").groupBy("node").agg(
             F.min("label").alias("offer")
@@ -59,9 +66,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         named = step.select(_key(F.col("v")).alias("label"), F.col("label").alias("jump"))
         nxt = step.join(named, "label", "left").select(
             "v", F.least("label", F.coalesce("jump", "label")).alias("label"), "old"
-        ).checkpoint()
-        changed = nxt.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = nxt.select("v", "label")
+        )
+        # each round is written to the shared folder: lineage stays one round long and a lost
+        # executor costs at most the current round
+        nxt.write.parquet(f"{root}/labels-{n}")
+        written = spark.read.parquet(f"{root}/labels-{n}")
+        changed = written.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = written.select("v", "label")
+        log.info("components round %d: labels still changing: %s", n, bool(changed))
         if changed == 0:
             return labels.select(F.col("v").alias("id_value"), F.decode("label", "UTF-8").alias("component"))
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")

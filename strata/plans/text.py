@@ -57,7 +57,7 @@ def flatten_flow_status(spark: SparkSession, data_dir: str) -> DataFrame:
         F.from_json("body", _FLOW, {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"}).alias("b"),
     )
     objects = parsed.where(
-        F.col("b").isNotNull() & F.col("b._corrupt_record").isNull() & F.col("body").rlike(r"^\s*\{[\s\S]*\}\s*$")
+        F.col("b").isNotNull() & F.col("b._corrupt_record").isNull() & adlog.looks_like_object(F.col("body"))
     )
     nodes = F.from_json(F.col("b.nodes"), _NODES)
     return objects.select(

@@ -18,3 +18,4 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Lazily scan table ``name`` of the data set in ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
+
