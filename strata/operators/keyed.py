@@ -8,9 +8,10 @@ applied at once:
 * upserts are a single aggregation (newest version wins), which combines
   map-side, so hot row keys are reduced before they are shuffled;
 * replays that depend on event order (deletes that uncover older versions,
-  expiries that depend on whether a key is still alive) use ordered windows
-  per cell or key, after the change log has been cut down to the events that
-  can still matter.
+  expiries that depend on whether a key is still alive) run as chunked
+  parallel scans: ordered windows per (cell or key, time chunk) plus a small
+  per-chunk carry table, after the change log has been cut down to the events
+  that can still matter, so no single hot key is sorted by one task.
 """
 
 from __future__ import annotations
@@ -68,21 +69,29 @@ def cell_lookup(store: DataFrame, requests: DataFrame) -> DataFrame:
     return found.select(*CELL, F.coalesce(F.col("value"), F.lit("")).alias("value"))
 
 
-def replay_with_deletes(cell_log: DataFrame) -> DataFrame:
+def replay_with_deletes(cell_log: DataFrame, chunk_ms: int = 60_000) -> DataFrame:
     """Replay puts and deletes in version order (ties in table order); a delete pops the newest version.
 
     Per cell the versions form a stack: consecutive puts of one version are a
-    single push holding the last value, and each delete pops.  A push survives
-    when the running balance of pushes minus deletes after it never drops below
-    its own level; the cell shows its latest surviving push.
+    single push holding the last value, and each delete pops.  With ``S`` the
+    running count of pushes minus deletes, a push survives when ``S`` never
+    drops below its own level afterwards; the cell shows its latest survivor.
+
+    The running count is a parallel scan, so a hot cell is never sorted by one
+    task: events are cut into chunks of ``chunk_ms`` of version time, each
+    (cell, chunk) runs its own window, and a small table with one row per
+    (cell, chunk) carries the offsets and the minimum level of later chunks.
+    Equal versions always share a chunk, so runs of same-version puts never
+    straddle two chunks.
     """
     ordered = with_table_order(cell_log).where(
         (F.col("op") == "delete") | ((F.col("op") == "put") & F.col("value").isNotNull())
-    )
-    w = Window.partitionBy(*CELL).orderBy("version", "_order")
+    ).withColumn("_chunk", F.floor(F.col("version") / chunk_ms))
+    part = [*CELL, "_chunk"]
+    w = Window.partitionBy(*part).orderBy("version", "_order")
     is_put = F.col("op") == "put"
     marked = ordered.select(
-        *CELL,
+        *part,
         "version",
         "value",
         "_order",
@@ -100,19 +109,32 @@ def replay_with_deletes(cell_log: DataFrame) -> DataFrame:
         F.coalesce(F.col("_prev_put"), F.lit(False)) & (F.col("_prev_version") == F.col("version"))
     )
     steps = marked.select(
-        *CELL,
+        *part,
         "version",
         "value",
         "_order",
         closes_run.alias("_push_here"),
         F.when(opens_run, 1).when(~F.col("_put"), -1).otherwise(0).alias("_step"),
     )
-    balance = F.sum("_step").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    after = w.rowsBetween(1, Window.unboundedFollowing)
-    levels = steps.select("*", balance.alias("_level")).select(
-        "*", F.min("_level").over(after).alias("_min_after")
+    local = steps.select(
+        "*", F.sum("_step").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_local")
+    ).select("*", F.min("_local").over(w.rowsBetween(1, Window.unboundedFollowing)).alias("_local_after"))
+    # one row per (cell, chunk): its net change and its lowest running level
+    chunks = local.groupBy(*part).agg(F.sum("_step").alias("_total"), F.min("_local").alias("_low"))
+    per_cell = Window.partitionBy(*CELL).orderBy("_chunk")
+    carries = chunks.select(
+        *part,
+        F.coalesce(F.sum("_total").over(per_cell.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        "_low",
+    ).select(
+        *part,
+        "_offset",
+        F.min(F.col("_offset") + F.col("_low")).over(per_cell.rowsBetween(1, Window.unboundedFollowing)).alias("_later_low"),
     )
-    survivors = levels.where(F.col("_push_here") & (F.col("_min_after").isNull() | (F.col("_min_after") >= F.col("_level"))))
+    levels = local.where("_push_here").join(carries, part)
+    level = F.col("_offset") + F.col("_local")
+    after = F.least(F.col("_offset") + F.col("_local_after"), F.col("_later_low"))
+    survivors = levels.where(after.isNull() | (after >= level))
     return survivors.groupBy(*CELL).agg(F.max(F.struct("version", "_order", "value")).alias("_top")).select(
         *CELL, F.col("_top.value").alias("value"), F.col("_top.version").alias("version")
     )
@@ -122,12 +144,13 @@ def _expiry(ts: Column, seconds: Column) -> Column:
     return F.when(seconds > 0, ts + F.make_interval(secs=seconds))
 
 
-def keys_alive_at(changes: DataFrame, as_of) -> DataFrame:
+def keys_alive_at(changes: DataFrame, as_of, chunk_seconds: int = 3600) -> DataFrame:
     """Keys alive at ``as_of`` after replaying sets, deletes and expiries in (ts, seq) order.
 
     Only the last set or delete of a key decides its base state, so the log is
     first cut (by one aggregation) to each key's last set/delete and the
-    expiries after it; only those trailing expiries are replayed in order.
+    expiries after it; only those trailing expiries are replayed in order,
+    chunk by chunk of ``chunk_seconds``.
     """
     as_of_col = F.lit(as_of).cast("timestamp")
     upto = changes.where(F.col("ts") <= as_of_col)
@@ -149,18 +172,34 @@ def keys_alive_at(changes: DataFrame, as_of) -> DataFrame:
     )
     trailing = exp.join(base.select("key", "set_at", "_set_seq", "_set_expiry"), "key").where(
         F.struct(F.col("_ets"), F.col("_eseq")) > F.struct(F.col("set_at"), F.col("_set_seq"))
+    ).select(
+        "key",
+        "_ets",
+        "_eseq",
+        "_set_expiry",
+        (F.col("_ets") + F.make_interval(secs=F.col("_esec"))).alias("_new"),
+        F.floor(F.unix_seconds("_ets") / chunk_seconds).alias("_chunk"),
+    )
+    # Each expiry needs the expiry in force just before it.  Within a (key, chunk) that is the
+    # previous row; the first row of a chunk takes the last expiry of the key's previous chunk
+    # from a small table with one row per (key, chunk), so a hot key is never one window.
+    w = Window.partitionBy("key", "_chunk").orderBy("_ets", "_eseq")
+    chunk_last = trailing.groupBy("key", "_chunk").agg(F.max(F.struct("_ets", "_eseq", "_new")).alias("_l"))
+    before_chunk = chunk_last.select(
+        "key", "_chunk", F.lag("_l._new").over(Window.partitionBy("key").orderBy("_chunk")).alias("_carry")
+    )
+    prev = F.coalesce(F.lag("_new").over(w), F.col("_carry"), F.col("_set_expiry"))
+    first_of_key = F.lag("_new").over(w).isNull() & F.col("_is_first_chunk")
+    with_carry = trailing.join(before_chunk, ["key", "_chunk"]).withColumn(
+        "_is_first_chunk", F.col("_carry").isNull()
     )
-    w = Window.partitionBy("key").orderBy("_ets", "_eseq")
-    new_expiry = F.col("_ets") + F.make_interval(secs=F.col("_esec"))
-    prev = F.coalesce(F.lag(new_expiry).over(w), F.col("_set_expiry"))
-    first_row = F.lag("_ets").over(w).isNull()
     # an expiry applies only while the key is alive; a missed one means the key had already expired
-    chain = trailing.select(
+    chain = with_carry.select(
         "key",
         "_ets",
         "_eseq",
-        new_expiry.alias("_new"),
-        F.when(first_row, F.col("_set_expiry")).otherwise(prev).alias("_prev"),
+        "_new",
+        F.when(first_of_key, F.col("_set_expiry")).otherwise(prev).alias("_prev"),
     ).select("key", "_ets", "_eseq", "_new", (F.col("_prev").isNull() | (F.col("_prev") > F.col("_ets"))).alias("_ok"))
     last_exp = chain.groupBy("key").agg(
         F.min(F.col("_ok").cast("int")).alias("_all_ok"), F.max(F.struct("_ets", "_eseq", "_new")).alias("_last")

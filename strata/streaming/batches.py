@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.operators.joins import broadcast_if_small
+
 
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
@@ -67,8 +69,8 @@ def exclusive_running_max(df: DataFrame, value: str, order: Sequence[str], bucke
     A global prefix maximum, computed without one big ordered window: rows are
     cut into ``bucket`` ranges that follow ``order``; each bucket runs its own
     window, a small table of per-bucket maxima gets a prefix maximum, and that
-    carry is joined back.  The carry table has one row per bucket, so it is
-    broadcast.
+    carry is joined back.  The carry table has one row per bucket (its size
+    follows the time span, not the data) and is broadcast when small enough.
     """
     b = df.withColumn("_bucket", bucket)
     w_in = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -78,5 +80,5 @@ def exclusive_running_max(df: DataFrame, value: str, order: Sequence[str], bucke
         "_bucket",
         F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
     )
-    joined = local.join(F.broadcast(carry), "_bucket", "left")
+    joined = local.join(broadcast_if_small(carry), "_bucket", "left")
     return joined.withColumn("_prior_max", F.greatest("_local_max", "_carry")).drop("_bucket", "_local_max", "_carry")

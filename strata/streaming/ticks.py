@@ -52,7 +52,7 @@ def _window_start(time: Column) -> Column:
     return F.floor(time / WINDOW_MS) * WINDOW_MS
 
 
-def tag_ticks(valid: DataFrame, prior_max: Column | None = None, bucket_ms: int = 60_000) -> DataFrame:
+def tag_ticks(valid: DataFrame, prior_max: Column | None = None, bucket_ms: int = 1_000) -> DataFrame:
     """Add ``watermark``, ``window_start_ms`` and ``late`` to valid ticks of one batch.
 
     ``prior_max`` is the largest time seen before this batch (null when none).

@@ -106,3 +106,20 @@ def test_delete_uncovers_previous_version(spark):
     req = spark.createDataFrame([("r", "info", "c"), ("r", "info", "zz")], "rowkey string, family string, qualifier string")
     store = replay_with_deletes(spark.read.parquet(path + "-2"))
     assert sorted(r.value for r in cell_lookup(store, req).collect()) == ["", "x"]
+
+
+def test_chunking_does_not_change_results(spark, sf_dir):
+    from strata.operators.keyed import keys_alive_at, replay_with_deletes
+
+    log = spark.read.parquet(f"{sf_dir}/cell_log.parquet")
+    want = _replay_cells(_rows(sf_dir, "cell_log"), with_deletes=True)
+    for chunk in (1, 1000, 10**15):
+        assert _spark_cells(replay_with_deletes(log, chunk_ms=chunk)) == want
+    changes = spark.read.parquet(f"{sf_dir}/key_changes.parquet")
+    expect = {k: (v, _naive(s), _naive(e)) for k, (v, s, e) in _replay_keys(_rows(sf_dir, "key_changes"), K.AS_OF).items()}
+    for chunk in (1, 60, 10**9):
+        got = {
+            r.key: (bytes(r.value) if r.value is not None else None, r.set_at, r.expires_at)
+            for r in keys_alive_at(changes, K.AS_OF, chunk_seconds=chunk).collect()
+        }
+        assert got == expect
