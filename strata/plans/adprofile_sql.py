@@ -5,6 +5,7 @@ Each statement reads the raw tables registered as views under their names.
 carries at least one device identifier.
 """
 
+from strata.functions.geo import GEOHASH_ALPHABET
 from strata.operators.adlog import IDENTIFIERS, RECORD_FIELDS
 
 _DUCK_TYPES = {"string": "VARCHAR", "double": "DOUBLE", "int": "INTEGER", "bigint": "BIGINT"}
@@ -136,3 +137,96 @@ APP_DAILY_REACH_EXACT_SQL = f"""
 WITH {LOADED}
 SELECT file_day, app_id, count(DISTINCT first_id) AS users FROM loaded WHERE first_id IS NOT NULL GROUP BY ALL
 """
+
+
+def _geohash_sql(lat: str, lon: str, length: int = 10) -> str:
+    """Standard geohash in SQL: quantise both coordinates, interleave bits (longitude first)."""
+    total = 5 * length
+    lon_bits, lat_bits = (total + 1) // 2, total // 2
+    lon_idx = f"least(greatest(CAST(floor(({lon} + 180.0) * {float(1 << lon_bits)} / 360.0) AS BIGINT), 0), {(1 << lon_bits) - 1})"
+    lat_idx = f"least(greatest(CAST(floor(({lat} + 90.0) * {float(1 << lat_bits)} / 180.0) AS BIGINT), 0), {(1 << lat_bits) - 1})"
+    chars = []
+    for c in range(length):
+        terms = []
+        for b in range(5):
+            pos = 5 * c + b
+            src, nbits = (lon_idx, lon_bits) if pos % 2 == 0 else (lat_idx, lat_bits)
+            terms.append(f"((({src}) >> {nbits - 1 - pos // 2}) & 1) * {1 << (4 - b)}")
+        chars.append(f"substr('{GEOHASH_ALPHABET}', CAST({' + '.join(terms)} AS INTEGER) + 1, 1)")
+    return " || ".join(chars)
+
+
+_POSITIONED = "longitude IS NOT NULL AND latitude IS NOT NULL AND NOT (longitude = 0 AND latitude = 0)"
+
+BUSINESS_AREA_ENRICH_SQL = f"""
+WITH {LOADED},
+g AS (SELECT session_id, CASE WHEN {_POSITIONED} THEN {_geohash_sql("latitude", "longitude")} END AS geohash FROM loaded),
+a AS (SELECT geohash AS gh, min(areas) AS areas FROM trade_areas GROUP BY 1)
+SELECT g.session_id, g.geohash, a.areas FROM g LEFT JOIN a ON g.geohash = a.gh
+"""
+
+
+def _user_tags_sql(day_filter: str) -> str:
+    dev = _dict_cte("device")
+
+    def tag(prefix: str, value: str) -> str:
+        return (
+            f"CASE WHEN CAST({value} AS VARCHAR) IS NOT NULL AND CAST({value} AS VARCHAR) <> '' "
+            f"THEN '{prefix}@' || CAST({value} AS VARCHAR) END"
+        )
+    scalars = ", ".join(
+        [
+            tag("adtype", "slot_type"),
+            tag("channel", "channel_id"),
+            tag("appname", "decoded_name"),
+            tag("sex", "sex"),
+            tag("province", "province"),
+            tag("city", "city"),
+            tag("client", "client_code"),
+            tag("network", "network_code"),
+            tag("isp", "isp_code"),
+            tag("age", "age"),
+        ]
+    )
+    return f"""
+WITH {LOADED}, {_dict_cte('app')}, {dev},
+day AS (SELECT * FROM loaded WHERE {day_filter}),
+e AS (
+  SELECT first_id AS user_id, keywords,
+         CASE WHEN app_name IS NOT NULL AND {_TRIM.format(x='app_name')} <> '' THEN app_name ELSE ad.v END AS decoded_name,
+         c.v AS client_code,
+         coalesce(n.v, (SELECT v FROM device_dict WHERE k = 'NETWORKOTHER')) AS network_code,
+         coalesce(i.v, (SELECT v FROM device_dict WHERE k = 'OPERATOROTHER')) AS isp_code,
+         slot_type, channel_id, sex, province, city, age,
+         CASE WHEN {_POSITIONED} THEN {_geohash_sql("latitude", "longitude")} END AS geohash
+  FROM day
+  LEFT JOIN app_dict ad ON day.app_id = ad.k
+  LEFT JOIN device_dict c ON CAST(day.client AS VARCHAR) = c.k
+  LEFT JOIN device_dict n ON day.network_name = n.k
+  LEFT JOIN device_dict i ON day.carrier = i.k
+  WHERE first_id IS NOT NULL
+), areas AS (SELECT geohash AS gh, min(areas) AS areas FROM trade_areas GROUP BY 1),
+t AS (
+  SELECT user_id, unnest([{scalars}]) AS tag FROM e
+  UNION ALL
+  SELECT user_id, 'keyword@' || unnest(string_split(keywords, '|')) FROM e WHERE keywords IS NOT NULL
+  UNION ALL
+  SELECT user_id, 'tradingarea@' || unnest(string_split(a.areas, ',')) FROM e JOIN areas a ON e.geohash = a.gh
+  WHERE a.areas IS NOT NULL
+)
+SELECT user_id, tag, CAST(count(*) AS DOUBLE) AS weight FROM t
+WHERE tag IS NOT NULL AND tag NOT IN ('keyword@', 'tradingarea@') GROUP BY user_id, tag
+"""
+
+
+USER_TAGS_SQL = _user_tags_sql("file_day = '20260304'")
+
+TAG_DECAY_MERGE_SQL = f"""
+WITH today AS ({_user_tags_sql("file_day = '20260304'")}),
+h AS (SELECT user_id, tag, sum(coalesce(weight, 0)) AS hw FROM tag_history GROUP BY 1, 2),
+both_sides AS (
+  SELECT user_id, tag, weight AS tw, 0.0 AS hw FROM today
+  UNION ALL SELECT user_id, tag, 0.0, hw FROM h
+)
+SELECT user_id, tag, sum(tw) + 0.92 * sum(hw) AS weight FROM both_sides GROUP BY user_id, tag
+"""

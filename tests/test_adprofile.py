@@ -35,3 +35,20 @@ def test_reach_estimate_within_bounds(spark, sf_dir):
             assert got[k] == n, k
         else:
             assert abs(got[k] - n) <= 0.05 * n, k
+
+
+MORE = [
+    (adprofile.business_area_enrich, sql.BUSINESS_AREA_ENRICH_SQL),
+    (adprofile.user_tags, sql.USER_TAGS_SQL),
+    (adprofile.tag_decay_merge, sql.TAG_DECAY_MERGE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,statement", MORE, ids=[c[0].__name__ for c in MORE])
+def test_tag_jobs_match_sql(spark, sf_dir, job, statement):
+    assert_same(job(spark, sf_dir), sf_dir, statement)
+
+
+@pytest.mark.parametrize("job,statement", MORE, ids=[c[0].__name__ for c in MORE])
+def test_tag_jobs_on_odd_rows(spark, odd_dir, job, statement):
+    assert_same(job(spark, odd_dir), odd_dir, statement)
