@@ -51,12 +51,21 @@ def run_until_caught_up(
     process: Callable[[DataFrame, int], None],
     checkpoint: str,
     name: str | None = None,
+    every_seconds: int | None = None,
 ) -> StreamingQuery:
-    """Process everything available now in micro-batches, then stop; resumes from ``checkpoint``."""
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    """Run ``process`` on each micro-batch; resumes from ``checkpoint``.
+
+    By default everything available now is processed and the query stops.
+    With ``every_seconds`` it keeps running with a processing-time trigger and
+    the running query is returned.
+    """
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=f"{every_seconds} seconds") if every_seconds else writer.trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
     query = writer.start()
+    if every_seconds:
+        return query
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

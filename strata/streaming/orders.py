@@ -45,8 +45,20 @@ def resume_filter(messages: DataFrame, stored: DataFrame, topic: str, group: str
     return mine.join(starts, (mine["partition"] == starts["_p"]) & (mine["offset"] >= starts["_start"])).drop("_p", "_start")
 
 
-def run_order_totals(stream: DataFrame, stored: DataFrame, topic: str, group: str, root: str, checkpoint: str):
-    """Run the order stream over everything available, resuming from ``checkpoint``."""
+def run_order_totals(
+    stream: DataFrame,
+    stored: DataFrame,
+    topic: str,
+    group: str,
+    root: str,
+    checkpoint: str,
+    every_seconds: int | None = None,
+):
+    """Run the order stream, resuming from ``checkpoint``.
+
+    Without ``every_seconds`` it processes what is available and stops; with it
+    (3 seconds in the original job) it keeps running on that trigger.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_orders(batch).persist()
@@ -62,7 +74,7 @@ def run_order_totals(stream: DataFrame, stored: DataFrame, topic: str, group: st
         finally:
             parsed.unpersist()
 
-    return run_until_caught_up(resume_filter(stream, stored, topic, group), process, checkpoint)
+    return run_until_caught_up(resume_filter(stream, stored, topic, group), process, checkpoint, every_seconds=every_seconds)
 
 
 def running_totals(spark: SparkSession, root: str) -> DataFrame:
