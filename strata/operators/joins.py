@@ -26,3 +26,28 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES)
     if estimated_bytes(df) <= limit_bytes:
         return F.broadcast(df)
     return df
+
+
+# Largest dictionary turned into a map literal inside the plan.  Spark probes a
+# literal map linearly, so only genuinely small code lists take this path.
+MAP_LOOKUP_LIMIT = 256
+
+
+def small_dictionary(dim: DataFrame, key: str, value: str, limit: int = MAP_LOOKUP_LIMIT) -> dict | None:
+    """The ``key -> value`` pairs of ``dim`` when it has at most ``limit`` rows, else None.
+
+    At most ``limit + 1`` rows are ever fetched, so the driver never holds more
+    than the bound.  Keys must be unique and non-null in ``dim``.
+    """
+    rows = dim.select(key, value).where(F.col(key).isNotNull()).limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    return {r[0]: r[1] for r in rows}
+
+
+def map_lookup(pairs: dict, probe):
+    """Column of the value stored under ``probe`` in a literal map; null when absent."""
+    if not pairs:
+        return F.lit(None).cast("string")
+    m = F.create_map(*[F.lit(x) for kv in pairs.items() for x in kv])
+    return m[probe]
