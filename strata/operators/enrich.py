@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.geo import geohash, ipv4_to_long
 from strata.functions.text import java_trim
-from strata.operators.joins import broadcast_if_small, map_lookup, small_dictionary
+from strata.operators.joins import MAP_LOOKUP_LIMIT, broadcast_if_small, map_lookup, small_dictionary
 
 
 def code_dictionary(code_dicts: DataFrame, name: str) -> DataFrame:
@@ -32,12 +32,12 @@ def code_dictionary(code_dicts: DataFrame, name: str) -> DataFrame:
     return cut.groupBy("left").agg(F.min("right").alias("right"))
 
 
-def decode_app_name(requests: DataFrame, code_dicts: DataFrame) -> DataFrame:
+def decode_app_name(requests: DataFrame, code_dicts: DataFrame, map_limit: int = MAP_LOOKUP_LIMIT) -> DataFrame:
     """The request's own app name when it has one, else the dictionary name of its app id."""
     apps = code_dictionary(code_dicts, "app")
     own = F.col("app_name")
     usable = own.isNotNull() & (java_trim(own) != "")
-    pairs = small_dictionary(apps, "left", "right")
+    pairs = small_dictionary(apps, "left", "right", map_limit)
     if pairs is not None:
         return requests.withColumn("decoded_name", F.when(usable, own).otherwise(map_lookup(pairs, F.col("app_id"))))
     dim = broadcast_if_small(apps.select(F.col("left").alias("_code"), F.col("right").alias("_dict_name")))
@@ -47,7 +47,7 @@ def decode_app_name(requests: DataFrame, code_dicts: DataFrame) -> DataFrame:
     )
 
 
-def decode_device_codes(requests: DataFrame, code_dicts: DataFrame) -> DataFrame:
+def decode_device_codes(requests: DataFrame, code_dicts: DataFrame, map_limit: int = MAP_LOOKUP_LIMIT) -> DataFrame:
     """Client, network and carrier values replaced by dictionary codes.
 
     Unknown or missing network names take the ``NETWORKOTHER`` code and unknown
@@ -56,7 +56,7 @@ def decode_device_codes(requests: DataFrame, code_dicts: DataFrame) -> DataFrame
     a larger one is joined.
     """
     dev = code_dictionary(code_dicts, "device")
-    pairs = small_dictionary(dev, "left", "right")
+    pairs = small_dictionary(dev, "left", "right", map_limit)
     if pairs is not None:
         net_other, isp_other = pairs.get("NETWORKOTHER"), pairs.get("OPERATOROTHER")
         return requests.select(

@@ -52,3 +52,17 @@ def test_tag_jobs_match_sql(spark, sf_dir, job, statement):
 @pytest.mark.parametrize("job,statement", MORE, ids=[c[0].__name__ for c in MORE])
 def test_tag_jobs_on_odd_rows(spark, odd_dir, job, statement):
     assert_same(job(spark, odd_dir), odd_dir, statement)
+
+
+def test_dictionary_paths_agree(spark, odd_dir):
+    from strata.operators import enrich
+
+    requests = adprofile.loaded_requests(spark, odd_dir)
+    dicts = spark.read.parquet(f"{odd_dir}/code_dicts.parquet")
+    for decode, cols in (
+        (enrich.decode_app_name, ["session_id", "decoded_name"]),
+        (enrich.decode_device_codes, ["session_id", "client_code", "network_code", "isp_code"]),
+    ):
+        as_map = sorted(map(tuple, decode(requests, dicts).select(*cols).collect()), key=str)
+        as_join = sorted(map(tuple, decode(requests, dicts, map_limit=0).select(*cols).collect()), key=str)
+        assert as_map == as_join
