@@ -167,7 +167,8 @@ def keys_alive_at(changes: DataFrame, as_of, chunk_seconds: int = 3600) -> DataF
             _expiry(F.col("_b.ts"), F.col("_b.expire_seconds")).alias("_set_expiry"),
         )
     )
-    exp = upto.where(F.col("op") == "expire").select(
+    # an expiry without a number of seconds cannot set a time and changes nothing
+    exp = upto.where((F.col("op") == "expire") & F.col("expire_seconds").isNotNull()).select(
         "key", F.col("ts").alias("_ets"), F.col("seq").alias("_eseq"), F.col("expire_seconds").alias("_esec")
     )
     trailing = exp.join(base.select("key", "set_at", "_set_seq", "_set_expiry"), "key").where(

@@ -61,7 +61,7 @@ def _replay_keys(rows, as_of):
             state[k] = (r["value"], ts, exp)
         elif r["op"] == "del":
             state.pop(k, None)
-        elif r["op"] == "expire" and alive:
+        elif r["op"] == "expire" and alive and r["expire_seconds"] is not None:
             state[k] = (cur[0], cur[1], ts + dt.timedelta(seconds=r["expire_seconds"]))
     return {
         k: (bytes(v[0]) if v[0] is not None else None, v[1], v[2])
