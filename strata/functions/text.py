@@ -4,7 +4,8 @@ Message producers in this domain are JVM programs, so lines follow Java's
 ``String.trim`` (drop every character at or below U+0020 at both ends) and
 ``String.split`` (trailing empty fields vanish).  Spark's own ``trim`` strips
 only spaces and its ``split`` keeps trailing empties, so both are spelled out
-here with regular expressions that stay inside whole-stage code generation.
+here with built-in string functions that stay inside whole-stage code
+generation.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 
 # Characters Java's String.trim removes: U+0000 through U+0020.
 _LOW = r"\x00-\x20"
+_LOW_CHARS = "".join(chr(i) for i in range(0x21))
 # The six whitespace characters of Java's regex class \s.
 WHITESPACE_RUN = r"[ \t\n\x0B\f\r]+"
 
 
 def java_trim(c: Column) -> Column:
     """Strip characters at or below U+0020 from both ends."""
-    return F.regexp_replace(c, rf"^[{_LOW}]+|[{_LOW}]+$", "")
+    return F.btrim(c, F.lit(_LOW_CHARS))
 
 
 def is_blank(c: Column) -> Column:
