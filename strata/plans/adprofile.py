@@ -33,7 +33,7 @@ REPORT_TABLES = {
 
 
 def profile_database(spark: SparkSession, name: str = DATABASE) -> str:
-    return ensure_database(spark, name, f"{work_root(spark)}/{name}.db")
+    return ensure_database(spark, name, work_root(spark))
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:

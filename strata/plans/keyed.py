@@ -17,7 +17,7 @@ AS_OF = dt.datetime(2026, 3, 6, tzinfo=dt.timezone.utc)
 
 
 def store_database(spark: SparkSession) -> str:
-    return ensure_database(spark, DATABASE, f"{work_root(spark)}/{DATABASE}.db")
+    return ensure_database(spark, DATABASE, work_root(spark))
 
 
 def write_store(cells: DataFrame, table: str) -> DataFrame:

@@ -8,16 +8,22 @@ Unknown modes raise instead of silently writing nothing.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> str:
-    """Create database ``name`` (at ``location`` when given) unless it exists."""
+def ensure_database(spark: SparkSession, name: str, parent: str | None = None) -> str:
+    """Create database ``name`` unless the catalog has it.
+
+    With ``parent`` the new database gets a folder of its own below it, named
+    afresh each time: a catalog that forgets its databases between sessions
+    then never meets table folders left by an earlier run.
+    """
     if not spark.catalog.databaseExists(name):
-        where = f" LOCATION '{location}'" if location else ""
+        where = f" LOCATION '{parent.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}.db'" if parent else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{where}")
     return name
 
