@@ -75,16 +75,18 @@ def parse(raw: DataFrame) -> DataFrame:
     word ``null``, arrays and truncated objects are all malformed.
     """
     rec = F.from_json(F.col("line"), _TEXT_SCHEMA, _JSON_OPTIONS)
-    # The parse is wrapped in a one-row generator so that later filters on parsed
-    # fields stay above it: pushed below a plain projection, each reference to a
-    # field would re-run the JSON parse.
+    # Both steps are one-row generators rather than projections.  Filters on parsed
+    # fields then stay above them: pushed below a projection, every reference to a
+    # field would re-run the JSON parse, and the optimizer would chase the filters
+    # through one alias per field.
     parsed = raw.select("file_day", "line", F.inline(F.array(F.struct(rec.alias("_r")))))
     ok = F.col("_r").isNotNull() & F.col(f"_r.{_CORRUPT}").isNull() & looks_like_object(F.col("line"))
     typed = [
         (F.col(f"_r.{name}") if dtype == "string" else F.col(f"_r.{name}").try_cast(dtype)).alias(name)
         for name, dtype in RECORD_FIELDS
     ]
-    return parsed.select("file_day", "line", (~ok).alias("malformed"), *typed)
+    fields = parsed.select("file_day", "line", F.inline(F.array(F.struct((~ok).alias("malformed"), *typed))))
+    return fields.select("file_day", "line", "malformed", *[name for name, _ in RECORD_FIELDS])
 
 
 def looks_like_object(text: Column) -> Column:

@@ -19,7 +19,8 @@ TAG_DELIMITER = "@"
 
 def _scalar_tag(prefix: str, value: Column) -> Column:
     text = value.cast("string")
-    return F.when(text.isNotNull() & (text != ""), F.concat(F.lit(prefix + TAG_DELIMITER), text))
+    # null text makes the condition null, so null and empty values both give no tag
+    return F.when(text != "", F.concat(F.lit(prefix + TAG_DELIMITER), text))
 
 
 def _list_tags(prefix: str, value: Column, sep: str) -> Column:
@@ -52,10 +53,13 @@ def request_tags(enriched: DataFrame) -> DataFrame:
         _list_tags("keyword", F.col("keywords"), r"\|"),
         _list_tags("tradingarea", F.col("areas"), ","),
     )
+    # explode_outer, then a filter on the generated column: a plain explode adds an inferred
+    # non-empty filter that evaluates the whole tag array a second time
     return (
         enriched.select(first_identifier().alias("user_id"), all_tags.alias("_tags"))
         .where(F.col("user_id").isNotNull())
-        .select("user_id", F.explode("_tags").alias("tag"))
+        .select("user_id", F.explode_outer("_tags").alias("tag"))
+        .where(F.col("tag").isNotNull())
     )
 
 
