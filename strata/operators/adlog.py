@@ -163,3 +163,20 @@ def quality_report(raw: DataFrame) -> DataFrame:
         weighted("bad_reqtime"),
         weighted("late"),
     ).select("file_day", "lines", "malformed", "no_identifier", "repeated", "bad_reqtime", "late")
+
+
+def reject_reason() -> Column:
+    """Why a malformed line was quarantined: empty, null, not_object or invalid_json."""
+    core = F.btrim(F.col("line"), F.lit(" \t\r\n"))
+    return (
+        F.when(core == "", "empty")
+        .when(core == "null", "null")
+        .when(F.get_json_object(F.col("line"), "$").isNotNull() & ~looks_like_object(F.col("line")), "not_object")
+        .otherwise("invalid_json")
+    )
+
+
+def reject_reasons(raw: DataFrame) -> DataFrame:
+    """Per file day and reason, how many lines were quarantined."""
+    bad = parse(raw).where(F.col("malformed")).select("file_day", "line")
+    return bad.groupBy("file_day", reject_reason().alias("reason")).agg(F.count(F.lit(1)).alias("lines"))

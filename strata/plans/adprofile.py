@@ -238,3 +238,14 @@ def user_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identifiers linked through shared requests, labelled by their component's smallest id."""
     edges = identity.star_edges(loaded_requests(spark, data_dir), adlog.IDENTIFIERS)
     return identity.connected_components(edges)
+
+
+def ad_log_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file day, quarantined lines by reason: empty, the word null, not an object, invalid JSON."""
+    return adlog.reject_reasons(_raw(spark, data_dir))
+
+
+def ip_region_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded requests per file day and the province and city of their IP block (null when none)."""
+    located = enrich.enrich_ip_region(loaded_requests(spark, data_dir), read_table(spark, data_dir, "ip_blocks"))
+    return located.groupBy("file_day", "ip_province", "ip_city").agg(F.count(F.lit(1)).alias("requests"))

@@ -230,3 +230,19 @@ both_sides AS (
 )
 SELECT user_id, tag, sum(tw) + 0.92 * sum(hw) AS weight FROM both_sides GROUP BY user_id, tag
 """
+
+
+AD_LOG_REJECT_REASONS_SQL = """
+WITH parsed AS (SELECT file_day, line, try(json(line)) AS j, trim(line, ' ' || chr(9) || chr(13) || chr(10)) AS core FROM ad_log)
+SELECT file_day,
+       CASE WHEN core = '' THEN 'empty' WHEN core = 'null' THEN 'null'
+            WHEN j IS NOT NULL THEN 'not_object' ELSE 'invalid_json' END AS reason,
+       count(*) AS lines
+FROM parsed WHERE j IS NULL OR json_type(j) <> 'OBJECT'
+GROUP BY ALL
+"""
+
+IP_REGION_DISTRIBUTION_SQL = f"""
+WITH located AS ({IP_REGION_ENRICH_SQL.replace("SELECT a.session_id,", "SELECT a.file_day, a.session_id,").replace("SELECT session_id, ip,", "SELECT file_day, session_id, ip,")})
+SELECT file_day, ip_province, ip_city, count(*) AS requests FROM located GROUP BY ALL
+"""

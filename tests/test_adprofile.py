@@ -66,3 +66,16 @@ def test_dictionary_paths_agree(spark, odd_dir):
         as_map = sorted(map(tuple, decode(requests, dicts).select(*cols).collect()), key=str)
         as_join = sorted(map(tuple, decode(requests, dicts, map_limit=0).select(*cols).collect()), key=str)
         assert as_map == as_join
+
+
+ADDED = [
+    (adprofile.ad_log_reject_reasons, sql.AD_LOG_REJECT_REASONS_SQL),
+    (adprofile.ip_region_distribution, sql.IP_REGION_DISTRIBUTION_SQL),
+]
+
+
+@pytest.mark.parametrize("job,statement", ADDED, ids=[c[0].__name__ for c in ADDED])
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_added_reports_match_sql(spark, sf_dir, odd_dir, job, statement, which):
+    data_dir = sf_dir if which == "sf" else odd_dir
+    assert_same(job(spark, data_dir), data_dir, statement)
