@@ -79,3 +79,7 @@ ADDED = [
 def test_added_reports_match_sql(spark, sf_dir, odd_dir, job, statement, which):
     data_dir = sf_dir if which == "sf" else odd_dir
     assert_same(job(spark, data_dir), data_dir, statement)
+
+
+def test_reach_estimate_on_odd_rows(spark, odd_dir):
+    test_reach_estimate_within_bounds(spark, odd_dir)

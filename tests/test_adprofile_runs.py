@@ -58,3 +58,7 @@ def test_daily_run_lists_tables_and_reruns_in_place(spark, sf_dir):
     assert first[f"tags_{day}"] == len(list(rows_of_sql(sf_dir, sql.TAG_DECAY_MERGE_SQL).elements()))
     second = {r.table: r.rows for r in adprofile.daily_ad_profile_run(spark, sf_dir).collect()}
     assert second == first
+
+
+def test_win_price_quantile_ranks_on_odd_rows(spark, odd_dir):
+    test_win_price_quantile_ranks(spark, odd_dir)

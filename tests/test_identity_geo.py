@@ -85,3 +85,7 @@ def test_identity_components_match_union_find(spark, sf_dir):
             want[m] = smallest
     got = {r.id_value: r.component for r in adprofile.user_identity_components(spark, sf_dir).collect()}
     assert got == want
+
+
+def test_identity_components_on_odd_rows(spark, odd_dir):
+    test_identity_components_match_union_find(spark, odd_dir)

@@ -93,3 +93,11 @@ def test_slot_forecast_beats_previous_day(spark, sf_dir):
     ).collect()[0]
     assert r.e <= float(r.n)
     assert fc.where(F.col("forecast") < 0).count() == 0
+
+
+def test_feature_splits_on_odd_rows(spark, odd_dir):
+    test_feature_splits_against_brute_force(spark, odd_dir)
+
+
+def test_slot_forecast_on_odd_rows(spark, odd_dir):
+    test_slot_forecast_beats_previous_day(spark, odd_dir)
