@@ -1,10 +1,10 @@
 """Forecast accuracy over the store order table.
 
 The table holds actual and forecast orders per store and half-hour slot.
-Rows repeated in every column are one observation.  All reports here group
-on ``(store_id, day)``, a fine-grained key (at most 48 slots a day), so the
-rows are shuffled once on that key: de-duplication and the daily sums then
-run in the same stage with no second exchange.
+Rows repeated in every column are one observation.  Copies are removed with
+a map-side combine before anything is shuffled, so even a mass of copies of
+one row never reaches a single reducer; the daily sums then combine
+map-side again before the shuffle on ``(store_id, day)``.
 """
 
 from __future__ import annotations
@@ -33,9 +33,8 @@ def daily_accuracy(orders: DataFrame) -> DataFrame:
     rows = (
         orders.select(*ORDER_COLUMNS)
         .where(F.col("target_value").isNotNull() & F.col("pred").isNotNull())
-        .withColumn("day", utc_date(F.col("slot")))
-        .repartition("store_id", "day")
         .dropDuplicates()
+        .withColumn("day", utc_date(F.col("slot")))
     )
     sums = rows.groupBy("store_id", "day").agg(
         F.sum("target_value").cast("decimal(22,2)").alias("actual_sum"),
