@@ -66,10 +66,12 @@ def compact(day: Column) -> Column:
 
 
 def month_start(day: Column) -> Column:
+    """First day of the month of ``day``."""
     return F.trunc(day, "month")
 
 
 def month_end(day: Column) -> Column:
+    """Last day of the month of ``day``, leap years honoured."""
     return F.last_day(day)
 
 
@@ -99,6 +101,7 @@ def days_between(start: Column, end: Column) -> Column:
 
 
 def digit_count(c: Column) -> Column:
+    """How many characters 0-9 the text holds."""
     return F.length(F.regexp_replace(c, "[^0-9]", ""))
 
 

@@ -115,6 +115,7 @@ def enrich_ip_region(requests: DataFrame, ip_blocks: DataFrame) -> DataFrame:
 
 
 def has_position(lat_col: str = "latitude", lon_col: str = "longitude"):
+    """Both coordinates present and not both zero (0,0 marks a missing position)."""
     lat, lon = F.col(lat_col), F.col(lon_col)
     return lat.isNotNull() & lon.isNotNull() & ~((lat == 0) & (lon == 0))
 

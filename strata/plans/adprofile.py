@@ -33,6 +33,7 @@ REPORT_TABLES = {
 
 
 def profile_database(spark: SparkSession, name: str = DATABASE) -> str:
+    """The catalog database the ad profile writes into, created on first use."""
     return ensure_database(spark, name, work_root(spark))
 
 
@@ -165,21 +166,25 @@ def ad_dimension_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def app_name_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loaded request's app name, from the log or else from the app code dictionary."""
     out = enrich.decode_app_name(loaded_requests(spark, data_dir), read_table(spark, data_dir, "code_dicts"))
     return out.select("session_id", "app_id", "decoded_name")
 
 
 def device_code_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loaded request's client, network and carrier as dictionary codes."""
     out = enrich.decode_device_codes(loaded_requests(spark, data_dir), read_table(spark, data_dir, "code_dicts"))
     return out.select("session_id", "client_code", "network_code", "isp_code")
 
 
 def ip_region_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loaded request with the province, city and coordinates of its IPv4 block."""
     out = enrich.enrich_ip_region(loaded_requests(spark, data_dir), read_table(spark, data_dir, "ip_blocks"))
     return out.select("session_id", "ip", "ip_num", "ip_province", "ip_city", "ip_longitude", "ip_latitude")
 
 
 def business_area_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loaded request with the geohash of its position and that cell's business areas."""
     out = enrich.enrich_business_area(loaded_requests(spark, data_dir), read_table(spark, data_dir, "trade_areas"))
     return out.select("session_id", "geohash", "areas")
 
@@ -227,10 +232,12 @@ def tag_decay_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def app_daily_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per file day and app."""
     return adreports.app_daily_reach(loaded_requests(spark, data_dir), adlog.first_identifier())
 
 
 def win_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win counts and approximate winning-price quantiles per file day and channel."""
     return adreports.win_price_quantiles(loaded_requests(spark, data_dir))
 
 

@@ -28,6 +28,7 @@ def _parsed(s: str = "s"):
 
 
 def parse_compact_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct tag day parsed as ``yyyyMMdd``; invalid dates give null."""
     days = read_table(spark, data_dir, "tag_history").select("tag_day").distinct()
     return days.select("tag_day", D.parse_compact_date(F.col("tag_day")).alias("day"))
 
@@ -63,6 +64,7 @@ def infer_date_format(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last day of the month of each slot date, as ``yyyyMMdd``."""
     s = _slot_day_texts(spark, data_dir)
     return s.select(
         "s", D.compact(D.month_start(_parsed())).alias("month_start"), D.compact(D.month_end(_parsed())).alias("month_end")
@@ -70,6 +72,7 @@ def month_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def week_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monday and Sunday of the week of each slot date, in the input format."""
     s = _slot_day_texts(spark, data_dir)
     return s.select(
         "s",
@@ -79,16 +82,19 @@ def week_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shift_days(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+    """Each slot date plus ``n`` days, in the input format."""
     s = _slot_day_texts(spark, data_dir)
     return s.select("s", F.date_format(D.shift_days(_parsed(), n), INPUT_FORMAT).alias("shifted"))
 
 
 def trailing_weeks_start(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+    """Start of the ``n``-week period ending on each slot date."""
     s = _slot_day_texts(spark, data_dir)
     return s.select("s", F.date_format(D.trailing_weeks_start(_parsed(), n), INPUT_FORMAT).alias("start"))
 
 
 def days_between(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store, its first and last slot dates and the signed days between them."""
     orders = read_table(spark, data_dir, "store_orders")
     spans = orders.groupBy("store_id").agg(
         F.min(D.utc_date(F.col("slot"))).alias("first_day"), F.max(D.utc_date(F.col("slot"))).alias("last_day")
@@ -111,6 +117,7 @@ def _request_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_range_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each app's request-date range cut into calendar-month pieces."""
     r = _request_ranges(spark, data_dir)
     lo, hi = F.col("lo"), F.col("hi")
     pieces = r.select("app_id", "lo", "hi", F.explode(D.month_pieces(lo, hi)).alias("m"))
@@ -122,6 +129,7 @@ def split_range_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_range_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each app's request-date range cut into Monday-to-Sunday pieces."""
     r = _request_ranges(spark, data_dir)
     lo, hi = F.col("lo"), F.col("hi")
     pieces = r.select("app_id", "lo", "hi", F.explode(D.week_pieces(lo, hi)).alias("w"))

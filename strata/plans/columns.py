@@ -18,18 +18,22 @@ def select_regex_columns(spark: SparkSession, data_dir: str, pattern: str = ".*(
 
 
 def suffix_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """store_orders with its actual and forecast columns renamed with the ``hist`` suffix."""
     return C.suffix_columns(read_table(spark, data_dir, "store_orders"), ["target_value", "pred"], "hist")
 
 
 def stringify_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """store_orders with decimal and timestamp columns as text."""
     return C.stringify_by_type(read_table(spark, data_dir, "store_orders"), ["decimal(12,2)", "timestamp"])
 
 
 def stringify_ints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """offset_store with 32-bit integer columns as text."""
     return C.stringify_ints(read_table(spark, data_dir, "offset_store"))
 
 
 def normalize_export_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """key_changes with column types normalised for export to a local data-frame tool."""
     return C.normalize_export_types(read_table(spark, data_dir, "key_changes"))
 
 

@@ -17,6 +17,7 @@ AS_OF = dt.datetime(2026, 3, 6, tzinfo=dt.timezone.utc)
 
 
 def store_database(spark: SparkSession) -> str:
+    """The catalog database holding the cell store, created on first use."""
     return ensure_database(spark, DATABASE, work_root(spark))
 
 

@@ -9,23 +9,28 @@ from strata.sources.tables import read_table
 
 
 def distinct_group_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (family, qualifier) pairs of the cell log with underscore-joined labels."""
     return series.distinct_group_labels(read_table(spark, data_dir, "cell_log"), ["family", "qualifier"])
 
 
 def ordered_group_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store, its forecast rows numbered in slot order: the data behind per-store charts."""
     orders = read_table(spark, data_dir, "store_orders")
     return series.ordered_group_series(orders, ["store_id"], "slot", ["target_value", "pred"])
 
 
 def commit_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits and changed lines per project and author from landed code-hosting pages."""
     return landed.commit_volume(read_table(spark, data_dir, "landed_json"))
 
 
 def feature_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tree model and listed feature, the number of splits using it."""
     return landed.feature_split_counts(read_table(spark, data_dir, "landed_json"))
 
 
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, the 64 most used features, ranked."""
     return landed.top_features(feature_split_counts(spark, data_dir))
 
 

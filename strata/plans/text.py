@@ -28,11 +28,13 @@ def regex_find_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_newlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word lines with CRLF and lone CR turned into LF."""
     lines = _topic(spark, data_dir, "word_lines")
     return lines.select("partition", "offset", text.normalize_newlines(F.col("value")).alias("value"))
 
 
 def repair_json_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct attrs text with single-quoted dictionary syntax rewritten toward JSON."""
     attrs = read_table(spark, data_dir, "store_orders").select("attrs").where(F.col("attrs").isNotNull()).distinct()
     return attrs.select("attrs", jsontext.repair_json_quotes(F.col("attrs")).alias("repaired"))
 

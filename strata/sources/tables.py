@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` of the data set lives."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -20,6 +20,7 @@ from strata.operators.joins import broadcast_if_small
 
 
 def batch_path(root: str, batch_id: int) -> str:
+    """Folder holding the output of one micro-batch."""
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 

@@ -78,6 +78,7 @@ def run_order_totals(
 
 
 def running_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Running order total and count per province, over every batch written so far."""
     parts = read_batches(spark, f"{root}/totals", "province_id long, total_price double, orders long")
     return parts.groupBy("province_id").agg(
         F.sum("total_price").alias("total_price"), F.sum("orders").cast("bigint").alias("orders")

@@ -90,6 +90,7 @@ def best_windows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Every late tick routed aside so far."""
     return read_batches(spark, f"{root}/late").select(*ticks.LATE_COLUMNS)
 
 
