@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.joins import broadcast_if_small
+
 CELL = ["rowkey", "family", "qualifier"]
 
 
@@ -69,7 +71,9 @@ def cell_lookup(store: DataFrame, requests: DataFrame) -> DataFrame:
     return found.select(*CELL, F.coalesce(F.col("value"), F.lit("")).alias("value"))
 
 
-def replay_with_deletes(cell_log: DataFrame, chunk_ms: int = 60_000) -> DataFrame:
+def replay_with_deletes(
+    cell_log: DataFrame, chunk_ms: int = 60_000, hot_rows: int = 1_000_000, block_rows: int = 100_000
+) -> DataFrame:
     """Replay puts and deletes in version order (ties in table order); a delete pops the newest version.
 
     Per cell the versions form a stack: consecutive puts of one version are a
@@ -77,29 +81,57 @@ def replay_with_deletes(cell_log: DataFrame, chunk_ms: int = 60_000) -> DataFram
     running count of pushes minus deletes, a push survives when ``S`` never
     drops below its own level afterwards; the cell shows its latest survivor.
 
-    The running count is a parallel scan, so a hot cell is never sorted by one
-    task: events are cut into chunks of ``chunk_ms`` of version time, each
-    (cell, chunk) runs its own window, and a small table with one row per
-    (cell, chunk) carries the offsets and the minimum level of later chunks.
-    Equal versions always share a chunk, so runs of same-version puts never
-    straddle two chunks.
+    The running count is a parallel scan, so no cell is ever sorted by one
+    task: events are cut into chunks of ``chunk_ms`` of version time, and a
+    chunk holding more than ``hot_rows`` events (a burst, or masses of copies
+    of one row) is cut further into blocks of ``block_rows`` in table order.
+    Each chunk runs its own window; small tables with one row per chunk carry
+    the neighbouring events across chunk edges, the running-count offsets and
+    the lowest level of later chunks.
     """
-    ordered = with_table_order(cell_log).where(
-        (F.col("op") == "delete") | ((F.col("op") == "put") & F.col("value").isNotNull())
-    ).withColumn("_chunk", F.floor(F.col("version") / chunk_ms))
+    is_put = F.col("op") == "put"
+    events = with_table_order(cell_log).where(
+        (F.col("op") == "delete") | (is_put & F.col("value").isNotNull())
+    ).select(*CELL, "version", "value", "_order", is_put.alias("_put"), F.floor(F.col("version") / chunk_ms).alias("_vb"))
+    hot = (
+        events.groupBy(*CELL, "_vb")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > hot_rows)
+        .select(*CELL, "_vb", F.lit(True).alias("_hot"))
+    )
+    fine = F.struct(
+        F.col("_vb"), F.col("version").alias("v"), F.col("_order.file_path").alias("f"),
+        F.floor(F.col("_order.row_index") / block_rows).alias("b"),
+    )
+    coarse = F.struct(
+        F.col("_vb"), F.lit(None).cast("long").alias("v"), F.lit(None).cast("string").alias("f"),
+        F.lit(None).cast("long").alias("b"),
+    )
+    chunked = events.join(broadcast_if_small(hot), [*CELL, "_vb"], "left").withColumn(
+        "_chunk", F.when(F.col("_hot"), fine).otherwise(coarse)
+    ).drop("_hot", "_vb")
     part = [*CELL, "_chunk"]
     w = Window.partitionBy(*part).orderBy("version", "_order")
-    is_put = F.col("op") == "put"
-    marked = ordered.select(
+    per_cell = Window.partitionBy(*CELL).orderBy("_chunk")
+
+    # events just before and after each chunk, so runs are seen across chunk edges
+    edge = F.struct("version", "_order", "_put")
+    edges = chunked.groupBy(*part).agg(F.min(edge).alias("_first"), F.max(edge).alias("_last"))
+    edges = edges.select(
+        *part,
+        F.lag("_last").over(per_cell).alias("_before"),
+        F.lead("_first").over(per_cell).alias("_after"),
+    )
+    marked = chunked.join(edges, part).select(
         *part,
         "version",
         "value",
         "_order",
-        is_put.alias("_put"),
-        F.lag(is_put).over(w).alias("_prev_put"),
-        F.lag("version").over(w).alias("_prev_version"),
-        F.lead(is_put).over(w).alias("_next_put"),
-        F.lead("version").over(w).alias("_next_version"),
+        "_put",
+        F.coalesce(F.lag("_put").over(w), F.col("_before._put")).alias("_prev_put"),
+        F.coalesce(F.lag("version").over(w), F.col("_before.version")).alias("_prev_version"),
+        F.coalesce(F.lead("_put").over(w), F.col("_after._put")).alias("_next_put"),
+        F.coalesce(F.lead("version").over(w), F.col("_after.version")).alias("_next_version"),
     )
     # a push is the last put of a run of same-version puts with no delete between them
     closes_run = F.col("_put") & ~(
@@ -119,9 +151,8 @@ def replay_with_deletes(cell_log: DataFrame, chunk_ms: int = 60_000) -> DataFram
     local = steps.select(
         "*", F.sum("_step").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_local")
     ).select("*", F.min("_local").over(w.rowsBetween(1, Window.unboundedFollowing)).alias("_local_after"))
-    # one row per (cell, chunk): its net change and its lowest running level
+    # one row per chunk: its net change and its lowest running level
     chunks = local.groupBy(*part).agg(F.sum("_step").alias("_total"), F.min("_local").alias("_low"))
-    per_cell = Window.partitionBy(*CELL).orderBy("_chunk")
     carries = chunks.select(
         *part,
         F.coalesce(F.sum("_total").over(per_cell.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),

@@ -115,6 +115,9 @@ def test_chunking_does_not_change_results(spark, sf_dir):
     want = _replay_cells(_rows(sf_dir, "cell_log"), with_deletes=True)
     for chunk in (1, 1000, 10**15):
         assert _spark_cells(replay_with_deletes(log, chunk_ms=chunk)) == want
+    # every chunk treated as hot and cut into blocks of one or a few rows
+    for block in (1, 3):
+        assert _spark_cells(replay_with_deletes(log, chunk_ms=10**15, hot_rows=0, block_rows=block)) == want
     changes = spark.read.parquet(f"{sf_dir}/key_changes.parquet")
     expect = {k: (v, _naive(s), _naive(e)) for k, (v, s, e) in _replay_keys(_rows(sf_dir, "key_changes"), K.AS_OF).items()}
     for chunk in (1, 60, 10**9):
@@ -123,3 +126,11 @@ def test_chunking_does_not_change_results(spark, sf_dir):
             for r in keys_alive_at(changes, K.AS_OF, chunk_seconds=chunk).collect()
         }
         assert got == expect
+
+
+def test_split_hot_chunks_on_odd_rows(spark, odd_dir):
+    from strata.operators.keyed import replay_with_deletes
+
+    log = spark.read.parquet(f"{odd_dir}/cell_log.parquet")
+    want = _replay_cells(_rows(odd_dir, "cell_log"), with_deletes=True)
+    assert _spark_cells(replay_with_deletes(log, chunk_ms=10**15, hot_rows=0, block_rows=2)) == want
