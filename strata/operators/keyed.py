@@ -175,13 +175,16 @@ def _expiry(ts: Column, seconds: Column) -> Column:
     return F.when(seconds > 0, ts + F.make_interval(secs=seconds))
 
 
-def keys_alive_at(changes: DataFrame, as_of, chunk_seconds: int = 3600) -> DataFrame:
+def keys_alive_at(
+    changes: DataFrame, as_of, chunk_seconds: int = 3600, hot_rows: int = 1_000_000, block_rows: int = 100_000
+) -> DataFrame:
     """Keys alive at ``as_of`` after replaying sets, deletes and expiries in (ts, seq) order.
 
     Only the last set or delete of a key decides its base state, so the log is
     first cut (by one aggregation) to each key's last set/delete and the
     expiries after it; only those trailing expiries are replayed in order,
-    chunk by chunk of ``chunk_seconds``.
+    chunk by chunk of ``chunk_seconds`` (a chunk with more than ``hot_rows``
+    expiries is cut further into blocks of ``block_rows`` sequence numbers).
     """
     as_of_col = F.lit(as_of).cast("timestamp")
     upto = changes.where(F.col("ts") <= as_of_col)
@@ -210,8 +213,18 @@ def keys_alive_at(changes: DataFrame, as_of, chunk_seconds: int = 3600) -> DataF
         "_eseq",
         "_set_expiry",
         (F.col("_ets") + F.make_interval(secs=F.col("_esec"))).alias("_new"),
-        F.floor(F.unix_seconds("_ets") / chunk_seconds).alias("_chunk"),
+        F.floor(F.unix_seconds("_ets") / chunk_seconds).alias("_tb"),
+    )
+    # a chunk with more than hot_rows expiries is cut further, in (ts, seq) order
+    hot = (
+        trailing.groupBy("key", "_tb").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows)
+        .select("key", "_tb", F.lit(True).alias("_hot"))
     )
+    fine = F.struct(F.col("_tb"), F.unix_micros("_ets").alias("t"), F.floor(F.col("_eseq") / block_rows).alias("b"))
+    coarse = F.struct(F.col("_tb"), F.lit(None).cast("long").alias("t"), F.lit(None).cast("long").alias("b"))
+    trailing = trailing.join(broadcast_if_small(hot), ["key", "_tb"], "left").withColumn(
+        "_chunk", F.when(F.col("_hot"), fine).otherwise(coarse)
+    ).drop("_hot", "_tb")
     # Each expiry needs the expiry in force just before it.  Within a (key, chunk) that is the
     # previous row; the first row of a chunk takes the last expiry of the key's previous chunk
     # from a small table with one row per (key, chunk), so a hot key is never one window.

@@ -120,10 +120,11 @@ def test_chunking_does_not_change_results(spark, sf_dir):
         assert _spark_cells(replay_with_deletes(log, chunk_ms=10**15, hot_rows=0, block_rows=block)) == want
     changes = spark.read.parquet(f"{sf_dir}/key_changes.parquet")
     expect = {k: (v, _naive(s), _naive(e)) for k, (v, s, e) in _replay_keys(_rows(sf_dir, "key_changes"), K.AS_OF).items()}
-    for chunk in (1, 60, 10**9):
+    for kwargs in ({"chunk_seconds": 1}, {"chunk_seconds": 60}, {"chunk_seconds": 10**9},
+                   {"chunk_seconds": 10**9, "hot_rows": 0, "block_rows": 1}):
         got = {
             r.key: (bytes(r.value) if r.value is not None else None, r.set_at, r.expires_at)
-            for r in keys_alive_at(changes, K.AS_OF, chunk_seconds=chunk).collect()
+            for r in keys_alive_at(changes, K.AS_OF, **kwargs).collect()
         }
         assert got == expect
 
@@ -134,3 +135,23 @@ def test_split_hot_chunks_on_odd_rows(spark, odd_dir):
     log = spark.read.parquet(f"{odd_dir}/cell_log.parquet")
     want = _replay_cells(_rows(odd_dir, "cell_log"), with_deletes=True)
     assert _spark_cells(replay_with_deletes(log, chunk_ms=10**15, hot_rows=0, block_rows=2)) == want
+
+
+def test_expiry_chain_across_chunks(spark):
+    import datetime as dt
+
+    from strata.operators.keyed import keys_alive_at
+
+    t0 = dt.datetime(2026, 3, 2, 0, 0, 0)
+    def s(n):
+        return t0 + dt.timedelta(seconds=n)
+
+    # made-up change log: key "a" is extended in time, key "b" misses its window and stays expired
+    rows = [
+        (1, "a", "set", b"x", 10, s(0)), (2, "a", "expire", None, 10, s(5)), (3, "a", "expire", None, 100, s(14)),
+        (4, "b", "set", b"y", 10, s(0)), (5, "b", "expire", None, 10, s(5)), (6, "b", "expire", None, 100, s(20)),
+    ]
+    df = spark.createDataFrame(rows, "seq long, key string, op string, value binary, expire_seconds int, ts timestamp")
+    for kwargs in ({}, {"chunk_seconds": 1}, {"chunk_seconds": 10**6, "hot_rows": 0, "block_rows": 1}):
+        got = {r.key: r.expires_at for r in keys_alive_at(df, s(50), **kwargs).collect()}
+        assert got == {"a": s(114)}
