@@ -73,16 +73,33 @@ def run_until_caught_up(
     return query
 
 
-def exclusive_running_max(df: DataFrame, value: str, order: Sequence[str], bucket) -> DataFrame:
+def exclusive_running_max(
+    df: DataFrame, value: str, order: Sequence[str], bucket, hot_rows: int = 1_000_000, block_rows: int = 100_000
+) -> DataFrame:
     """Add ``_prior_max``: the largest ``value`` among rows strictly before each row in ``order``.
 
     A global prefix maximum, computed without one big ordered window: rows are
-    cut into ``bucket`` ranges that follow ``order``; each bucket runs its own
-    window, a small table of per-bucket maxima gets a prefix maximum, and that
-    carry is joined back.  The carry table has one row per bucket (its size
-    follows the time span, not the data) and is broadcast when small enough.
+    cut into ``bucket`` ranges that follow ``order`` (a bucket with more than
+    ``hot_rows`` rows is cut further along ``order``, the last order column in
+    blocks of ``block_rows``); each bucket runs its own window, a small table
+    of per-bucket maxima gets a prefix maximum, and that carry is joined back.
+    The carry table has one row per bucket, so its size follows the time span
+    and the hot spots, not the data, and it is broadcast when small enough.
     """
-    b = df.withColumn("_bucket", bucket)
+    b = df.withColumn("_cb", bucket)
+    hot = b.groupBy("_cb").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows).select(
+        "_cb", F.lit(True).alias("_hot")
+    )
+    *lead_cols, last = order
+    fine = F.struct(F.col("_cb"), *[F.col(c) for c in lead_cols], F.floor(F.col(last) / block_rows).alias("_blk"))
+    coarse = F.struct(
+        F.col("_cb"),
+        *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in lead_cols],
+        F.lit(None).cast("long").alias("_blk"),
+    )
+    b = b.join(broadcast_if_small(hot), "_cb", "left").withColumn(
+        "_bucket", F.when(F.col("_hot"), fine).otherwise(coarse)
+    ).drop("_hot", "_cb")
     w_in = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = b.withColumn("_local_max", F.max(value).over(w_in))
     per_bucket = b.groupBy("_bucket").agg(F.max(value).alias("_bmax"))

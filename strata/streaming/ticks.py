@@ -52,13 +52,14 @@ def _window_start(time: Column) -> Column:
     return F.floor(time / WINDOW_MS) * WINDOW_MS
 
 
-def tag_ticks(valid: DataFrame, prior_max: Column | None = None, bucket_ms: int = 1_000) -> DataFrame:
+def tag_ticks(valid: DataFrame, prior_max: Column | None = None, bucket_ms: int = 1_000, **split) -> DataFrame:
     """Add ``watermark``, ``window_start_ms`` and ``late`` to valid ticks of one batch.
 
     ``prior_max`` is the largest time seen before this batch (null when none).
+    ``split`` passes ``hot_rows`` and ``block_rows`` on to the prefix maximum.
     """
     bucket = F.floor(F.unix_millis("ts") / bucket_ms)
-    ranked = exclusive_running_max(valid, "time", ARRIVAL, bucket)
+    ranked = exclusive_running_max(valid, "time", ARRIVAL, bucket, **split)
     seen = F.greatest("_prior_max", prior_max) if prior_max is not None else F.col("_prior_max")
     start = _window_start(F.col("time"))
     return ranked.select(

@@ -40,3 +40,14 @@ def test_parse_rejects_bad_ticks(spark):
     rows = [("1000,acme,tv,9.5",), ("1000,acme,tv,9.5,,",), ("1000,acme,tv,",), ("x,acme,tv,1",), (None,), ("1,a,b,1e3",)]
     df = spark.createDataFrame([(0, i, None, v) for i, (v,) in enumerate(rows)], "partition int, offset long, ts timestamp, value string")
     assert [r.valid for r in ticks.parse_ticks(df).orderBy("offset").collect()] == [True, True, False, False, False, False]
+
+
+def test_hot_arrival_buckets_split_the_same(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    msgs = spark.read.parquet(f"{sf_dir}/topic_log.parquet").where(F.col("topic") == "price_ticks")
+    valid = ticks.parse_ticks(msgs).where("valid")
+    base = {(r.partition, r.offset): (r.watermark, r.late) for r in ticks.tag_ticks(valid).collect()}
+    for kwargs in ({"bucket_ms": 10**12, "hot_rows": 0, "block_rows": 1}, {"bucket_ms": 1, "hot_rows": 0, "block_rows": 5}):
+        got = {(r.partition, r.offset): (r.watermark, r.late) for r in ticks.tag_ticks(valid, **kwargs).collect()}
+        assert got == base
