@@ -101,3 +101,12 @@ def test_feature_splits_on_odd_rows(spark, odd_dir):
 
 def test_slot_forecast_on_odd_rows(spark, odd_dir):
     test_slot_forecast_beats_previous_day(spark, odd_dir)
+
+
+def test_ordered_series_in_small_blocks(spark, odd_dir):
+    from strata.operators.series import ordered_group_series
+
+    orders = spark.read.parquet(f"{odd_dir}/store_orders.parquet")
+    one = sorted(map(tuple, ordered_group_series(orders, ["store_id"], "slot", ["target_value", "pred"]).collect()), key=str)
+    small = ordered_group_series(orders, ["store_id"], "slot", ["target_value", "pred"], block_rows=1)
+    assert sorted(map(tuple, small.collect()), key=str) == one
