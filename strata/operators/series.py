@@ -39,4 +39,5 @@ def ordered_group_series(
     ).repartition(*group_cols, "_first", "_blk")
     lo = F.col("_first") + F.col("_blk") * block_rows
     hi = F.least(lo + block_rows - 1, F.col("_first") + F.col("_n") - 1)
-    return blocks.select(*group_cols, F.explode(F.sequence(lo, hi)).cast("int").alias("pos"), x_col, *y_cols)
+    expanded = blocks.select(*group_cols, F.explode(F.sequence(lo, hi)).alias("_pos"), x_col, *y_cols)
+    return expanded.select(*group_cols, F.col("_pos").cast("int").alias("pos"), x_col, *y_cols)
