@@ -4,10 +4,10 @@ Reading lists the folder with the ``binaryFile`` source and parses each
 workbook in a ``mapInPandas`` task, so workbooks are read in parallel and
 never pass through the driver; the caller's explicit schema is then applied
 with Spark casts.  Writing groups the table and has each group's task write
-its own workbook, returning a manifest row per file.  Only the parts of the
+its own workbooks, returning a manifest row per file.  Only the parts of the
 format needed for one sheet of values are handled: inline and shared strings,
-numbers and booleans; styles and formulas are not.  Paths must be a folder
-mounted on every executor.
+numbers and booleans; styles and formulas are not.  Sheets are written as a
+stream, row by row.  Paths must be a folder mounted on every executor.
 """
 
 from __future__ import annotations
@@ -92,24 +92,51 @@ def _cell(ref: str, value) -> str:
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 
+def _row_xml(r: int, values: Sequence) -> str:
+    cells = "".join(_cell(f"{_column_letters(c)}{r}", v) for c, v in enumerate(values))
+    return f'<row r="{r}">{cells}</row>'
+
+
+_SHEET_HEAD = (
+    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+    '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
+)
+_SHEET_TAIL = "</sheetData></worksheet>"
+
+
+class WorkbookWriter:
+    """Writes one .xlsx workbook row by row, so a sheet of any length needs little memory."""
+
+    def __init__(self, target, header: Sequence[str]):
+        self._zip = zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED)
+        self._zip.writestr("[Content_Types].xml", _CONTENT_TYPES)
+        self._zip.writestr("_rels/.rels", _ROOT_RELS)
+        self._zip.writestr("xl/workbook.xml", _WORKBOOK)
+        self._zip.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
+        self._sheet = self._zip.open("xl/worksheets/sheet1.xml", "w", force_zip64=True)
+        self._sheet.write(_SHEET_HEAD.encode())
+        self._row = 0
+        self.write_row(header)
+        self.rows = 0
+
+    def write_row(self, values: Sequence) -> None:
+        self._row += 1
+        self.rows = self._row - 1
+        self._sheet.write(_row_xml(self._row, values).encode())
+
+    def close(self) -> None:
+        self._sheet.write(_SHEET_TAIL.encode())
+        self._sheet.close()
+        self._zip.close()
+
+
 def workbook_bytes(header: Sequence[str], rows: Iterator[Sequence]) -> bytes:
     """An .xlsx file whose first sheet holds ``header`` and then ``rows``; None is an empty cell."""
-    lines = []
-    for r, values in enumerate([list(header), *rows], start=1):
-        cells = "".join(_cell(f"{_column_letters(c)}{r}", v) for c, v in enumerate(values))
-        lines.append(f'<row r="{r}">{cells}</row>')
-    sheet = (
-        '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-        '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
-        f"<sheetData>{''.join(lines)}</sheetData></worksheet>"
-    )
     buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
-        z.writestr("[Content_Types].xml", _CONTENT_TYPES)
-        z.writestr("_rels/.rels", _ROOT_RELS)
-        z.writestr("xl/workbook.xml", _WORKBOOK)
-        z.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
-        z.writestr("xl/worksheets/sheet1.xml", sheet)
+    writer = WorkbookWriter(buf, header)
+    for values in rows:
+        writer.write_row(values)
+    writer.close()
     return buf.getvalue()
 
 
@@ -200,29 +227,43 @@ def write_workbooks(
 ) -> DataFrame:
     """One workbook per value of ``group_col`` (header ``columns``, rows in ``order_by`` order).
 
-    Returns the manifest ``(group, path, rows)``.  Each group's workbook is
-    written by the task that holds the group; timestamps should already be
-    text, as spreadsheets have no time zone.
+    Returns the manifest ``(group, path, rows)``.  Rows are partitioned by
+    group and sorted within partitions, and each task streams its groups into
+    their workbooks one row at a time, so a group's size is bounded by disk,
+    not by memory.  Timestamps should already be text, as spreadsheets have no
+    time zone.
     """
     base = local_path(folder)
     cols = list(columns)
-    order = list(order_by)
     manifest = T.StructType(
         [T.StructField(group_col, T.StringType()), T.StructField("path", T.StringType()), T.StructField("rows", T.LongType())]
     )
+    ordered = df.select(*cols).repartition(group_col).sortWithinPartitions(
+        F.col(group_col), *[F.col(c).asc_nulls_last() for c in order_by]
+    )
 
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        key = pdf[group_col].iloc[0]
-        pdf = pdf.sort_values(order, na_position="last", kind="mergesort")
-        os.makedirs(base, exist_ok=True)
+    def path_for(key) -> str:
         safe = re.sub(r"[^A-Za-z0-9_.-]", "_", str(key))
-        path = os.path.join(base, f"{safe}-{hashlib.md5(str(key).encode()).hexdigest()[:8]}.xlsx")
-        rows = (
-            [None if (v is None or (isinstance(v, float) and v != v)) else v for v in rec]
-            for rec in pdf[cols].itertuples(index=False, name=None)
-        )
-        with open(path, "wb") as fh:
-            fh.write(workbook_bytes(cols, rows))
-        return pd.DataFrame({group_col: [key], "path": [path], "rows": [len(pdf)]})
-
-    return df.groupBy(group_col).applyInPandas(write, manifest)
+        return os.path.join(base, f"{safe}-{hashlib.md5(str(key).encode()).hexdigest()[:8]}.xlsx")
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        os.makedirs(base, exist_ok=True)
+        current, writer, path, done = None, None, None, []
+        for pdf in batches:
+            keys = pdf[group_col].tolist()
+            for key, values in zip(keys, pdf[cols].itertuples(index=False, name=None)):
+                if writer is None or key != current:
+                    if writer is not None:
+                        writer.close()
+                        done.append((current, path, writer.rows))
+                    current, path = key, path_for(key)
+                    writer = WorkbookWriter(path, cols)
+                writer.write_row([None if (isinstance(v, float) and v != v) else v for v in values])
+            if done:
+                yield pd.DataFrame(done, columns=[group_col, "path", "rows"])
+                done = []
+        if writer is not None:
+            writer.close()
+            yield pd.DataFrame([(current, path, writer.rows)], columns=[group_col, "path", "rows"])
+
+    return ordered.mapInPandas(write, manifest)
