@@ -30,11 +30,12 @@ def _list_tags(prefix: str, value: Column, sep: str) -> Column:
     )
 
 
-def request_tags(enriched: DataFrame) -> DataFrame:
+def request_tags(enriched: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``(user_id, tag)`` per request and tag; requests without a usable identifier give nothing.
 
     ``enriched`` holds the loaded columns plus ``decoded_name``, ``client_code``,
-    ``network_code``, ``isp_code`` and ``areas``.
+    ``network_code``, ``isp_code`` and ``areas``; ``keep`` names columns carried
+    along (such as ``file_day``).
     """
     scalars = F.array(
         _scalar_tag("adtype", F.col("slot_type")),
@@ -56,16 +57,20 @@ def request_tags(enriched: DataFrame) -> DataFrame:
     # explode_outer, then a filter on the generated column: a plain explode adds an inferred
     # non-empty filter that evaluates the whole tag array a second time
     return (
-        enriched.select(first_identifier().alias("user_id"), all_tags.alias("_tags"))
+        enriched.select(*keep, first_identifier().alias("user_id"), all_tags.alias("_tags"))
         .where(F.col("user_id").isNotNull())
-        .select("user_id", F.explode_outer("_tags").alias("tag"))
+        .select(*keep, "user_id", F.explode_outer("_tags").alias("tag"))
         .where(F.col("tag").isNotNull())
     )
 
 
-def user_tags(enriched: DataFrame) -> DataFrame:
-    """Weight per user and tag = number of (request, tag) occurrences."""
-    return request_tags(enriched).groupBy("user_id", "tag").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+def user_tags(enriched: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Weight per user and tag (and per ``by`` columns) = number of (request, tag) occurrences."""
+    return (
+        request_tags(enriched, by)
+        .groupBy(*by, "user_id", "tag")
+        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    )
 
 
 def decay_merge(today: DataFrame, history: DataFrame, decay: float = DECAY) -> DataFrame:

@@ -214,19 +214,25 @@ def tag_decay_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_decay_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll tags forward one file day at a time, writing one tags table per day.
 
-    Each day's table is written before the next day reads it, so lineage never
-    grows with the number of days and a failed day can be rerun alone.
+    Every day's own tags come from a single pass over the log and are written
+    partitioned by day; each day's fold then reads only its partition and the
+    previous day's table, so lineage never grows with the number of days and a
+    failed day can be rerun alone.
     """
     db = profile_database(spark, "adprofile_rollforward")
     history = read_table(spark, data_dir, "tag_history")
     previous = history.groupBy("user_id", "tag").agg(F.sum(F.coalesce("weight", F.lit(0.0))).alias("weight"))
-    # the list of file days is tiny (one row per day)
+    enriched = enriched_for_tags(
+        adlog.loaded(_raw(spark, data_dir)), read_table(spark, data_dir, "code_dicts"), read_table(spark, data_dir, "trade_areas")
+    )
+    daily = f"{db}.daily_tags"
+    table_create(tags.user_tags(enriched, by=("file_day",)), daily, partition_by=["file_day"])
+    # every file day of the log decays the weights, even one without tags; the list is tiny
     days = sorted(r[0] for r in _raw(spark, data_dir).select("file_day").distinct().collect())
-    table = None
     for day in days:
         table = f"{db}.tags_{day}"
-        merged = tags.decay_merge(_tags_of_day(spark, data_dir, day), previous)
-        table_create(merged, table)
+        today = spark.table(daily).where(F.col("file_day") == day).drop("file_day")
+        table_create(tags.decay_merge(today, previous), table)
         previous = spark.table(table)
     return previous
 
