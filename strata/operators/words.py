@@ -19,12 +19,22 @@ STOP_TOKENS = [",", ".", "!", "#", "$", "%"]
 MALFORMED_MARK = "错误"
 
 
+def drop_blank_lines(lines: DataFrame, column: str = "value") -> DataFrame:
+    """Lines that are not null and not made only of characters at or below U+0020."""
+    return lines.where(~is_blank(F.col(column)))
+
+
 def tokens(lines: DataFrame, column: str = "value") -> DataFrame:
     """One row per whitespace token of every non-blank line (Java trim and ``\\s+`` split)."""
-    kept = lines.where(~is_blank(F.col(column)))
+    kept = drop_blank_lines(lines, column)
     return kept.select(F.explode(whitespace_tokens(F.col(column))).alias("word")).where(F.col("word") != "")
 
 
+def exclude_stop_tokens(toks: DataFrame, stop: list[str] = STOP_TOKENS) -> DataFrame:
+    """Tokens other than the standalone punctuation ``stop`` tokens; attached punctuation stays."""
+    return toks.where(~F.col("word").isin(stop))
+
+
 def word_count(lines: DataFrame, column: str = "value") -> tuple[DataFrame, Observation]:
     """Count words after dropping standalone punctuation tokens.
 
@@ -38,7 +48,7 @@ def word_count(lines: DataFrame, column: str = "value") -> tuple[DataFrame, Obse
         F.count(F.when(F.col("word").isin(STOP_TOKENS), F.lit(1))).alias("dropped"),
         F.count(F.lit(1)).alias("tokens"),
     )
-    counts = toks.where(~F.col("word").isin(STOP_TOKENS)).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    counts = exclude_stop_tokens(toks).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     return counts, seen
 
 
