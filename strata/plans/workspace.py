@@ -17,15 +17,14 @@ _FALLBACK = "_strata_work"
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared scratch root: ``spark.checkpoint.dir``, set from the warehouse when unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared scratch root: ``spark.checkpoint.dir``, or one set under the warehouse when unset."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/{_FALLBACK}"
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
+        # a core setting: only the context can set it once the session runs
+        spark.sparkContext.setCheckpointDir(root)
+    elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
