@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from strata.functions.tasks import ship_with_tasks
+
 # The eight replacements, applied in this order, each to the previous result.
 QUOTE_REPAIRS: list[tuple[str, str]] = [
     ("{'", '{"'),
@@ -95,3 +97,6 @@ def recase_keys(c: Column, lower: bool = True) -> Column:
         return texts.map(lambda t: recase_document(t, lower))
 
     return _recase_batch(c)
+
+
+ship_with_tasks(__name__)

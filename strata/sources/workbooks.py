@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.tasks import ship_with_tasks
 from strata.plans.workspace import local_path
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
@@ -267,3 +268,6 @@ def write_workbooks(
             yield pd.DataFrame([(current, path, writer.rows)], columns=[group_col, "path", "rows"])
 
     return ordered.mapInPandas(write, manifest)
+
+
+ship_with_tasks(__name__)

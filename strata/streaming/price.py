@@ -72,6 +72,8 @@ def run_price_windows(stream: DataFrame, root: str, checkpoint: str, debug: bool
         finally:
             parsed.unpersist()
 
+    # an empty progress entry, so the first batch finds the folder it reads
+    write_batch(spark.createDataFrame([], "max_time long"), f"{root}/progress", -1)
     return run_until_caught_up(stream, process, checkpoint)
 
 
