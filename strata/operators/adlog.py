@@ -10,6 +10,8 @@ once and never shuffled to be loaded.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,13 +70,19 @@ _JSON_OPTIONS = {
 REQ_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
-def parse(raw: DataFrame) -> DataFrame:
+def parse(raw: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
     """Raw ``(file_day, line)`` rows to typed records plus a ``malformed`` flag.
 
     A line is malformed unless it is exactly one JSON object: empty lines, the
-    word ``null``, arrays and truncated objects are all malformed.
+    word ``null``, arrays and truncated objects are all malformed.  ``fields``
+    limits the record fields produced (default: all); the reader still reads
+    every line through, so malformed lines are found either way, but only the
+    named fields are converted, which roughly halves the parse for narrow jobs.
     """
-    rec = F.from_json(F.col("line"), _TEXT_SCHEMA, _JSON_OPTIONS)
+    wanted = set(fields) if fields is not None else None
+    chosen = [(n, t) for n, t in RECORD_FIELDS if wanted is None or n in wanted]
+    schema = T.StructType([T.StructField(n, T.StringType()) for n, _ in chosen] + [T.StructField(_CORRUPT, T.StringType())])
+    rec = F.from_json(F.col("line"), schema, _JSON_OPTIONS)
     # Both steps are one-row generators rather than projections.  Filters on parsed
     # fields then stay above them: pushed below a projection, every reference to a
     # field would re-run the JSON parse, and the optimizer would chase the filters
@@ -83,10 +91,10 @@ def parse(raw: DataFrame) -> DataFrame:
     ok = F.col("_r").isNotNull() & F.col(f"_r.{_CORRUPT}").isNull() & looks_like_object(F.col("line"))
     typed = [
         (F.col(f"_r.{name}") if dtype == "string" else F.col(f"_r.{name}").try_cast(dtype)).alias(name)
-        for name, dtype in RECORD_FIELDS
+        for name, dtype in chosen
     ]
-    fields = parsed.select("file_day", "line", F.inline(F.array(F.struct((~ok).alias("malformed"), *typed))))
-    return fields.select("file_day", "line", "malformed", *[name for name, _ in RECORD_FIELDS])
+    out = parsed.select("file_day", "line", F.inline(F.array(F.struct((~ok).alias("malformed"), *typed))))
+    return out.select("file_day", "line", "malformed", *[name for name, _ in chosen])
 
 
 def looks_like_object(text: Column) -> Column:
@@ -109,15 +117,21 @@ def first_identifier() -> Column:
     return F.coalesce(*[F.when(F.col(c) != "", F.col(c)) for c in IDENTIFIERS])
 
 
-def loaded(raw: DataFrame) -> DataFrame:
-    """Requests kept by the daily load: well-formed lines with any identifier."""
-    p = parse(raw)
-    return p.where(~F.col("malformed") & has_identifier()).select(*LOADED_COLUMNS)
+def loaded(raw: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
+    """Requests kept by the daily load: well-formed lines with any identifier.
+
+    ``fields`` limits the record fields returned (the identifiers are always read).
+    """
+    wanted = None if fields is None else set(fields) | set(IDENTIFIERS)
+    p = parse(raw, wanted)
+    return p.where(~F.col("malformed") & has_identifier()).select(
+        *[c for c in LOADED_COLUMNS if wanted is None or c == "file_day" or c in wanted]
+    )
 
 
 def quarantined(raw: DataFrame) -> DataFrame:
     """Malformed lines, kept verbatim with their file day."""
-    return parse(raw).where(F.col("malformed")).select("file_day", "line")
+    return parse(raw, ["session_id"]).where(F.col("malformed")).select("file_day", "line")
 
 
 def valid_req_time(c: Column) -> Column:
@@ -133,7 +147,7 @@ def quality_report(raw: DataFrame) -> DataFrame:
     counted once per distinct line; the per-day sums then weight each distinct
     line by its count.  Both aggregations combine map-side before shuffling.
     """
-    p = parse(raw)
+    p = parse(raw, ["req_time", *IDENTIFIERS])
     good = ~F.col("malformed")
     valid = valid_req_time(F.col("req_time"))
     flags = p.select(
@@ -178,5 +192,5 @@ def reject_reason() -> Column:
 
 def reject_reasons(raw: DataFrame) -> DataFrame:
     """Per file day and reason, how many lines were quarantined."""
-    bad = parse(raw).where(F.col("malformed")).select("file_day", "line")
+    bad = parse(raw, ["session_id"]).where(F.col("malformed")).select("file_day", "line")
     return bad.groupBy("file_day", reject_reason().alias("reason")).agg(F.count(F.lit(1)).alias("lines"))

@@ -21,6 +21,12 @@ REPORTS: list[tuple[str, str, str]] = [
     ("channel", "channel_id", "CAST(NULL AS STRING)"),
 ]
 
+# Record fields the six reports read.
+REPORT_FIELDS = [
+    "province", "city", "app_id", "client", "network_name", "carrier", "channel_id",
+    "is_effective", "is_billing", "is_bid", "is_win", "win_price", "payment",
+]
+
 REPORT_COLUMNS = [
     "file_day", "report", "dim1", "dim2", "requests", "effective", "billed", "bids", "wins", "win_price", "payment",
 ]

@@ -41,9 +41,19 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ad_log")
 
 
-def loaded_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every loaded request of every file day (well-formed lines with an identifier)."""
-    return adlog.loaded(_raw(spark, data_dir))
+# Record fields the tag jobs read.
+TAG_FIELDS = [
+    "slot_type", "channel_id", "app_id", "app_name", "sex", "province", "city", "client",
+    "network_name", "carrier", "age", "keywords", "longitude", "latitude",
+]
+
+
+def loaded_requests(spark: SparkSession, data_dir: str, fields=None) -> DataFrame:
+    """Every loaded request of every file day (well-formed lines with an identifier).
+
+    ``fields`` names the record fields a job needs; only those are parsed.
+    """
+    return adlog.loaded(_raw(spark, data_dir), fields)
 
 
 def load_day(raw: DataFrame, run_date: str, database: str) -> tuple[str, str]:
@@ -149,7 +159,7 @@ def region_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     db = profile_database(spark)
     table = f"{db}.region_stat_analysis"
     table_auto_write(
-        adreports.region_distribution(loaded_requests(spark, data_dir)), table, mode="overwrite", partition_by=["file_day"]
+        adreports.region_distribution(loaded_requests(spark, data_dir, ["province", "city"])), table, mode="overwrite", partition_by=["file_day"]
     )
     return spark.table(table).select("file_day", "province", "city", "requests")
 
@@ -157,7 +167,7 @@ def region_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def ad_dimension_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the six report tables for every file day from one scan; return all report rows."""
     db = profile_database(spark)
-    written = write_reports(loaded_requests(spark, data_dir), db)
+    written = write_reports(loaded_requests(spark, data_dir, adreports.REPORT_FIELDS), db)
     parts = [spark.table(t).select(*adreports.REPORT_COLUMNS) for t in written[1:]]
     out = parts[0]
     for p in parts[1:]:
@@ -167,30 +177,39 @@ def ad_dimension_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def app_name_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loaded request's app name, from the log or else from the app code dictionary."""
-    out = enrich.decode_app_name(loaded_requests(spark, data_dir), read_table(spark, data_dir, "code_dicts"))
+    out = enrich.decode_app_name(
+        loaded_requests(spark, data_dir, ["session_id", "app_id", "app_name"]), read_table(spark, data_dir, "code_dicts")
+    )
     return out.select("session_id", "app_id", "decoded_name")
 
 
 def device_code_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loaded request's client, network and carrier as dictionary codes."""
-    out = enrich.decode_device_codes(loaded_requests(spark, data_dir), read_table(spark, data_dir, "code_dicts"))
+    out = enrich.decode_device_codes(
+        loaded_requests(spark, data_dir, ["session_id", "client", "network_name", "carrier"]),
+        read_table(spark, data_dir, "code_dicts"),
+    )
     return out.select("session_id", "client_code", "network_code", "isp_code")
 
 
 def ip_region_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loaded request with the province, city and coordinates of its IPv4 block."""
-    out = enrich.enrich_ip_region(loaded_requests(spark, data_dir), read_table(spark, data_dir, "ip_blocks"))
+    out = enrich.enrich_ip_region(
+        loaded_requests(spark, data_dir, ["session_id", "ip"]), read_table(spark, data_dir, "ip_blocks")
+    )
     return out.select("session_id", "ip", "ip_num", "ip_province", "ip_city", "ip_longitude", "ip_latitude")
 
 
 def business_area_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loaded request with the geohash of its position and that cell's business areas."""
-    out = enrich.enrich_business_area(loaded_requests(spark, data_dir), read_table(spark, data_dir, "trade_areas"))
+    out = enrich.enrich_business_area(
+        loaded_requests(spark, data_dir, ["session_id", "longitude", "latitude"]), read_table(spark, data_dir, "trade_areas")
+    )
     return out.select("session_id", "geohash", "areas")
 
 
 def _tags_of_day(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
-    requests = adlog.loaded(_raw(spark, data_dir).where(F.col("file_day") == day))
+    requests = adlog.loaded(_raw(spark, data_dir).where(F.col("file_day") == day), TAG_FIELDS)
     enriched = enriched_for_tags(
         requests, read_table(spark, data_dir, "code_dicts"), read_table(spark, data_dir, "trade_areas")
     )
@@ -223,7 +242,9 @@ def tag_decay_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_table(spark, data_dir, "tag_history")
     previous = history.groupBy("user_id", "tag").agg(F.sum(F.coalesce("weight", F.lit(0.0))).alias("weight"))
     enriched = enriched_for_tags(
-        adlog.loaded(_raw(spark, data_dir)), read_table(spark, data_dir, "code_dicts"), read_table(spark, data_dir, "trade_areas")
+        adlog.loaded(_raw(spark, data_dir), TAG_FIELDS),
+        read_table(spark, data_dir, "code_dicts"),
+        read_table(spark, data_dir, "trade_areas"),
     )
     daily = f"{db}.daily_tags"
     table_create(tags.user_tags(enriched, by=("file_day",)), daily, partition_by=["file_day"])
@@ -239,17 +260,17 @@ def tag_decay_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def app_daily_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users per file day and app."""
-    return adreports.app_daily_reach(loaded_requests(spark, data_dir), adlog.first_identifier())
+    return adreports.app_daily_reach(loaded_requests(spark, data_dir, ["app_id"]), adlog.first_identifier())
 
 
 def win_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Win counts and approximate winning-price quantiles per file day and channel."""
-    return adreports.win_price_quantiles(loaded_requests(spark, data_dir))
+    return adreports.win_price_quantiles(loaded_requests(spark, data_dir, ["channel_id", "is_win", "win_price"]))
 
 
 def user_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identifiers linked through shared requests, labelled by their component's smallest id."""
-    edges = identity.star_edges(loaded_requests(spark, data_dir), adlog.IDENTIFIERS)
+    edges = identity.star_edges(loaded_requests(spark, data_dir, []), adlog.IDENTIFIERS)
     return identity.connected_components(edges)
 
 
@@ -260,5 +281,5 @@ def ad_log_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ip_region_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded requests per file day and the province and city of their IP block (null when none)."""
-    located = enrich.enrich_ip_region(loaded_requests(spark, data_dir), read_table(spark, data_dir, "ip_blocks"))
+    located = enrich.enrich_ip_region(loaded_requests(spark, data_dir, ["ip"]), read_table(spark, data_dir, "ip_blocks"))
     return located.groupBy("file_day", "ip_province", "ip_city").agg(F.count(F.lit(1)).alias("requests"))

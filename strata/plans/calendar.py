@@ -35,7 +35,7 @@ def parse_compact_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_date_to_utc(spark: SparkSession, data_dir: str, zone: str = "CST") -> DataFrame:
     """Per distinct request time text: its local date and the UTC instant of that local midnight."""
-    parsed = adlog.parse(read_table(spark, data_dir, "ad_log"))
+    parsed = adlog.parse(read_table(spark, data_dir, "ad_log"), ["req_time"])
     times = parsed.where(~F.col("malformed") & F.col("req_time").isNotNull()).select("req_time").distinct()
     day = D.parse_date_prefix(F.col("req_time"), INPUT_FORMAT)
     return times.select("req_time", day.alias("local_day")).select(
@@ -110,7 +110,7 @@ def days_between(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _request_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per app id: smallest and largest date of valid request times on well-formed lines."""
-    parsed = adlog.parse(read_table(spark, data_dir, "ad_log"))
+    parsed = adlog.parse(read_table(spark, data_dir, "ad_log"), ["app_id", "req_time"])
     ok = parsed.where(~F.col("malformed") & adlog.valid_req_time(F.col("req_time")))
     day = F.try_to_date(F.substring("req_time", 1, 10), INPUT_FORMAT)
     return ok.groupBy("app_id").agg(F.min(day).alias("lo"), F.max(day).alias("hi"))

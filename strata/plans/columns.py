@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 def select_regex_columns(spark: SparkSession, data_dir: str, pattern: str = ".*(md5|sha1)") -> DataFrame:
     """The hashed-identifier columns of one day's loaded requests."""
-    day = adlog.loaded(read_table(spark, data_dir, "ad_log").where(F.col("file_day") == RUN_DATE))
+    day = adlog.loaded(read_table(spark, data_dir, "ad_log").where(F.col("file_day") == RUN_DATE), [])
     return C.select_regex_columns(day, pattern)
 
 

@@ -41,7 +41,7 @@ def repair_json_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recase_json_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower-cased keys of the ``ext`` object of one day's loaded requests."""
-    day = adlog.loaded(read_table(spark, data_dir, "ad_log").where(F.col("file_day") == RUN_DATE))
+    day = adlog.loaded(read_table(spark, data_dir, "ad_log").where(F.col("file_day") == RUN_DATE), ["session_id", "ext"])
     return day.select("session_id", jsontext.recase_keys(F.col("ext")).alias("ext_lower"))
 
 
