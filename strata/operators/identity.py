@@ -50,8 +50,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     written = spark.read.parquet(f"{root}/edges")
     e = written.where(F.col("node") != F.col("hub"))
     und = e.unionByName(e.select(F.col("hub").alias("node"), F.col("node").alias("hub")))
-    nodes = written.select(F.col("node").alias("v")).unionByName(written.select(F.col("hub").alias("v"))).distinct()
-    nodes.select("v", _key(F.col("v")).alias("label")).write.parquet(f"{root}/labels-0")
+    # each id starts at the smallest hub among its requests (a hub is its request's smallest id)
+    starts = written.select(F.col("node").alias("v"), F.col("hub").alias("l")).unionByName(
+        written.select(F.col("hub").alias("v"), F.col("hub").alias("l"))
+    )
+    starts.groupBy("v").agg(F.min(_key(F.col("l"))).alias("label")).write.parquet(f"{root}/labels-0")
     labels = spark.read.parquet(f"{root}/labels-0")
 
     for n in range(1, max_rounds + 1):
