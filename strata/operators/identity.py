@@ -49,7 +49,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     edges.select("node", "hub").distinct().write.parquet(f"{root}/edges")
     written = spark.read.parquet(f"{root}/edges")
     e = written.where(F.col("node") != F.col("hub"))
-    und = e.unionByName(e.select(F.col("hub").alias("node"), F.col("node").alias("hub")))
+    nodes = written.select(F.col("node").alias("v")).unionByName(written.select(F.col("hub").alias("v"))).distinct()
+    # both directions of every link, plus a self-loop per id so a node also "offers" itself
+    und = e.unionByName(e.select(F.col("hub").alias("node"), F.col("node").alias("hub"))).unionByName(
+        nodes.select(F.col("v").alias("node"), F.col("v").alias("hub"))
+    )
+    und.write.parquet(f"{root}/links")
+    und = spark.read.parquet(f"{root}/links")
     # each id starts at the smallest hub among its requests (a hub is its request's smallest id)
     starts = written.select(F.col("node").alias("v"), F.col("hub").alias("l")).unionByName(
         written.select(F.col("hub").alias("v"), F.col("hub").alias("l"))
@@ -58,12 +64,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     labels = spark.read.parquet(f"{root}/labels-0")
 
     for n in range(1, max_rounds + 1):
-        # smallest label among each node's neighbours, combined map-side
-        offered = und.join(labels.withColumnRenamed("v", "hub"), "hub").groupBy("node").agg(
-            F.min("label").alias("offer")
-        )
-        step = labels.join(offered.withColumnRenamed("node", "v"), "v", "left").select(
-            "v", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old")
+        # smallest label among each node and its neighbours; the self-loop brings the old label along
+        offers = und.join(labels.withColumnRenamed("v", "hub"), "hub")
+        step = offers.groupBy(F.col("node").alias("v")).agg(
+            F.min("label").alias("label"),
+            F.max(F.when(F.col("node") == F.col("hub"), F.col("label"))).alias("old"),
         )
         # pointer jumping: adopt the label of the node named by one's label
         named = step.select(_key(F.col("v")).alias("label"), F.col("label").alias("jump"))
@@ -73,9 +78,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         # each round is written to the shared folder: lineage stays one round long and a lost
         # executor costs at most the current round
         nxt.write.parquet(f"{root}/labels-{n}")
-        written = spark.read.parquet(f"{root}/labels-{n}")
-        changed = written.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = written.select("v", "label")
+        done = spark.read.parquet(f"{root}/labels-{n}")
+        changed = done.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = done.select("v", "label")
         log.info("components round %d: labels still changing: %s", n, bool(changed))
         if changed == 0:
             return labels.select(F.col("v").alias("id_value"), F.decode("label", "UTF-8").alias("component"))
