@@ -41,3 +41,45 @@ def cell_delete_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_state_with_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys alive at ``AS_OF`` with their values, set times and expiries."""
     return keyed.keys_alive_at(read_table(spark, data_dir, "key_changes"), AS_OF)
+
+
+def keys_alive_sql(as_of: str) -> str:
+    """The keys alive at ``as_of`` (a UTC 'yyyy-MM-dd HH:mm:ss' text) in plain SQL (DuckDB dialect)."""
+    at = f"TIMESTAMPTZ '{as_of}+00'"
+    return f"""
+WITH upto AS (SELECT * FROM key_changes WHERE ts <= {at}),
+last_sd AS (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY ts DESC, seq DESC) AS rn
+  FROM upto WHERE op IN ('set', 'del')
+),
+live AS (
+  SELECT key, value, ts AS set_at, seq AS set_seq,
+         CASE WHEN expire_seconds > 0 THEN ts + to_seconds(expire_seconds) END AS set_exp
+  FROM last_sd WHERE rn = 1 AND op = 'set'
+),
+trail AS (
+  SELECT u.key, u.ts, u.seq, u.ts + to_seconds(u.expire_seconds) AS new_exp, l.set_exp
+  FROM upto u JOIN live l ON u.key = l.key
+  WHERE u.op = 'expire' AND u.expire_seconds IS NOT NULL
+    AND (u.ts > l.set_at OR (u.ts = l.set_at AND u.seq > l.set_seq))
+),
+chain AS (
+  SELECT key, ts, new_exp,
+         coalesce(lag(new_exp) OVER (PARTITION BY key ORDER BY ts, seq), set_exp) AS prev,
+         row_number() OVER (PARTITION BY key ORDER BY ts DESC, seq DESC) AS rn_desc
+  FROM trail
+),
+agg AS (
+  SELECT key, bool_and(prev IS NULL OR prev > ts) AS all_ok, max(new_exp) FILTER (WHERE rn_desc = 1) AS last_exp
+  FROM chain GROUP BY key
+),
+state AS (
+  SELECT l.key, l.value, l.set_at, CASE WHEN a.key IS NULL THEN l.set_exp ELSE a.last_exp END AS expires_at,
+         coalesce(a.all_ok, true) AS ok
+  FROM live l LEFT JOIN agg a ON l.key = a.key
+)
+SELECT key, value, set_at, expires_at FROM state WHERE ok AND (expires_at IS NULL OR expires_at > {at})
+"""
+
+
+LATEST_STATE_WITH_EXPIRY_SQL = keys_alive_sql("2026-03-06 00:00:00")

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from strata.plans import keyed as K
 
@@ -155,3 +156,11 @@ def test_expiry_chain_across_chunks(spark):
     for kwargs in ({}, {"chunk_seconds": 1}, {"chunk_seconds": 10**6, "hot_rows": 0, "block_rows": 1}):
         got = {r.key: r.expires_at for r in keys_alive_at(df, s(50), **kwargs).collect()}
         assert got == {"a": s(114)}
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_keys_alive_match_sql(spark, sf_dir, odd_dir, which):
+    from tests.oracle import assert_same
+
+    data_dir = sf_dir if which == "sf" else odd_dir
+    assert_same(K.latest_state_with_expiry(spark, data_dir), data_dir, K.LATEST_STATE_WITH_EXPIRY_SQL)
