@@ -246,3 +246,20 @@ IP_REGION_DISTRIBUTION_SQL = f"""
 WITH located AS ({IP_REGION_ENRICH_SQL.replace("SELECT a.session_id,", "SELECT a.file_day, a.session_id,").replace("SELECT session_id, ip,", "SELECT file_day, session_id, ip,")})
 SELECT file_day, ip_province, ip_city, count(*) AS requests FROM located GROUP BY ALL
 """
+
+
+def _rows_of(name: str, statement: str, where: str = "TRUE") -> str:
+    return f"SELECT '{name}' AS \"table\", count(*) AS \"rows\" FROM ({statement}) WHERE {where}"
+
+
+DAILY_AD_PROFILE_RUN_SQL = "\nUNION ALL\n".join(
+    [
+        _rows_of("ods_adinfo_20260304", AD_LOG_DAILY_LOAD_SQL),
+        _rows_of("region_stat_analysis", REGION_DISTRIBUTION_SQL, "file_day = '20260304'"),
+        *[
+            _rows_of(f"ads_{r}_analysis", AD_DIMENSION_REPORTS_SQL, f"file_day = '20260304' AND report = '{r}'")
+            for r in ("region", "app", "device", "network", "isp", "channel")
+        ],
+        _rows_of("tags_20260304", TAG_DECAY_MERGE_SQL),
+    ]
+)

@@ -75,3 +75,32 @@ SELECT l.project_id, n.project_name, l.author_name, count(*) AS commits,
 FROM listed l LEFT JOIN details d USING (project_id, commit_id) LEFT JOIN names n USING (project_id)
 GROUP BY l.project_id, n.project_name, l.author_name
 """
+
+FEATURE_SPLIT_COUNTS_SQL = """
+WITH m AS (
+  SELECT fetched_at, try(json(body)) AS b FROM landed_json WHERE source = 'model_dump'
+), valid AS (
+  SELECT b->>'model' AS model, b, fetched_at FROM m
+  WHERE b IS NOT NULL AND json_type(b) = 'OBJECT' AND b->>'model' IS NOT NULL
+), latest AS (
+  SELECT model, arg_max(b, fetched_at) AS b FROM valid GROUP BY model
+), names AS (
+  SELECT DISTINCT model, unnest(from_json(b->'feature_names', '["VARCHAR"]')) AS feature FROM latest
+), trees AS (
+  SELECT model, unnest(from_json(b->'trees', '["json"]')) AS t FROM latest
+), nodes AS (
+  SELECT model, unnest(from_json(t->'nodes', '["json"]')) AS n FROM trees
+), used AS (
+  SELECT model, n->>'feature' AS feature, count(*) AS splits FROM nodes WHERE n->>'feature' IS NOT NULL GROUP BY 1, 2
+)
+SELECT n.model, n.feature, coalesce(u.splits, 0) AS splits
+FROM names n LEFT JOIN used u ON n.model = u.model AND n.feature = u.feature
+WHERE n.feature IS NOT NULL
+"""
+
+TOP_FEATURES_SQL = f"""
+WITH c AS ({FEATURE_SPLIT_COUNTS_SQL})
+SELECT model, CAST(row_number() OVER (PARTITION BY model ORDER BY splits DESC, feature ASC) AS INTEGER) AS rank,
+       feature, splits
+FROM c QUALIFY rank <= 64
+"""

@@ -62,3 +62,9 @@ def test_daily_run_lists_tables_and_reruns_in_place(spark, sf_dir):
 
 def test_win_price_quantile_ranks_on_odd_rows(spark, odd_dir):
     test_win_price_quantile_ranks(spark, odd_dir)
+
+
+def test_daily_run_matches_sql(spark, sf_dir):
+    from tests.oracle import assert_same
+
+    assert_same(adprofile.daily_ad_profile_run(spark, sf_dir), sf_dir, sql.DAILY_AD_PROFILE_RUN_SQL)

@@ -110,3 +110,10 @@ def test_ordered_series_in_small_blocks(spark, odd_dir):
     one = sorted(map(tuple, ordered_group_series(orders, ["store_id"], "slot", ["target_value", "pred"]).collect()), key=str)
     small = ordered_group_series(orders, ["store_id"], "slot", ["target_value", "pred"], block_rows=1)
     assert sorted(map(tuple, small.collect()), key=str) == one
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_feature_jobs_match_sql(spark, sf_dir, odd_dir, which):
+    data_dir = sf_dir if which == "sf" else odd_dir
+    assert_same(reports.feature_split_counts(spark, data_dir), data_dir, reports.FEATURE_SPLIT_COUNTS_SQL)
+    assert_same(reports.top_features(spark, data_dir), data_dir, reports.TOP_FEATURES_SQL)
