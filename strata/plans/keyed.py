@@ -83,3 +83,54 @@ SELECT key, value, set_at, expires_at FROM state WHERE ok AND (expires_at IS NUL
 
 
 LATEST_STATE_WITH_EXPIRY_SQL = keys_alive_sql("2026-03-06 00:00:00")
+
+
+# ---- the cell store in plain SQL (DuckDB dialect); table order is the scan order ----
+
+ORDERED_LOG = "ordered AS (SELECT *, row_number() OVER () AS rn FROM cell_log)"
+
+CELL_UPSERT_SQL = f"""
+WITH {ORDERED_LOG},
+ranked AS (
+  SELECT rowkey, family, qualifier, value, version,
+         row_number() OVER (PARTITION BY rowkey, family, qualifier ORDER BY version DESC, rn DESC) AS k
+  FROM ordered WHERE op = 'put' AND value IS NOT NULL
+)
+SELECT rowkey, family, qualifier, value, version FROM ranked WHERE k = 1
+"""
+
+CELL_DELETE_LATEST_SQL = f"""
+WITH {ORDERED_LOG},
+ev AS (
+  SELECT rowkey, family, qualifier, value, version, rn, op = 'put' AS is_put
+  FROM ordered WHERE op = 'delete' OR (op = 'put' AND value IS NOT NULL)
+),
+marked AS (
+  SELECT *,
+    lag(is_put) OVER w AS prev_put, lag(version) OVER w AS prev_version,
+    lead(is_put) OVER w AS next_put, lead(version) OVER w AS next_version
+  FROM ev WINDOW w AS (PARTITION BY rowkey, family, qualifier ORDER BY version, rn)
+),
+steps AS (
+  SELECT *,
+    is_put AND NOT (coalesce(next_put, false) AND next_version = version) AS push_here,
+    CASE WHEN is_put AND NOT (coalesce(prev_put, false) AND prev_version = version) THEN 1
+         WHEN NOT is_put THEN -1 ELSE 0 END AS step
+  FROM marked
+),
+levels AS (
+  SELECT *, sum(step) OVER (PARTITION BY rowkey, family, qualifier ORDER BY version, rn
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS lvl
+  FROM steps
+),
+after AS (
+  SELECT *, min(lvl) OVER (PARTITION BY rowkey, family, qualifier ORDER BY version, rn
+                           ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS low_after
+  FROM levels
+),
+survivors AS (
+  SELECT *, row_number() OVER (PARTITION BY rowkey, family, qualifier ORDER BY version DESC, rn DESC) AS k
+  FROM after WHERE push_here AND (low_after IS NULL OR low_after >= lvl)
+)
+SELECT rowkey, family, qualifier, value, version FROM survivors WHERE k = 1
+"""

@@ -164,3 +164,12 @@ def test_keys_alive_match_sql(spark, sf_dir, odd_dir, which):
 
     data_dir = sf_dir if which == "sf" else odd_dir
     assert_same(K.latest_state_with_expiry(spark, data_dir), data_dir, K.LATEST_STATE_WITH_EXPIRY_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_cell_jobs_match_sql(spark, sf_dir, odd_dir, which):
+    from tests.oracle import assert_same
+
+    data_dir = sf_dir if which == "sf" else odd_dir
+    assert_same(K.cell_upsert(spark, data_dir), data_dir, K.CELL_UPSERT_SQL)
+    assert_same(K.cell_delete_latest(spark, data_dir), data_dir, K.CELL_DELETE_LATEST_SQL)
