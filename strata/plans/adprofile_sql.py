@@ -263,3 +263,23 @@ DAILY_AD_PROFILE_RUN_SQL = "\nUNION ALL\n".join(
         _rows_of("tags_20260304", TAG_DECAY_MERGE_SQL),
     ]
 )
+
+_ID_LIST = "[" + ", ".join(f"(j->>'{c}')" for c in IDENTIFIERS) + "]"
+
+USER_IDENTITY_COMPONENTS_SQL = f"""
+WITH RECURSIVE {PARSED},
+requests AS (
+  SELECT row_number() OVER () AS rid, {_ID_LIST} AS ids FROM good
+  WHERE {_ANY_ID}
+),
+ids AS (
+  SELECT rid, v FROM (SELECT rid, unnest(ids) AS v FROM requests) WHERE v IS NOT NULL AND v <> ''
+),
+links AS (SELECT DISTINCT a.v AS a, b.v AS b FROM ids a JOIN ids b ON a.rid = b.rid),
+reach(v, l) AS (
+  SELECT DISTINCT v, v FROM ids
+  UNION
+  SELECT links.b, reach.l FROM reach JOIN links ON reach.v = links.a
+)
+SELECT v AS id_value, min(l) AS component FROM reach GROUP BY v
+"""

@@ -89,3 +89,10 @@ def test_identity_components_match_union_find(spark, sf_dir):
 
 def test_identity_components_on_odd_rows(spark, odd_dir):
     test_identity_components_match_union_find(spark, odd_dir)
+
+
+def test_identity_components_match_sql(spark, sf_dir):
+    from strata.plans.adprofile_sql import USER_IDENTITY_COMPONENTS_SQL
+    from tests.oracle import assert_same
+
+    assert_same(adprofile.user_identity_components(spark, sf_dir), sf_dir, USER_IDENTITY_COMPONENTS_SQL)
