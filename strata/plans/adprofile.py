@@ -77,17 +77,23 @@ def enriched_for_tags(requests: DataFrame, code_dicts: DataFrame, trade_areas: D
 
 
 def write_reports(requests: DataFrame, database: str) -> list[str]:
-    """Write region_stat_analysis and the six ads_*_analysis tables, replacing the days present."""
+    """Write region_stat_analysis and the six ads_*_analysis tables, replacing the days present.
+
+    One scan and one aggregation produce all six reports into a staged table;
+    the region table and each report table are then cut from that small table.
+    """
     spark = requests.sparkSession
-    region = f"{database}.region_stat_analysis"
-    table_auto_write(adreports.region_distribution(requests), region, mode="overwrite", partition_by=["file_day"])
     staged = f"{database}.ads_dimension_reports"
-    # one scan and one aggregation for all six reports, then each report table is cut from it
     table_auto_write(adreports.dimension_reports(requests), staged, mode="overwrite", partition_by=["report", "file_day"])
+    region = f"{database}.region_stat_analysis"
+    region_rows = spark.table(staged).where(F.col("report") == "region").select(
+        "file_day", F.col("dim1").alias("province"), F.col("dim2").alias("city"), "requests"
+    )
+    table_auto_write(region_rows, region, mode="overwrite", partition_by=["file_day"])
     written = [region]
     for report, name in REPORT_TABLES.items():
         target = f"{database}.{name}"
-        # reads only the small staged report; days already in the target are rewritten with equal rows
+        # days already in the target are rewritten with equal rows
         rows = spark.table(staged).where(F.col("report") == report)
         table_auto_write(
             rows.select(*adreports.REPORT_COLUMNS), target, mode="overwrite", partition_by=["file_day"]
