@@ -9,6 +9,7 @@ from strata.operators import words
 from strata.plans.workspace import fresh_dir
 from strata.sources import topics
 from strata.sources.files import read_text_lines
+from strata.sources.catalog import table_create
 from strata.sources.tables import read_table
 
 
@@ -17,6 +18,24 @@ def count_text_files(spark: SparkSession, path: str):
     return words.word_count(read_text_lines(spark, path))
 
 
+def word_count_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Count the words of the text files at ``path`` into ``table``, reporting the dropped tokens with it.
+
+    The totals gathered in the same pass are stored as properties of the table
+    written: ``dropped_count`` (punctuation dropped) and ``split_count`` (all
+    pieces split from the lines).  Spark redacts property values whose names
+    mention tokens, hence these names.
+    """
+    counts, seen = count_text_files(spark, path)
+    table_create(counts, table)
+    totals = seen.get
+    spark.sql(
+        f"ALTER TABLE {table} SET TBLPROPERTIES ("
+        f"'dropped_count' = '{int(totals['dropped'])}', 'split_count' = '{int(totals['tokens'])}')"
+    )
+    return spark.table(table)
+
+
 def request_lookup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich each lookup request with the stored count of its word, marking malformed requests."""
     requests = read_table(spark, data_dir, "topic_log").where(F.col("topic") == "lookup_requests")
