@@ -166,7 +166,7 @@ SELECT g.session_id, g.geohash, a.areas FROM g LEFT JOIN a ON g.geohash = a.gh
 """
 
 
-def _user_tags_sql(day_filter: str) -> str:
+def _user_tags_sql(day_filter: str, by_day: bool = False) -> str:
     dev = _dict_cte("device")
 
     def tag(prefix: str, value: str) -> str:
@@ -192,7 +192,7 @@ def _user_tags_sql(day_filter: str) -> str:
 WITH {LOADED}, {_dict_cte('app')}, {dev},
 day AS (SELECT * FROM loaded WHERE {day_filter}),
 e AS (
-  SELECT first_id AS user_id, keywords,
+  SELECT file_day, first_id AS user_id, keywords,
          CASE WHEN app_name IS NOT NULL AND {_TRIM.format(x='app_name')} <> '' THEN app_name ELSE ad.v END AS decoded_name,
          c.v AS client_code,
          coalesce(n.v, (SELECT v FROM device_dict WHERE k = 'NETWORKOTHER')) AS network_code,
@@ -207,15 +207,15 @@ e AS (
   WHERE first_id IS NOT NULL
 ), areas AS (SELECT geohash AS gh, min(areas) AS areas FROM trade_areas GROUP BY 1),
 t AS (
-  SELECT user_id, unnest([{scalars}]) AS tag FROM e
+  SELECT file_day, user_id, unnest([{scalars}]) AS tag FROM e
   UNION ALL
-  SELECT user_id, 'keyword@' || unnest(string_split(keywords, '|')) FROM e WHERE keywords IS NOT NULL
+  SELECT file_day, user_id, 'keyword@' || unnest(string_split(keywords, '|')) FROM e WHERE keywords IS NOT NULL
   UNION ALL
-  SELECT user_id, 'tradingarea@' || unnest(string_split(a.areas, ',')) FROM e JOIN areas a ON e.geohash = a.gh
+  SELECT file_day, user_id, 'tradingarea@' || unnest(string_split(a.areas, ',')) FROM e JOIN areas a ON e.geohash = a.gh
   WHERE a.areas IS NOT NULL
 )
-SELECT user_id, tag, CAST(count(*) AS DOUBLE) AS weight FROM t
-WHERE tag IS NOT NULL AND tag NOT IN ('keyword@', 'tradingarea@') GROUP BY user_id, tag
+SELECT {"file_day, " if by_day else ""}user_id, tag, CAST(count(*) AS DOUBLE) AS weight FROM t
+WHERE tag IS NOT NULL AND tag NOT IN ('keyword@', 'tradingarea@') GROUP BY ALL
 """
 
 
@@ -283,3 +283,19 @@ reach(v, l) AS (
 )
 SELECT v AS id_value, min(l) AS component FROM reach GROUP BY v
 """
+
+
+TAG_DECAY_ROLLFORWARD_SQL = f"""
+WITH days AS (
+  SELECT file_day, row_number() OVER (ORDER BY file_day) AS i, count(*) OVER () AS n
+  FROM (SELECT DISTINCT file_day FROM ad_log)
+),
+daily AS ({_user_tags_sql("TRUE", by_day=True)}),
+parts AS (
+  SELECT d.user_id, d.tag, d.weight * pow(0.92, days.n - days.i) AS w
+  FROM daily d JOIN days ON d.file_day = days.file_day
+  UNION ALL
+  SELECT user_id, tag, coalesce(weight, 0) * pow(0.92, (SELECT max(n) FROM days)) FROM tag_history
+)
+SELECT user_id, tag, sum(w) AS weight FROM parts GROUP BY user_id, tag
+"""

@@ -68,3 +68,9 @@ def test_daily_run_matches_sql(spark, sf_dir):
     from tests.oracle import assert_same
 
     assert_same(adprofile.daily_ad_profile_run(spark, sf_dir), sf_dir, sql.DAILY_AD_PROFILE_RUN_SQL)
+
+
+def test_rollforward_matches_closed_form_sql(spark, sf_dir):
+    from tests.oracle import assert_same
+
+    assert_same(adprofile.tag_decay_rollforward(spark, sf_dir), sf_dir, sql.TAG_DECAY_ROLLFORWARD_SQL)
