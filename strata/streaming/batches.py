@@ -109,3 +109,49 @@ def exclusive_running_max(
     )
     joined = local.join(broadcast_if_small(carry), "_bucket", "left")
     return joined.withColumn("_prior_max", F.greatest("_local_max", "_carry")).drop("_bucket", "_local_max", "_carry")
+
+
+_SNAPSHOTS = "_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, root: str) -> int | None:
+    try:
+        marks = spark.read.parquet(f"{root.rstrip('/')}/{_SNAPSHOTS}").select("upto")
+    except Exception:
+        return None
+    # one scalar: the newest snapshot
+    return marks.agg(F.max("upto")).collect()[0][0]
+
+
+def read_compacted(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
+    """Batch outputs under ``root`` as readers need them: the newest snapshot plus the batches after it.
+
+    Snapshot rows carry the snapshot's batch id, so "latest per key" and "sum"
+    readers work unchanged; batches folded into the snapshot are not read.
+    """
+    batches = read_batches(spark, root, schema)
+    upto = _latest_snapshot(spark, root)
+    if upto is None:
+        return batches
+    snap = spark.read.parquet(f"{root.rstrip('/')}/{_SNAPSHOTS}/upto={upto}").withColumn(
+        "batch_id", F.lit(upto).cast(batches.schema["batch_id"].dataType)
+    )
+    return snap.unionByName(batches.where(F.col("batch_id") > upto))
+
+
+def compact(spark: SparkSession, root: str, fold: Callable[[DataFrame], DataFrame]) -> int | None:
+    """Fold everything readable under ``root`` into a snapshot; returns the last batch id it covers.
+
+    ``fold`` turns the readable rows (with ``batch_id``) into rows of the batch
+    output's shape: the latest row per key for upserted stores, summed
+    partials for running totals.  Old batch folders stay where they are; they
+    are simply no longer read.  Safe while the stream runs: batches written
+    later have higher ids and are read on top of the snapshot.
+    """
+    current = read_compacted(spark, root)
+    upto = current.agg(F.max("batch_id")).collect()[0][0]
+    if upto is None:
+        return None
+    folded = fold(current.where(F.col("batch_id") <= upto))
+    folded.drop("batch_id").write.mode("overwrite").parquet(f"{root.rstrip('/')}/{_SNAPSHOTS}/upto={upto}")
+    return upto

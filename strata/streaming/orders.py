@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import split_fields
 from strata.operators.joins import broadcast_if_small
-from strata.streaming.batches import latest_per_key, read_batches, run_until_caught_up, write_batch
+from strata.streaming.batches import latest_per_key, read_compacted, run_until_caught_up, write_batch
 
 _INT = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -79,7 +79,7 @@ def run_order_totals(
 
 def running_totals(spark: SparkSession, root: str) -> DataFrame:
     """Running order total and count per province, over every batch written so far."""
-    parts = read_batches(spark, f"{root}/totals", "province_id long, total_price double, orders long")
+    parts = read_compacted(spark, f"{root}/totals", "province_id long, total_price double, orders long")
     return parts.groupBy("province_id").agg(
         F.sum("total_price").alias("total_price"), F.sum("orders").cast("bigint").alias("orders")
     )
@@ -87,7 +87,7 @@ def running_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def committed_offsets(spark: SparkSession, stored: DataFrame, root: str) -> DataFrame:
     """The stored offset table with every committed offset upserted over it."""
-    commits = read_batches(spark, f"{root}/offsets", "topic string, partition int, offset long, groupid string")
+    commits = read_compacted(spark, f"{root}/offsets", "topic string, partition int, offset long, groupid string")
     newest = latest_per_key(commits.select(*OFFSET_KEY, "offset", "batch_id"), OFFSET_KEY).select(
         *OFFSET_KEY, F.col("offset").alias("_new")
     )
