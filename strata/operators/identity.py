@@ -2,25 +2,17 @@
 
 Identifiers seen on the same request are linked.  A request links its ids as
 a star around its smallest id (never all pairs), which keeps the edge count
-linear in the ids.  Components are then found by iterated minimum-label
-propagation with pointer jumping: each round every node takes the smallest
-label among itself and its neighbours, then jumps to its label's label.  Each
-round is a handful of shuffles with map-side minimums, so hot identifiers
-never gather in one task.  Every round's labels are written as Parquet to
-the shared work folder, which cuts the lineage and lets a lost executor cost
-at most the current round instead of a replay from the raw log.
+linear in the ids; star contraction then finds the components, however long
+the chains of requests between two ids are.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.plans.workspace import fresh_dir
+from strata.operators.components import connected_components
 
-log = logging.getLogger(__name__)
 
 def _key(c):
     """Labels are UTF-8 bytes, so comparisons are binary order whatever the collation."""
@@ -37,51 +29,12 @@ def star_edges(requests: DataFrame, id_columns: list[str]) -> DataFrame:
     return per_request.select(F.array_min("_ids").alias("hub"), F.explode("_ids").alias("node"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def linked_identifiers(edges: DataFrame) -> DataFrame:
     """``(id_value, component)`` with component = smallest id (binary UTF-8 order) of its component.
 
-    ``edges`` has columns ``node`` and ``hub``.  Rounds stop once no label
-    changes; the round limit only guards against a runaway and raises if hit.
+    ``edges`` has columns ``node`` and ``hub``; an id alone on its requests is its own component.
     """
-    spark = edges.sparkSession
-    root = fresh_dir(spark, "components")
-    # the input is read once: distinct edges, self-loops (lone ids) included, go to the work folder
-    edges.select("node", "hub").distinct().write.parquet(f"{root}/edges")
-    written = spark.read.parquet(f"{root}/edges")
-    e = written.where(F.col("node") != F.col("hub"))
-    nodes = written.select(F.col("node").alias("v")).unionByName(written.select(F.col("hub").alias("v"))).distinct()
-    # both directions of every link, plus a self-loop per id so a node also "offers" itself
-    und = e.unionByName(e.select(F.col("hub").alias("node"), F.col("node").alias("hub"))).unionByName(
-        nodes.select(F.col("v").alias("node"), F.col("v").alias("hub"))
-    )
-    und.write.parquet(f"{root}/links")
-    und = spark.read.parquet(f"{root}/links")
-    # each id starts at the smallest hub among its requests (a hub is its request's smallest id)
-    starts = written.select(F.col("node").alias("v"), F.col("hub").alias("l")).unionByName(
-        written.select(F.col("hub").alias("v"), F.col("hub").alias("l"))
+    keyed = edges.select(_key(F.col("node")).alias("node"), _key(F.col("hub")).alias("hub"))
+    return connected_components(keyed, "node", "hub").select(
+        F.decode("node", "UTF-8").alias("id_value"), F.decode("component", "UTF-8").alias("component")
     )
-    starts.groupBy("v").agg(F.min(_key(F.col("l"))).alias("label")).write.parquet(f"{root}/labels-0")
-    labels = spark.read.parquet(f"{root}/labels-0")
-
-    for n in range(1, max_rounds + 1):
-        # smallest label among each node and its neighbours; the self-loop brings the old label along
-        offers = und.join(labels.withColumnRenamed("v", "hub"), "hub")
-        step = offers.groupBy(F.col("node").alias("v")).agg(
-            F.min("label").alias("label"),
-            F.max(F.when(F.col("node") == F.col("hub"), F.col("label"))).alias("old"),
-        )
-        # pointer jumping: adopt the label of the node named by one's label
-        named = step.select(_key(F.col("v")).alias("label"), F.col("label").alias("jump"))
-        nxt = step.join(named, "label", "left").select(
-            "v", F.least("label", F.coalesce("jump", "label")).alias("label"), "old"
-        )
-        # each round is written to the shared folder: lineage stays one round long and a lost
-        # executor costs at most the current round
-        nxt.write.parquet(f"{root}/labels-{n}")
-        done = spark.read.parquet(f"{root}/labels-{n}")
-        changed = done.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = done.select("v", "label")
-        log.info("components round %d: labels still changing: %s", n, bool(changed))
-        if changed == 0:
-            return labels.select(F.col("v").alias("id_value"), F.decode("label", "UTF-8").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -277,7 +277,7 @@ def win_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identifiers linked through shared requests, labelled by their component's smallest id."""
     edges = identity.star_edges(loaded_requests(spark, data_dir, []), adlog.IDENTIFIERS)
-    return identity.connected_components(edges)
+    return identity.linked_identifiers(edges)
 
 
 def ad_log_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

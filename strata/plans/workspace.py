@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _FALLBACK = "_strata_work"
 
@@ -34,6 +34,33 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+class WorkTables:
+    """Intermediate tables of one run, written as Parquet below the scratch root.
+
+    Reading a written table back cuts the lineage, so a lost executor costs at
+    most the step at hand.  Only tables that this object wrote can be dropped.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark = spark
+        self._root = fresh_dir(spark, name)
+        self._saved: set[str] = set()
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as table ``name`` and return it as read back."""
+        df.write.parquet(f"{self._root}/{name}")
+        self._saved.add(name)
+        return self._spark.read.schema(df.schema).parquet(f"{self._root}/{name}")
+
+    def drop(self, *names: str) -> None:
+        """Delete tables saved earlier by this object; other names are ignored."""
+        jvm, conf = self._spark._jvm, self._spark._jsc.hadoopConfiguration()
+        for name in self._saved.intersection(names):
+            path = jvm.org.apache.hadoop.fs.Path(f"{self._root}/{name}")
+            path.getFileSystem(conf).delete(path, True)
+            self._saved.discard(name)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python code inside tasks can open the path."""
     if path.startswith("file://"):
