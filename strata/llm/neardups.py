@@ -1,15 +1,7 @@
 """Grouping near-duplicate documents: SuperMinHash bands, verification on full sets, union-find.
 
-1. Every document becomes a set of word shingles.  Documents with equal sets are
-   one class from here on, so copies cost no more than one document.
-2. Classes that agree in a band of their signatures are candidates.  Bands are
-   sorted over all workers and neighbours linked, so even a band that a third
-   of all classes share is cut over many tasks.  The candidate links' components
-   are the groups in which all similar documents are found.
-3. Groups are cut into chunks of bounded size, and each pair of chunks is
-   compared in full on the documents' own shingles.  A comparison reports each
-   class with one other of its component, not every similar pair.
-4. The components of these links are the groups of near duplicates.
+Every document becomes a set of word shingles.  Documents with equal sets are one
+class from there on, so copies cost no more than one document.
 """
 
 from __future__ import annotations
@@ -23,8 +15,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.tasks import ship_with_tasks
 from strata.llm.shingles import band_keys, set_digests, shingle_sets, super_minhash
-from strata.llm.texts import by_size, sorted_groups
-from strata.operators.components import connected_components
+from strata.llm.similar import similar_texts
+from strata.llm.texts import by_size
 from strata.plans.workspace import WorkTables
 from strata.sources.tables import read_table
 
@@ -34,53 +26,6 @@ ship_with_tasks(__name__)
 SIMILAR = 85
 #: 32 bands of 6 slots miss a pair at that similarity once in some three million times.
 BANDS, BAND_SLOTS = 32, 6
-#: Bounds of a chunk of a candidate group: documents, and bytes of text.
-CHUNK_DOCUMENTS, CHUNK_BYTES = 1024, 8 << 20
-#: Shingles in more documents of a comparison than this are counted by multiplying matrices.
-COMMON = 48
-
-
-def shared_counts(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """How many elements each two of the sets share."""
-    n = len(offsets) - 1
-    owner = np.repeat(np.arange(n), np.diff(offsets))
-    order = np.argsort(elements, kind="stable")
-    elements, owner = elements[order], owner[order]
-    runs = np.flatnonzero(np.concatenate([[True], elements[1:] != elements[:-1]])) if len(elements) else np.zeros(0, np.int64)
-    sizes = np.diff(np.append(runs, len(elements)))
-    shared = np.zeros(n * n, np.int64)
-    rare = np.repeat((sizes > 1) & (sizes <= COMMON), sizes)
-    run, who = np.repeat(np.arange(len(runs)), sizes)[rare], owner[rare]
-    for apart in range(1, min(COMMON, len(who))):
-        same = run[apart:] == run[:-apart]
-        if not same.any():
-            break
-        shared += np.bincount(who[:-apart][same] * n + who[apart:][same], minlength=n * n)
-    shared = shared.reshape(n, n)
-    shared = shared + shared.T
-    often = np.flatnonzero(sizes > COMMON)
-    for some in np.array_split(often, len(often) // 2048 + 1):
-        has = np.zeros((n, len(some)), np.float32)
-        for column, at in enumerate(some):
-            has[owner[runs[at] : runs[at] + sizes[at]], column] = 1
-        shared += (has @ has.T).astype(np.int64)
-    return shared
-
-
-def linked_to(elements: np.ndarray, offsets: np.ndarray, similar: int) -> np.ndarray:
-    """For each set the first set of its component, where sets of at least that similarity are linked."""
-    sizes, shared = np.diff(offsets), shared_counts(elements, offsets)
-    links = 100 * shared >= similar * (sizes[:, None] + sizes[None, :] - shared)
-    np.fill_diagonal(links, True)
-    a, b = np.nonzero(links)
-    starts = np.searchsorted(a, np.arange(len(sizes)))
-    first = np.arange(len(sizes))
-    while True:
-        nearer = np.minimum.reduceat(first[b], starts)
-        nearer = nearer[nearer]
-        if (nearer == first).all():
-            return first
-        first = nearer
 
 
 def signed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -116,55 +61,6 @@ def classed(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "class binary, text string")
 
 
-def band_links(classes: DataFrame) -> DataFrame:
-    """``(a, b)``: chains through the classes that share a band.
-
-    Bands are sorted by range, so a task sees a stretch of them.  A band at either end of a stretch may
-    go on in the next one; one of its classes is linked to the band itself, which joins the stretches.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, first = None, None
-        for batch in batches:
-            if not len(batch):
-                continue
-            bands, names = batch.column("band").to_numpy(), batch.column("class").to_pylist()
-            if held:
-                bands, names = np.append(held[0], bands), [held[1], *names]
-            else:
-                first = bands[0], names[0]
-            same = np.flatnonzero(bands[1:] == bands[:-1])
-            held = bands[-1], names[-1]
-            yield pa.RecordBatch.from_pydict(
-                {"a": pa.array([names[i] for i in same], pa.binary()), "b": pa.array([names[i + 1] for i in same], pa.binary())}
-            )
-        if held:
-            ends = [(name, b"band" + int(band).to_bytes(8, "big", signed=True)) for band, name in (first, held)]
-            yield pa.RecordBatch.from_pydict({"a": pa.array([e[0] for e in ends]), "b": pa.array([e[1] for e in ends])})
-
-    bands = classes.select(F.explode("bands").alias("band"), "class")
-    return bands.repartitionByRange("band", "class").sortWithinPartitions("band", "class").mapInArrow(run, "a binary, b binary")
-
-
-def verified_links(members: DataFrame, similar: int) -> DataFrame:
-    """``(a, b)`` links between classes of one group; ``members`` has ``(group, class, text, chunks)``."""
-    mine = F.pmod(F.xxhash64("class"), F.col("chunks"))
-    others = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda k: F.struct(F.least(k, mine).alias("i"), F.greatest(k, mine).alias("j")))
-    dealt = members.select("group", "class", "text", F.explode(others).alias("cell")).select("group", "cell.i", "cell.j", "class", "text")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in sorted_groups(by_size(batches, "text"), ["group", "i", "j"]):
-            names = group.column("class").to_pylist()
-            elements, offsets = shingle_sets(group.column("text").combine_chunks())
-            first = linked_to(elements, offsets, similar)
-            linked = np.flatnonzero(first != np.arange(len(first)))
-            yield pa.RecordBatch.from_pydict(
-                {"a": pa.array([names[i] for i in linked], pa.binary()), "b": pa.array([names[first[i]] for i in linked], pa.binary())}
-            )
-
-    return dealt.repartition("group", "i", "j").sortWithinPartitions("group", "i", "j").mapInArrow(run, "a binary, b binary")
-
-
 def near_duplicates(docs: DataFrame, doc_id: str, text: str, similar: int = SIMILAR) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs``.
 
@@ -177,19 +73,13 @@ def near_duplicates(docs: DataFrame, doc_id: str, text: str, similar: int = SIMI
     classes = tables.save(
         rows.where("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands")), "classes"
     )
-    groups = connected_components(tables.save(band_links(classes), "bands"), "a", "b")
-    named = tables.save(
-        classes.select("class", "first_id").join(groups.select(F.col("node").alias("class"), F.col("component").alias("group")), "class"), "groups"
-    )
-    # the text of one document of each class: ids narrow the documents down, the text itself tells its class
-    wanted = docs.select(F.col(doc_id).alias("first_id"), F.col(text).alias("text")).join(named, "first_id", "left_semi")
-    texts = classed(wanted).groupBy("class").agg(F.any_value("text").alias("text")).join(named, "class")
-    texts = tables.save(texts.select("group", "class", "text"), "texts")
-    sizes = texts.groupBy("group").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("size")).where("n > 1")
-    chunks = F.greatest(F.ceil(F.col("n") / CHUNK_DOCUMENTS), F.ceil(F.col("size") / CHUNK_BYTES)).alias("chunks")
-    sizes = tables.save(sizes.select("group", chunks), "sizes")
-    links = tables.save(verified_links(texts.join(sizes, "group"), similar), "links")
-    found = connected_components(links, "a", "b").select(F.col("node").alias("class"), "component")
+
+    def texts_of(groups: DataFrame) -> DataFrame:
+        # ids narrow the documents down, the text itself tells its class
+        wanted = classes.join(groups, "class", "left_semi").select("first_id")
+        return classed(docs.select(F.col(doc_id).alias("first_id"), F.col(text).alias("text")).join(wanted, "first_id", "left_semi"))
+
+    found = similar_texts(tables, classes.select("class", "bands"), texts_of, shingle_sets, similar)
     placed = classes.select("class", "first_id").join(found, "class", "left").withColumn("component", F.coalesce("component", "class"))
     placed = tables.save(placed, "placed")
     least = tables.save(placed.groupBy("component").agg(F.min("first_id").alias("component_id")), "least")
@@ -199,6 +89,20 @@ def near_duplicates(docs: DataFrame, doc_id: str, text: str, similar: int = SIMI
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def without_near_duplicates(docs: DataFrame, doc_id: str, text: str, similar: int = SIMILAR) -> DataFrame:
+    """The document with the smallest id of each group, and every document without words or without an id.
+
+    Of rows that repeat that id one stays.
+    """
+    leaders = near_duplicates(docs, doc_id, text, similar).where("kept")
+    again = leaders.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
+    kept = docs.join(leaders.select(F.col("doc_id").alias("_kept")).distinct(), docs[doc_id].eqNullSafe(F.col("_kept")), "left_semi")
+    repeated = F.col("_again").isNotNull()
+    marked = kept.join(again.select(F.col("doc_id").alias("_again")), F.col(doc_id) == F.col("_again"), "left")
+    once = marked.where(repeated).dropDuplicates(["_again"])
+    return marked.where(~repeated).unionByName(once).drop("_again")
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates of every document."""
     return near_duplicates(read_table(spark, data_dir, "documents"), "doc_id", "text")

@@ -81,7 +81,7 @@ def document_ids(texts: pa.Array, shared: dict) -> list[np.ndarray]:
     return [np.append(values[a:b], np.uint32(END_OF_DOCUMENT)) for a, b in zip(ends, ends[1:])]
 
 
-def class_pieces(tokens: int, capacity: int) -> Iterator[tuple[int, int, int]]:
+def classpacked(tokens: int, capacity: int) -> Iterator[tuple[int, int, int]]:
     """``(class, start, length)`` of the pieces of a document.
 
     A piece stays whole where its class leaves less than a 128th of a sequence empty.
@@ -127,7 +127,7 @@ def pack(df: DataFrame, doc_id: str, text: str, vocabulary_file: str, capacity:
 
         for batch in by_size(batches, "text"):
             for doc, ids in zip(batch.column("doc_id").to_pylist(), document_ids(batch.column("text"), shared.value)):
-                for fits, start, size in class_pieces(len(ids), capacity):
+                for fits, start, size in classpacked(len(ids), capacity):
                     pieces = waiting.setdefault(fits, [])
                     pieces.append((doc, start, ids[start : start + size], len(ids)))
                     if len(pieces) == fits:
@@ -152,10 +152,11 @@ def pack(df: DataFrame, doc_id: str, text: str, vocabulary_file: str, capacity:
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """All documents packed into sequences of 4096 tokens, each piece with a checksum of its ids."""
-    return _pieces(read_table(spark, data_dir, "documents"), tokenizers)
+    return packed(read_table(spark, data_dir, "documents"), tokenizers)
 
 
-def _pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+def packed(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """``docs`` packed with the standing vocabulary from the folder ``tokenizers``, by default the one that TOKENIZER_DIR names."""
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY)
     return pack(docs, "doc_id", "text", path).select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
