@@ -30,7 +30,7 @@ ship_with_tasks(__name__)
 
 VOCABULARY = "byte_bpe_50k.json"
 #: Words that a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 #: How the vocabulary's merges expect text to be split into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: First bytes of the white space beyond ASCII, such as U+00A0 and U+3000, in UTF-8.
