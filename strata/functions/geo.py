@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _OCTET = r"([0-9]{1,3})"
-_IPV4 = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
+_IPV4 = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
 
 # Base-32 alphabet of the standard geohash.
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
@@ -28,28 +28,24 @@ def ipv4_to_long(ip: Column) -> Column:
 
 
 def _cell_index(value: Column, low: float, span: float, bits: int) -> Column:
-    top = (1 << bits) - 1
-    idx = F.floor((value - F.lit(low)) * F.lit(float(1 << bits)) / F.lit(span))
-    return F.least(F.greatest(idx, F.lit(0)), F.lit(top)).cast("long")
+    """Number of the cell that holds ``value``; the division may round across a cell's edge, which is put right."""
+    width = span / (1 << bits)
+    near = F.floor((value - F.lit(low)) / F.lit(width))
+    edge = F.lit(low) + near * F.lit(width)
+    index = near - (value < edge).cast("long") + (value >= edge + F.lit(width)).cast("long")
+    return F.least(F.greatest(index, F.lit(0)), F.lit((1 << bits) - 1)).cast("long")
+
+
+def _spread(index: Column) -> Column:
+    """The bits of ``index`` on every second place: its binary digits read as base 4."""
+    return F.conv(F.conv(index.cast("string"), 10, 2), 4, 10).cast("long")
 
 
 def geohash(lat: Column, lon: Column, length: int = 10) -> Column:
-    """Standard geohash of ``(lat, lon)`` with ``length`` characters (longitude bit first)."""
-    total = 5 * length
-    lon_bits = (total + 1) // 2
-    lat_bits = total // 2
-    lon_idx = _cell_index(lon, -180.0, 360.0, lon_bits)
-    lat_idx = _cell_index(lat, -90.0, 180.0, lat_bits)
-    chars = []
-    for c in range(length):
-        code = F.lit(0).cast("long")
-        for b in range(5):
-            pos = 5 * c + b  # position in the interleaved bit stream, 0 = most significant
-            if pos % 2 == 0:
-                src, nbits, k = lon_idx, lon_bits, pos // 2
-            else:
-                src, nbits, k = lat_idx, lat_bits, pos // 2
-            bit = F.shiftright(src, nbits - 1 - k).bitwiseAND(F.lit(1))
-            code = code + bit * (1 << (4 - b))
-        chars.append(F.substr(F.lit(GEOHASH_ALPHABET), (code + 1).cast("int"), F.lit(1)))
-    return F.when(lat.isNotNull() & lon.isNotNull(), F.concat(*chars))
+    """Standard geohash of ``(lat, lon)`` with ``length`` characters (longitude bit first), up to 12."""
+    lon_bits, lat_bits = (5 * length + 1) // 2, 5 * length // 2
+    lon_part, lat_part = _spread(_cell_index(lon, -180.0, 360.0, lon_bits)), _spread(_cell_index(lat, -90.0, 180.0, lat_bits))
+    # the stream starts with a longitude bit, so with an odd length it also ends with one
+    code = lon_part * 2 + lat_part if length % 2 == 0 else lon_part + lat_part * 2
+    digits = F.lpad(F.conv(code.cast("string"), 10, 32), length, "0")
+    return F.when(lat.isNotNull() & lon.isNotNull(), F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", GEOHASH_ALPHABET))

@@ -30,6 +30,16 @@ QUOTE_REPAIRS: list[tuple[str, str]] = [
 ]
 
 
+def whole_json(text: str, schema: str) -> Column:
+    """Column ``text`` parsed as one JSON value of the given type; null if anything follows that value.
+
+    The reader stops after the first complete value.  Inside an object of our own, the text has to end where
+    its value does for the field after it to be found.
+    """
+    read = F.from_json(F.concat(F.lit('{"v":'), F.col(text), F.lit(',"_end":"1"}')), f"struct<v {schema}, _end string>", {"allowSingleQuotes": "false"})
+    return F.when(read.getField("_end") == "1", read.getField("v"))
+
+
 def repair_json_quotes(c: Column) -> Column:
     """Apply the eight quote replacements in order; quotes beside brackets are left alone."""
     out = c

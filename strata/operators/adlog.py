@@ -56,18 +56,16 @@ RECORD_FIELDS: list[tuple[str, str]] = [
 
 LOADED_COLUMNS = ["file_day"] + [name for name, _ in RECORD_FIELDS]
 
-_CORRUPT = "_corrupt_record"
 _TEXT_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name, _ in RECORD_FIELDS] + [T.StructField(_CORRUPT, T.StringType())]
+    [T.StructField(name, T.StringType()) for name, _ in RECORD_FIELDS]
 )
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowUnquotedFieldNames": "false",
 }
-REQ_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+REQ_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse(raw: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
@@ -81,16 +79,19 @@ def parse(raw: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
     """
     wanted = set(fields) if fields is not None else None
     chosen = [(n, t) for n, t in RECORD_FIELDS if wanted is None or n in wanted]
-    schema = T.StructType([T.StructField(n, T.StringType()) for n, _ in chosen] + [T.StructField(_CORRUPT, T.StringType())])
-    rec = F.from_json(F.col("line"), schema, _JSON_OPTIONS)
+    schema = T.StructType([T.StructField(n, T.StringType()) for n, _ in chosen] + [T.StructField("_end", T.StringType())])
+    # The reader ignores whatever follows the first complete value.  Put into an array before an
+    # element of our own, the line must be exactly one value for that element to come second.
+    rec = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit(',{"_end":"1"}]')), T.ArrayType(schema), _JSON_OPTIONS)
     # Both steps are one-row generators rather than projections.  Filters on parsed
     # fields then stay above them: pushed below a projection, every reference to a
     # field would re-run the JSON parse, and the optimizer would chase the filters
     # through one alias per field.
-    parsed = raw.select("file_day", "line", F.inline(F.array(F.struct(rec.alias("_r")))))
-    ok = F.col("_r").isNotNull() & F.col(f"_r.{_CORRUPT}").isNull() & looks_like_object(F.col("line"))
+    parsed = raw.select("file_day", "line", F.inline(F.array(F.struct(rec.alias("_read")))))
+    first, last = F.get("_read", F.lit(0)), F.get("_read", F.lit(1))
+    ok = F.coalesce((F.size("_read") == 2) & first.isNotNull() & (last.getField("_end") == "1"), F.lit(False)) & looks_like_object(F.col("line"))
     typed = [
-        (F.col(f"_r.{name}") if dtype == "string" else F.col(f"_r.{name}").try_cast(dtype)).alias(name)
+        (first.getField(name) if dtype == "string" else first.getField(name).try_cast(dtype)).alias(name)
         for name, dtype in chosen
     ]
     out = parsed.select("file_day", "line", F.inline(F.array(F.struct((~ok).alias("malformed"), *typed))))

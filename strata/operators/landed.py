@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions.jsontext import whole_json
+
 _COMMITS = "array<struct<id string, author_name string>>"
 _DETAIL = "struct<id string, stats struct<additions bigint, deletions bigint, total bigint>>"
 _PROJECTS = "array<struct<id bigint, name string>>"
 _MODEL = "struct<model string, feature_names array<string>, trees array<struct<nodes array<struct<feature string>>>>>"
-_STRICT = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
 def _source(landed: DataFrame, name: str) -> DataFrame:
@@ -30,7 +31,7 @@ def commit_volume(landed: DataFrame) -> DataFrame:
     """Per project and author: distinct commits and their summed additions, deletions and totals."""
     listed = (
         _source(landed, "commits")
-        .select(_project_id().alias("project_id"), F.explode(F.from_json("body", _COMMITS, _STRICT)).alias("c"))
+        .select(_project_id().alias("project_id"), F.explode(whole_json("body", _COMMITS)).alias("c"))
         .select("project_id", F.col("c.id").alias("commit_id"), F.col("c.author_name").alias("author_name"))
         .where(F.col("project_id").isNotNull() & F.col("commit_id").isNotNull())
         .groupBy("project_id", "commit_id")
@@ -38,14 +39,14 @@ def commit_volume(landed: DataFrame) -> DataFrame:
     )
     details = (
         _source(landed, "commit_detail")
-        .select(_project_id().alias("project_id"), F.from_json("body", _DETAIL, _STRICT).alias("d"))
+        .select(_project_id().alias("project_id"), whole_json("body", _DETAIL).alias("d"))
         .where(F.col("d").isNotNull() & F.col("d.id").isNotNull())
         .groupBy("project_id", F.col("d.id").alias("commit_id"))
         .agg(F.max("d.stats").alias("stats"))
     )
     names = (
         _source(landed, "projects")
-        .select(F.explode(F.from_json("body", _PROJECTS, _STRICT)).alias("p"))
+        .select(F.explode(whole_json("body", _PROJECTS)).alias("p"))
         .groupBy(F.col("p.id").alias("project_id"))
         .agg(F.min("p.name").alias("project_name"))
     )
@@ -65,7 +66,7 @@ def feature_split_counts(landed: DataFrame) -> DataFrame:
     """Per model and listed feature, how many tree nodes split on it (0 when unused)."""
     models = (
         _source(landed, "model_dump")
-        .select("fetched_at", F.from_json("body", _MODEL, _STRICT).alias("m"))
+        .select("fetched_at", whole_json("body", _MODEL).alias("m"))
         .where(F.col("m").isNotNull() & F.col("m.model").isNotNull())
     )
     # a model fetched more than once counts once: keep its latest fetch

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import adlog, adreports, enrich, identity, tags
-from strata.plans.workspace import work_root
-from strata.sources.catalog import ensure_database, table_auto_write, table_create
+from strata.plans.workspace import WorkTables, work_root
+from strata.sources.catalog import ensure_database, replace_partition, table_create
 from strata.sources.tables import read_table
 
 DATABASE = "adprofile"
@@ -76,30 +76,27 @@ def enriched_for_tags(requests: DataFrame, code_dicts: DataFrame, trade_areas: D
     return enrich.enrich_business_area(out, trade_areas)
 
 
-def write_reports(requests: DataFrame, database: str) -> list[str]:
-    """Write region_stat_analysis and the six ads_*_analysis tables, replacing the days present.
+def write_reports(requests: DataFrame, database: str, run_date: str | None = None) -> list[str]:
+    """Write region_stat_analysis and the six ads_*_analysis tables.
 
-    One scan and one aggregation produce all six reports into a staged table;
-    the region table and each report table are then cut from that small table.
+    With ``run_date`` exactly that day is replaced in each table, even if it has no rows any more; other
+    days are not touched.  Without it the tables are replaced as a whole.  One scan and one aggregation
+    produce all reports; each table is then cut from that small result.
     """
-    spark = requests.sparkSession
-    staged = f"{database}.ads_dimension_reports"
-    table_auto_write(adreports.dimension_reports(requests), staged, mode="overwrite", partition_by=["report", "file_day"])
-    region = f"{database}.region_stat_analysis"
-    region_rows = spark.table(staged).where(F.col("report") == "region").select(
-        "file_day", F.col("dim1").alias("province"), F.col("dim2").alias("city"), "requests"
+    staged = WorkTables(requests.sparkSession, "dimension-reports").save(adreports.dimension_reports(requests), "reports")
+    region_rows = staged.where(F.col("report") == "region").select(
+        F.col("dim1").alias("province"), F.col("dim2").alias("city"), "requests", "file_day"
     )
-    table_auto_write(region_rows, region, mode="overwrite", partition_by=["file_day"])
-    written = [region]
-    for report, name in REPORT_TABLES.items():
-        target = f"{database}.{name}"
-        # days already in the target are rewritten with equal rows
-        rows = spark.table(staged).where(F.col("report") == report)
-        table_auto_write(
-            rows.select(*adreports.REPORT_COLUMNS), target, mode="overwrite", partition_by=["file_day"]
-        )
-        written.append(target)
-    return written
+    tables = {f"{database}.region_stat_analysis": region_rows} | {
+        f"{database}.{name}": staged.where(F.col("report") == report).select(*adreports.REPORT_COLUMNS)
+        for report, name in REPORT_TABLES.items()
+    }
+    for table, rows in tables.items():
+        if run_date is None:
+            table_create(rows, table, partition_by=["file_day"])
+        else:
+            replace_partition(rows.where(F.col("file_day") == run_date), table, "file_day", run_date)
+    return list(tables)
 
 
 def run_daily_profile(
@@ -114,7 +111,7 @@ def run_daily_profile(
     """One day of the profile.  Returns ``(table, rows)`` for every table written."""
     ods, bad = load_day(raw_log, run_date, database)
     requests = spark.table(ods)
-    reports = write_reports(requests, database)
+    reports = write_reports(requests, database, run_date)
     tags_table = f"{database}.tags_{run_date}"
     today = tags.user_tags(enriched_for_tags(requests, code_dicts, trade_areas))
     table_create(tags.decay_merge(today, tag_history), tags_table)
@@ -164,9 +161,8 @@ def region_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write ``region_stat_analysis`` for every file day and read it back."""
     db = profile_database(spark)
     table = f"{db}.region_stat_analysis"
-    table_auto_write(
-        adreports.region_distribution(loaded_requests(spark, data_dir, ["province", "city"])), table, mode="overwrite", partition_by=["file_day"]
-    )
+    rows = adreports.region_distribution(loaded_requests(spark, data_dir, ["province", "city"]))
+    table_create(rows, table, partition_by=["file_day"])
     return spark.table(table).select("file_day", "province", "city", "requests")
 
 

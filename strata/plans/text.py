@@ -45,7 +45,7 @@ def recase_json_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return day.select("session_id", jsontext.recase_keys(F.col("ext")).alias("ext_lower"))
 
 
-_FLOW = "struct<status string, nodes string, _corrupt_record string>"
+_FLOW = "struct<status string, nodes string>"
 _NODES = "array<struct<id string, status string>>"
 
 
@@ -56,10 +56,10 @@ def flatten_flow_status(spark: SparkSession, data_dir: str) -> DataFrame:
         "request",
         "fetched_at",
         "body",
-        F.from_json("body", _FLOW, {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"}).alias("b"),
+        jsontext.whole_json("body", _FLOW).alias("b"),
     )
     objects = parsed.where(
-        F.col("b").isNotNull() & F.col("b._corrupt_record").isNull() & adlog.looks_like_object(F.col("body"))
+        F.col("b").isNotNull() & adlog.looks_like_object(F.col("body"))
     )
     nodes = F.from_json(F.col("b.nodes"), _NODES)
     return objects.select(

@@ -8,6 +8,7 @@ Unknown modes raise instead of silently writing nothing.
 
 from __future__ import annotations
 
+import uuid
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -73,6 +74,20 @@ def partition_overwrite(df: DataFrame, table: str) -> None:
         df.write.insertInto(table, overwrite=True)
 
 
+def replace_partition(df: DataFrame, table: str, column: str, value: str) -> None:
+    """Replace the partition ``column = value`` of ``table`` by ``df``, also by no rows; creates an absent table."""
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(table):
+        table_create(df, table, partition_by=[column])
+        return
+    view = f"replacing_{uuid.uuid4().hex}"
+    df.select(*[f"`{c}`" for c in spark.table(table).columns if c != column]).createOrReplaceTempView(view)
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = '{value}') SELECT * FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 _AUTO_MODES = {"append", "overwrite"}
 
 

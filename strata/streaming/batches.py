@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators.joins import broadcast_if_small
+from strata.plans.workspace import path_exists
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -31,12 +32,9 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
     """All batch outputs under ``root``, with their ``batch_id``; empty when nothing was written."""
-    try:
-        return spark.read.option("basePath", root).parquet(root)
-    except Exception:
-        if schema is None:
-            raise
+    if schema is not None and not path_exists(spark, root):
         return spark.createDataFrame([], schema + ", batch_id int")
+    return spark.read.option("basePath", root).parquet(root)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str = "batch_id") -> DataFrame:
@@ -115,12 +113,11 @@ _SNAPSHOTS = "_snapshots"
 
 
 def _latest_snapshot(spark: SparkSession, root: str) -> int | None:
-    try:
-        marks = spark.read.parquet(f"{root.rstrip('/')}/{_SNAPSHOTS}").select("upto")
-    except Exception:
+    marks = f"{root.rstrip('/')}/{_SNAPSHOTS}"
+    if not path_exists(spark, marks):
         return None
     # one scalar: the newest snapshot
-    return marks.agg(F.max("upto")).collect()[0][0]
+    return spark.read.parquet(marks).agg(F.max("upto")).collect()[0][0]
 
 
 def read_compacted(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:

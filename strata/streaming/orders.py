@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import split_fields
 from strata.operators.joins import broadcast_if_small
-from strata.streaming.batches import latest_per_key, read_compacted, run_until_caught_up, write_batch
+from strata.streaming.batches import read_compacted, run_until_caught_up, write_batch
 
-_INT = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_INT = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 OFFSET_KEY = ["topic", "partition", "groupid"]
 
 
@@ -88,9 +88,7 @@ def running_totals(spark: SparkSession, root: str) -> DataFrame:
 def committed_offsets(spark: SparkSession, stored: DataFrame, root: str) -> DataFrame:
     """The stored offset table with every committed offset upserted over it."""
     commits = read_compacted(spark, f"{root}/offsets", "topic string, partition int, offset long, groupid string")
-    newest = latest_per_key(commits.select(*OFFSET_KEY, "offset", "batch_id"), OFFSET_KEY).select(
-        *OFFSET_KEY, F.col("offset").alias("_new")
-    )
+    newest = commits.groupBy(*OFFSET_KEY).agg(F.max("offset").alias("_new"))
     base = stored.select(*OFFSET_KEY, "offset").dropDuplicates(OFFSET_KEY)
     merged = base.join(newest, OFFSET_KEY, "full_outer")
     return merged.select(*OFFSET_KEY, F.coalesce("_new", "offset").alias("offset"))

@@ -22,8 +22,8 @@ from strata.streaming.batches import exclusive_running_max
 
 WINDOW_MS = 3000
 DELAY_MS = 2000
-_INT = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_INT = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 ARRIVAL = ["ts", "partition", "offset"]
 
 
