@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.tasks import ship_with_tasks
+from strata.plans.workspace import WorkTables
 from strata.sources.tables import read_table
 
 ship_with_tasks(__name__)
@@ -79,12 +80,13 @@ def top_k(vectors: DataFrame, vec_id: str, vector: str, is_query: str, k: int =
     rows = vectors.select(
         F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("v"), F.size(vector).alias("width"), F.col(is_query).alias("asks")
     ).where("id IS NOT NULL AND v IS NOT NULL AND width > 0")
+    # rows get numbers that are written down, so that repeated rows spread over the blocks and stay in theirs
+    rows = WorkTables(vectors.sparkSession, "search").save(rows.withColumn("n", F.monotonically_increasing_id()), "rows")
     count, asked = rows.agg(F.count("*"), F.expr("count_if(asks)")).first()
     across, along = -(-count // CANDIDATES) or 1, -(-asked // QUERIES) or 1
 
     def dealt(side: DataFrame, own: str, into: int, other: str, others: int, seed: int) -> DataFrame:
-        # repeated rows spread too: the number of a row within its task is part of what is hashed
-        block = F.pmod(F.xxhash64(F.lit(seed), "id", F.monotonically_increasing_id()), F.lit(into)).cast("int")
+        block = F.pmod(F.xxhash64(F.lit(seed), "n"), F.lit(into)).cast("int")
         return side.select("id", "v", "width", block.alias(own), F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
 
     candidates = dealt(rows, "c", across, "q", along, 1)
