@@ -7,7 +7,7 @@ never lands on one reducer whole.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.adlog import first_identifier
@@ -83,3 +83,10 @@ def decay_merge(today: DataFrame, history: DataFrame, decay: float = DECAY) -> D
         .agg(F.sum("_t").alias("_t"), F.sum("_h").alias("_h"))
         .select("user_id", "tag", (F.col("_t") + F.lit(decay) * F.col("_h")).alias("weight"))
     )
+
+
+def top_users(weights: DataFrame, k: int) -> DataFrame:
+    """Per tag prefix the ``k`` users with the highest summed weight, ties by user id."""
+    per_user = weights.groupBy(F.substring_index("tag", "@", 1).alias("prefix"), "user_id").agg(F.round(F.sum("weight"), 6).alias("weight"))
+    ranked = Window.partitionBy("prefix").orderBy(F.desc("weight"), "user_id")
+    return per_user.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("prefix", "rank", "user_id", "weight")

@@ -232,6 +232,11 @@ def tag_decay_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+def tag_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tag prefix the 100 users with the highest decayed weight on ``RUN_DATE``, for audience selection."""
+    return tags.top_users(tag_decay_merge(spark, data_dir), 100)
+
+
 def tag_decay_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll tags forward one file day at a time, writing one tags table per day.
 

@@ -299,3 +299,13 @@ parts AS (
 )
 SELECT user_id, tag, sum(w) AS weight FROM parts GROUP BY user_id, tag
 """
+
+
+TAG_TOP_USERS_SQL = f"""
+SELECT prefix, row_number() OVER (PARTITION BY prefix ORDER BY weight DESC, user_id) AS rank, user_id, weight
+FROM (
+  SELECT string_split(tag, '@')[1] AS prefix, user_id, round(sum(weight), 6) AS weight
+  FROM ({TAG_DECAY_MERGE_SQL}) GROUP BY ALL
+)
+QUALIFY rank <= 100
+"""

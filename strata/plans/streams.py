@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.sources.tables import read_table
+from strata.streaming.orders import rejects_by_reason
 from strata.streaming.price import price_windows
 
 
@@ -25,6 +26,27 @@ def late_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return late
 
 
+def order_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected order messages per topic partition and reason, to monitor the order feed."""
+    return rejects_by_reason(read_table(spark, data_dir, "topic_log").where(F.col("topic") == "orders"))
+
+
+ORDER_REJECTS_BY_REASON_SQL = """
+WITH t AS (
+  SELECT "partition", regexp_replace(value, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS v
+  FROM topic_log WHERE topic = 'orders'
+), f AS (SELECT "partition", v, string_split(regexp_replace(v, ',+$', ''), ',') AS f FROM t),
+r AS (
+  SELECT "partition", CASE
+    WHEN v IS NULL OR v = '' THEN 'blank'
+    WHEN len(f) <> 3 THEN 'field_count'
+    WHEN NOT regexp_full_match(f[2], '[+-]?[0-9]+') THEN 'bad_province_id'
+    WHEN NOT regexp_full_match(f[3], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN 'bad_price' END AS reason
+  FROM f
+)
+SELECT "partition", reason, count(*) AS rejected FROM r WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
 _TICKS = """
 WITH t AS (
   SELECT "partition", "offset", ts,

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.text import split_fields
+from strata.functions.text import java_trim, split_fields
 from strata.operators.joins import broadcast_if_small
 from strata.streaming.batches import read_compacted, run_until_caught_up, write_batch
 
@@ -35,6 +35,19 @@ def parse_orders(messages: DataFrame) -> DataFrame:
     ).withColumn("valid", ok & F.col("province_id").isNotNull() & F.col("price").isNotNull())
 
 
+def rejects_by_reason(messages: DataFrame) -> DataFrame:
+    """``(partition, reason, rejected)``: the order messages that :func:`parse_orders` marks unusable, by what is wrong first."""
+    f = split_fields(F.col("value"))
+    reason = (
+        F.when(F.col("value").isNull() | (java_trim(F.col("value")) == ""), "blank")
+        .when(F.size(f) != 3, "field_count")
+        .when(~f[1].rlike(_INT) | f[1].try_cast("bigint").isNull(), "bad_province_id")
+        .otherwise("bad_price")
+    )
+    rejected = parse_orders(messages).where(~F.coalesce("valid", F.lit(False)))
+    return rejected.groupBy("partition", reason.alias("reason")).agg(F.count("*").alias("rejected"))
+
+
 def resume_filter(messages: DataFrame, stored: DataFrame, topic: str, group: str) -> DataFrame:
     """Messages at or after the stored offset of their partition; partitions without one read nothing yet."""
     starts = stored.where(

@@ -41,6 +41,7 @@ MORE = [
     (adprofile.business_area_enrich, sql.BUSINESS_AREA_ENRICH_SQL),
     (adprofile.user_tags, sql.USER_TAGS_SQL),
     (adprofile.tag_decay_merge, sql.TAG_DECAY_MERGE_SQL),
+    (adprofile.tag_top_users, sql.TAG_TOP_USERS_SQL),
 ]
 
 
