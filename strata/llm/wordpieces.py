@@ -93,12 +93,15 @@ def count_tokens(df: DataFrame, text: str, pieces_file: str) -> DataFrame:
 
     Words are what ASCII white space separates.  Null, empty and blank texts have none.
     """
-    shared = df.sparkSession.sparkContext.broadcast(longest_match_automaton(load_pieces(pieces_file)))
+    # the pieces are a few hundred kilobytes, their automaton is over a hundred megabytes: each worker builds its own
+    shared = df.sparkSession.sparkContext.broadcast({"pieces": load_pieces(pieces_file)})
 
     def compute(texts: pa.Array) -> dict[str, pa.Array]:
+        if "automaton" not in shared.value:
+            shared.value["automaton"] = longest_match_automaton(shared.value["pieces"])
         words, offsets = text_words(texts)
         coded = words.dictionary_encode()
-        before = np.concatenate([[0], np.cumsum(piece_counts(coded.dictionary, shared.value)[coded.indices.to_numpy()])])
+        before = np.concatenate([[0], np.cumsum(piece_counts(coded.dictionary, shared.value["automaton"])[coded.indices.to_numpy()])])
         return {"n_words": pa.array(np.diff(offsets)), "n_tokens": pa.array(np.diff(before[offsets]))}
 
     return with_columns(df, text, {"n_words": T.LongType(), "n_tokens": T.LongType()}, compute)
