@@ -10,6 +10,7 @@ strings and numbers exactly as written.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -48,8 +49,7 @@ def repair_json_quotes(c: Column) -> Column:
     return out
 
 
-class _Number(str):
-    """A JSON number kept as the text it was written with."""
+_STRING = re.compile(r'"(?:[^"\\]|\\.)*"', re.DOTALL)
 
 
 class _Object(list):
@@ -57,46 +57,48 @@ class _Object(list):
 
 
 def _dump(value) -> str:
-    if isinstance(value, dict):
-        items = value.items()
-    elif isinstance(value, _Object):
-        items = value
-    elif isinstance(value, list):
-        return "[" + ",".join(_dump(v) for v in value) + "]"
-    elif isinstance(value, _Number):
-        return str.__str__(value)
-    elif value is True:
-        return "true"
-    elif value is False:
-        return "false"
-    elif value is None:
-        return "null"
-    else:
-        return json.dumps(value, ensure_ascii=False)
-    return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _dump(v) for k, v in items) + "}"
+    """Compact JSON; texts in ``value`` are numbers, or strings with their quotes, as written in the input."""
+    if isinstance(value, str):
+        return value
+    if isinstance(value, (dict, _Object)):
+        items = value.items() if isinstance(value, dict) else value
+        return "{" + ",".join(k + ":" + _dump(v) for k, v in items) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_dump, value)) + "]"
+    return json.dumps(value)
+
+
+def _recased_key(written: str, lower: bool) -> str:
+    key = json.loads(written)
+    key = key.lower() if lower else key.upper()
+    # half of a surrogate pair has no UTF-8 form, so it stays an escape
+    return json.dumps(key, ensure_ascii=any("\ud800" <= c <= "\udfff" for c in key))
 
 
 def _recase(obj: _Object, lower: bool) -> dict:
     """Re-key an object and the objects nested directly in it; arrays are kept as they are."""
     out: dict = {}
     for k, v in obj:
-        key = k.lower() if lower else k.upper()
         # assigning an existing key keeps its first place and takes the later value
-        out[key] = _recase(v, lower) if isinstance(v, _Object) else v
+        out[_recased_key(k, lower)] = _recase(v, lower) if isinstance(v, _Object) else v
     return out
 
 
 def recase_document(text: str | None, lower: bool = True) -> str | None:
-    """Re-case the keys of one JSON object text, as compact JSON; other input gives null."""
+    """Re-case the keys of one JSON object text, as compact JSON; other input gives null.
+
+    Strings and numbers stay as written, escapes included.
+    """
     if text is None:
         return None
     try:
-        doc = json.loads(text, object_pairs_hook=_Object, parse_float=_Number, parse_int=_Number)
+        json.loads(text, parse_int=str)
     except ValueError:
         return None
-    if not isinstance(doc, _Object):
-        return None
-    return _dump(_recase(doc, lower))
+    # every string is wrapped into one that holds it as written
+    wrapped = _STRING.sub(lambda m: json.dumps(m[0]), text)
+    doc = json.loads(wrapped, object_pairs_hook=_Object, parse_float=str, parse_int=str)
+    return _dump(_recase(doc, lower)) if isinstance(doc, _Object) else None
 
 
 def recase_keys(c: Column, lower: bool = True) -> Column:

@@ -1,11 +1,10 @@
 """Dictionary, address-range and position lookups for loaded ad requests.
 
-Every lookup keeps each request as exactly one output row: small code
-dictionaries (within a checked size bound) become literal maps in the plan,
-larger reference tables are left-joined.  Dictionary sides are de-duplicated on their key before the
-join, which keeps that promise even on dirty dictionaries.  Reference tables
-are broadcast only when their estimated size is under the broadcast limit;
-otherwise Spark shuffles both sides on the join key.
+Every lookup is a left join that keeps each request as exactly one output row:
+dictionary sides are de-duplicated on their key first, so that holds even on
+dirty dictionaries.  Reference tables are broadcast only when their measured
+size is under the broadcast limit; otherwise Spark shuffles both sides on the
+join key.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.geo import geohash, ipv4_to_long
 from strata.functions.text import java_trim
-from strata.operators.joins import MAP_LOOKUP_LIMIT, broadcast_if_small, map_lookup, small_dictionary
+from strata.operators.joins import broadcast_if_small
 
 
 def code_dictionary(code_dicts: DataFrame, name: str) -> DataFrame:
@@ -32,14 +31,11 @@ def code_dictionary(code_dicts: DataFrame, name: str) -> DataFrame:
     return cut.groupBy("left").agg(F.min("right").alias("right"))
 
 
-def decode_app_name(requests: DataFrame, code_dicts: DataFrame, map_limit: int = MAP_LOOKUP_LIMIT) -> DataFrame:
+def decode_app_name(requests: DataFrame, code_dicts: DataFrame) -> DataFrame:
     """The request's own app name when it has one, else the dictionary name of its app id."""
     apps = code_dictionary(code_dicts, "app")
     own = F.col("app_name")
     usable = own.isNotNull() & (java_trim(own) != "")
-    pairs = small_dictionary(apps, "left", "right", map_limit)
-    if pairs is not None:
-        return requests.withColumn("decoded_name", F.when(usable, own).otherwise(map_lookup(pairs, F.col("app_id"))))
     dim = broadcast_if_small(apps.select(F.col("left").alias("_code"), F.col("right").alias("_dict_name")))
     joined = requests.join(dim, requests["app_id"] == dim["_code"], "left")
     return joined.withColumn("decoded_name", F.when(usable, own).otherwise(F.col("_dict_name"))).drop(
@@ -47,24 +43,13 @@ def decode_app_name(requests: DataFrame, code_dicts: DataFrame, map_limit: int =
     )
 
 
-def decode_device_codes(requests: DataFrame, code_dicts: DataFrame, map_limit: int = MAP_LOOKUP_LIMIT) -> DataFrame:
+def decode_device_codes(requests: DataFrame, code_dicts: DataFrame) -> DataFrame:
     """Client, network and carrier values replaced by dictionary codes.
 
     Unknown or missing network names take the ``NETWORKOTHER`` code and unknown
-    carriers the ``OPERATOROTHER`` code; an unknown client gives null.  A
-    dictionary within the map-lookup bound becomes a literal map in the plan;
-    a larger one is joined.
+    carriers the ``OPERATOROTHER`` code; an unknown client gives null.
     """
     dev = code_dictionary(code_dicts, "device")
-    pairs = small_dictionary(dev, "left", "right", map_limit)
-    if pairs is not None:
-        net_other, isp_other = pairs.get("NETWORKOTHER"), pairs.get("OPERATOROTHER")
-        return requests.select(
-            *[requests[c] for c in requests.columns],
-            map_lookup(pairs, F.col("client").cast("string")).alias("client_code"),
-            F.coalesce(map_lookup(pairs, F.col("network_name")), F.lit(net_other)).alias("network_code"),
-            F.coalesce(map_lookup(pairs, F.col("carrier")), F.lit(isp_other)).alias("isp_code"),
-        )
     small = broadcast_if_small(dev)
     # The two catch-all codes: at most two rows, read once on the driver.
     other = dict(dev.where(F.col("left").isin("NETWORKOTHER", "OPERATOROTHER")).select("left", "right").collect())

@@ -1,53 +1,26 @@
-"""Join helpers: broadcast only what is proven small.
-
-A dimension side is broadcast only when Catalyst's size estimate for its
-optimized plan (an upper bound for file scans, filters and projections) is
-under a limit.  Above the limit the side is left alone and Spark plans a
-shuffle join, with adaptive execution free to split skewed keys.
-"""
+"""Join helper: broadcast only what has been measured to be small."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default ceiling for a broadcast side: 64 MiB of estimated plan size.
+#: Ceiling for a broadcast side, in bytes of its rows as text.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df``'s optimized logical plan."""
-    stats = df._jdf.queryExecution().optimizedPlan().stats()
-    return int(str(stats.sizeInBytes()))
-
-
-def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast when its estimated size is within ``limit_bytes``."""
-    if estimated_bytes(df) <= limit_bytes:
-        return F.broadcast(df)
-    return df
+def row_bytes(df: DataFrame) -> int:
+    """Bytes of all rows of ``df`` as JSON text, added up in its tasks.
 
-
-# Largest dictionary turned into a map literal inside the plan.  Spark probes a
-# literal map linearly, so only genuinely small code lists take this path.
-MAP_LOOKUP_LIMIT = 256
+    File sizes don't tell this: repetitive columns can be a thousand times smaller on disk.
+    """
+    whole = F.octet_length(F.to_json(F.struct(*[f"`{c}`" for c in df.columns])))
+    return df.agg(F.sum(whole.cast("long"))).first()[0] or 0
 
 
-def small_dictionary(dim: DataFrame, key: str, value: str, limit: int = MAP_LOOKUP_LIMIT) -> dict | None:
-    """The ``key -> value`` pairs of ``dim`` when it has at most ``limit`` rows, else None.
+def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when its rows are within ``limit_bytes``, else for a shuffle join.
 
-    At most ``limit + 1`` rows are ever fetched, so the driver never holds more
-    than the bound.  Keys must be unique and non-null in ``dim``.
+    The second mark keeps Spark from broadcasting a large side whose files are small.
     """
-    rows = dim.select(key, value).where(F.col(key).isNotNull()).limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return {r[0]: r[1] for r in rows}
-
-
-def map_lookup(pairs: dict, probe):
-    """Column of the value stored under ``probe`` in a literal map; null when absent."""
-    if not pairs:
-        return F.lit(None).cast("string")
-    m = F.create_map(*[F.lit(x) for kv in pairs.items() for x in kv])
-    return m[probe]
+    return F.broadcast(df) if row_bytes(df) <= limit_bytes else df.hint("merge")

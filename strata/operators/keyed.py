@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.joins import broadcast_if_small
 
 CELL = ["rowkey", "family", "qualifier"]
 
@@ -107,7 +106,7 @@ def replay_with_deletes(
         F.col("_vb"), F.lit(None).cast("long").alias("v"), F.lit(None).cast("string").alias("f"),
         F.lit(None).cast("long").alias("b"),
     )
-    chunked = events.join(broadcast_if_small(hot), [*CELL, "_vb"], "left").withColumn(
+    chunked = events.join(hot, [*CELL, "_vb"], "left").withColumn(
         "_chunk", F.when(F.col("_hot"), fine).otherwise(coarse)
     ).drop("_hot", "_vb")
     part = [*CELL, "_chunk"]
@@ -222,7 +221,7 @@ def keys_alive_at(
     )
     fine = F.struct(F.col("_tb"), F.unix_micros("_ets").alias("t"), F.floor(F.col("_eseq") / block_rows).alias("b"))
     coarse = F.struct(F.col("_tb"), F.lit(None).cast("long").alias("t"), F.lit(None).cast("long").alias("b"))
-    trailing = trailing.join(broadcast_if_small(hot), ["key", "_tb"], "left").withColumn(
+    trailing = trailing.join(hot, ["key", "_tb"], "left").withColumn(
         "_chunk", F.when(F.col("_hot"), fine).otherwise(coarse)
     ).drop("_hot", "_tb")
     # Each expiry needs the expiry in force just before it.  Within a (key, chunk) that is the

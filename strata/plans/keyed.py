@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,9 +29,12 @@ def write_store(cells: DataFrame, table: str) -> DataFrame:
 
 
 def cell_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all cell puts to an empty store table; the newest version of each cell wins."""
+    """Apply all cell puts to an empty store table; the newest version of each cell wins.
+
+    Every run has a table of its own, so a later run doesn't change what an earlier one returned.
+    """
     cells = keyed.cell_upsert(read_table(spark, data_dir, "cell_log"))
-    return write_store(cells, f"{store_database(spark)}.cells")
+    return write_store(cells, f"{store_database(spark)}.cells_{uuid.uuid4().hex[:12]}")
 
 
 def cell_delete_latest(spark: SparkSession, data_dir: str) -> DataFrame:

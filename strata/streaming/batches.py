@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.operators.joins import broadcast_if_small
 from strata.plans.workspace import path_exists
 
 
@@ -82,7 +81,7 @@ def exclusive_running_max(
     blocks of ``block_rows``); each bucket runs its own window, a small table
     of per-bucket maxima gets a prefix maximum, and that carry is joined back.
     The carry table has one row per bucket, so its size follows the time span
-    and the hot spots, not the data, and it is broadcast when small enough.
+    and the hot spots, not the data.
     """
     b = df.withColumn("_cb", bucket)
     hot = b.groupBy("_cb").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows).select(
@@ -95,7 +94,7 @@ def exclusive_running_max(
         *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in lead_cols],
         F.lit(None).cast("long").alias("_blk"),
     )
-    b = b.join(broadcast_if_small(hot), "_cb", "left").withColumn(
+    b = b.join(hot, "_cb", "left").withColumn(
         "_bucket", F.when(F.col("_hot"), fine).otherwise(coarse)
     ).drop("_hot", "_cb")
     w_in = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -105,7 +104,7 @@ def exclusive_running_max(
         "_bucket",
         F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
     )
-    joined = local.join(broadcast_if_small(carry), "_bucket", "left")
+    joined = local.join(carry, "_bucket", "left")
     return joined.withColumn("_prior_max", F.greatest("_local_max", "_carry")).drop("_bucket", "_local_max", "_carry")
 
 

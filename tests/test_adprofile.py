@@ -55,18 +55,18 @@ def test_tag_jobs_on_odd_rows(spark, odd_dir, job, statement):
     assert_same(job(spark, odd_dir), odd_dir, statement)
 
 
-def test_dictionary_paths_agree(spark, odd_dir):
-    from strata.operators import enrich
-
-    requests = adprofile.loaded_requests(spark, odd_dir)
-    dicts = spark.read.parquet(f"{odd_dir}/code_dicts.parquet")
-    for decode, cols in (
-        (enrich.decode_app_name, ["session_id", "decoded_name"]),
-        (enrich.decode_device_codes, ["session_id", "client_code", "network_code", "isp_code"]),
-    ):
-        as_map = sorted(map(tuple, decode(requests, dicts).select(*cols).collect()), key=str)
-        as_join = sorted(map(tuple, decode(requests, dicts, map_limit=0).select(*cols).collect()), key=str)
-        assert as_map == as_join
+def test_lookup_side_is_measured_before_a_broadcast(spark, tmp_path):
+    from strata.operators.joins import broadcast_if_small, row_bytes
+
+    # one long text over and over: tiny on disk, large in memory
+    path = str(tmp_path / "codes")
+    spark.range(20_000).selectExpr("id AS code", "repeat('long name ', 100) AS name").coalesce(1).write.parquet(path)
+    codes, requests = spark.read.parquet(path), spark.range(100).withColumnRenamed("id", "code")
+    assert row_bytes(codes) > 20_000_000
+    plan = lambda limit: requests.join(broadcast_if_small(codes, limit), "code", "left")._jdf.queryExecution().toString()
+    assert "BroadcastHashJoin" in plan(64 << 20)
+    assert "BroadcastHashJoin" not in plan(16 << 20) and "SortMergeJoin" in plan(16 << 20)
+    assert row_bytes(codes.where("code < 0")) == 0
 
 
 ADDED = [

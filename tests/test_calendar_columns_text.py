@@ -57,6 +57,12 @@ def test_recase_document():
     assert recase_document("[1]") is None and recase_document("{") is None
 
 
+def test_recased_documents_keep_strings_as_written():
+    doc = r'{"A\u0042": "a\/b \" \\", "C": ["\ud800", {"K\/": 1e5}], "\ud800D": "é", "E": {"F": [true, null, -0.0]}}'
+    assert recase_document(doc) == r'{"ab":"a\/b \" \\","c":["\ud800",{"K\/":1e5}],"\ud800d":"é","e":{"f":[true,null,-0.0]}}'
+    assert recase_document(r'{"a": "\x"}') is None
+
+
 def test_recase_json_keys_runs_over_loaded_day(spark, sf_dir):
     out = text.recase_json_keys(spark, sf_dir).collect()
     assert out and all(r.ext_lower is None or json.loads(r.ext_lower) is not None for r in out)

@@ -173,3 +173,10 @@ def test_cell_jobs_match_sql(spark, sf_dir, odd_dir, which):
     data_dir = sf_dir if which == "sf" else odd_dir
     assert_same(K.cell_upsert(spark, data_dir), data_dir, K.CELL_UPSERT_SQL)
     assert_same(K.cell_delete_latest(spark, data_dir), data_dir, K.CELL_DELETE_LATEST_SQL)
+
+
+def test_store_results_do_not_change_with_later_runs(spark, sf_dir, odd_dir):
+    first = K.cell_upsert(spark, odd_dir)
+    before = sorted(map(tuple, first.collect()), key=str)
+    K.cell_upsert(spark, sf_dir)
+    assert sorted(map(tuple, first.collect()), key=str) == before

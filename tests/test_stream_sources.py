@@ -8,5 +8,6 @@ def test_starting_offsets_from_stored_table(spark):
         [("orders", 0, "g", 1000), ("orders", 1, "g", None), ("orders", 0, "other", 5), ("ticks", 0, "g", 7)],
         "topic string, partition int, groupid string, offset long",
     )
-    assert json.loads(starting_offsets(stored, "orders", "g")) == {"orders": {"0": 1000, "1": -1}}
-    assert starting_offsets(stored, "missing", "g") == "latest"
+    assert json.loads(starting_offsets(stored, "orders", "g", [0, 1, 2])) == {"orders": {"0": 1000, "1": -1, "2": -1}}
+    assert json.loads(starting_offsets(stored, "orders", "g", [1])) == {"orders": {"1": -1}}
+    assert json.loads(starting_offsets(stored, "missing", "g", [0])) == {"missing": {"0": -1}}
