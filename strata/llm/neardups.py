@@ -6,6 +6,7 @@ class from there on, so copies cost no more than one document.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,23 +25,29 @@ ship_with_tasks(__name__)
 
 #: Documents are linked from this Jaccard similarity on, in hundredths.
 SIMILAR = 85
-#: 32 bands of 6 slots miss a pair at that similarity once in some three million times.
-BANDS, BAND_SLOTS = 32, 6
+#: Slots in a band, and how often a pair at the similarity asked for may agree in none of its bands.
+BAND_SLOTS, MISSED = 6, 1 / 3_000_000
 
 
-def signed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+def bands_for(similar: int) -> int:
+    """How many bands find pairs from ``similar`` hundredths on: 32 at 85, 50 at 80."""
+    agree = (min(similar, 99) / 100) ** BAND_SLOTS
+    return math.ceil(math.log(MISSED) / math.log(1 - agree))
+
+
+def signed(docs: DataFrame, doc_id: str, text: str, n_bands: int) -> DataFrame:
     """``(doc_id, n_shingles, class, bands)`` of every row; no class without words or without an id."""
     kind = docs.select(doc_id).schema[0].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "text"):
             elements, offsets = shingle_sets(batch.column("text"))
-            keys = band_keys(super_minhash(elements, offsets, BANDS * BAND_SLOTS), BAND_SLOTS)
+            keys = band_keys(super_minhash(elements, offsets, n_bands * BAND_SLOTS), BAND_SLOTS)
             columns = {
                 "doc_id": batch.column("doc_id"),
                 "n_shingles": pa.array(np.diff(offsets).astype(np.int64)),
                 "class": pa.array(set_digests(elements, offsets), pa.binary()),
-                "bands": pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * BANDS), pa.array(keys.reshape(-1))),
+                "bands": pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * n_bands), pa.array(keys.reshape(-1))),
             }
             yield pa.RecordBatch.from_pydict(columns)
 
@@ -69,7 +76,7 @@ def near_duplicates(docs: DataFrame, doc_id: str, text: str, similar: int = SIMI
     rows without an id, whose component is null.
     """
     tables = WorkTables(docs.sparkSession, "near-duplicates")
-    rows = tables.save(signed(docs, doc_id, text), "signed")
+    rows = tables.save(signed(docs, doc_id, text, bands_for(similar)), "signed")
     classes = tables.save(
         rows.where("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands")), "classes"
     )

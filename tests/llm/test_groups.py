@@ -61,6 +61,23 @@ def test_near_duplicates_match_all_pairs(spark, copies):
     assert neardups.near_duplicates(docs.where("false"), "doc_id", "text").collect() == []
 
 
+def test_the_pipeline_drops_documents_that_are_alike_by_four_fifths(spark):
+    words = [f"w{i}" for i in range(200)]
+    edited = ["new" if i in (20, 70, 120, 170) else w for i, w in enumerate(words)]  # shares 176 of 216 shingles
+    other = ["new" if i in (20, 60, 100, 140, 180) else w for i, w in enumerate(words)]  # 171 of 221: not alike enough
+    sets = [word_set(" ".join(w)) for w in (words, edited, other)]
+    assert [len(sets[0] & s) for s in sets[1:]] == [176, 171] and len(sets[0] | sets[1]) == 216
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited)), (3, "a text of its own")], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()} == {1, 3}
+    apart = docs.where("doc_id = 1").union(spark.createDataFrame([(2, " ".join(other))], docs.schema))
+    assert corpus_pipeline.one_of_each_group(spark, apart, "").count() == 2
+
+
+@pytest.mark.parametrize("similar", [50, 80, 85, 100])
+def test_bands_find_pairs_at_any_similarity(similar):
+    assert (1 - (similar / 100) ** neardups.BAND_SLOTS) ** neardups.bands_for(similar) <= neardups.MISSED
+
+
 def test_hot_groups_are_compared_in_chunks(spark, copies, monkeypatch):
     monkeypatch.setattr("strata.llm.similar.CHUNK_TEXTS", 16)
     test_near_duplicates_match_all_pairs(spark, copies)
