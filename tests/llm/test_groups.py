@@ -5,10 +5,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from strata.llm import lines, neardups, search, shards, urls, vectordups
+from strata.llm.shingles import band_keys
 from tests.oracle import assert_same
 
 
@@ -102,6 +104,17 @@ def test_repeated_lines_match_all_pairs(spark):
         assert left.get(d) == (stay if stay.strip() or stay == text else None)
 
 
+def test_bands_find_all_lines_that_are_alike_by_four_fifths():
+    r = random.Random(8)
+    pairs = []
+    for _ in range(10_000):
+        line = "".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=227))
+        pairs.append((line, line[:40] + "#" + line[41:110] + "#" + line[111:180] + "#" + line[181:]))  # share 196 of 244 shingles
+        pairs.append((line[:11], line[:12]))  # share 4 of 5
+    first, second = (band_keys(lines.signatures(pa.array(side)), lines.BAND_SLOTS) for side in zip(*pairs))
+    assert (first == second).any(axis=1).all()
+
+
 def test_linked_vectors_match_all_pairs(spark):
     r = np.random.default_rng(6)
     centres = r.normal(size=(12, 8))
