@@ -104,6 +104,15 @@ def test_repeated_lines_match_all_pairs(spark):
         assert left.get(d) == (stay if stay.strip() or stay == text else None)
 
 
+def test_repeated_lines_name_the_line_that_stays(spark):
+    docs = [(1, "one line of text\nanother line"), (2, "its own\none line of text"), (3, "another line\none line of text"), (3, "another line\none line of text")]
+    found = lines.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), "doc_id", "text").collect()
+    got = {(row.doc_id, x.line_no): x for row in found for x in row.repeats}
+    assert {at: (x.first_doc_id, x.first_line_no) for at, x in got.items()} == {(2, 1): (1, 0), (3, 0): (1, 1), (3, 1): (1, 0)}
+    assert got[2, 1].group == got[3, 1].group != got[3, 0].group
+    assert {row.doc_id: row.line_nos for row in found} == {2: [1], 3: [0, 1]} and len(found) == 2
+
+
 def test_bands_find_all_lines_that_are_alike_by_four_fifths():
     r = random.Random(8)
     pairs = []
