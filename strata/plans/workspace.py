@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _FALLBACK = "_strata_work"
+#: Spark's setting for deleting a query's shuffle files as soon as the query ends.
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -53,8 +55,16 @@ class WorkTables:
         self._saved: set[str] = set()
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as table ``name`` and return it as read back."""
-        df.write.parquet(f"{self._root}/{name}")
+        """Write ``df`` as table ``name`` and return it as read back.
+
+        The shuffle files behind it go once it is written: later steps read the table instead.
+        """
+        before = self._spark.conf.get(_DROP_SHUFFLES)
+        self._spark.conf.set(_DROP_SHUFFLES, "true")
+        try:
+            df.write.parquet(f"{self._root}/{name}")
+        finally:
+            self._spark.conf.set(_DROP_SHUFFLES, before)
         self._saved.add(name)
         return self._spark.read.schema(df.schema).parquet(f"{self._root}/{name}")
 
