@@ -43,8 +43,8 @@ def hashes_at(data: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
     words = np.ndarray((len(data) + length - 7,), "<u8", np.concatenate([data, np.zeros(length, np.uint8)]), strides=(1,))
     found = np.zeros(len(places), np.uint64)
     for i, at in enumerate([*range(0, length - 8, 8), length - 8]):
-        found = scramble(found + words[places + at] + np.uint64((i + 1) * PLACE % (1 << 64)))
-    return found
+        found += words[at:][places] * np.uint64(pow(PLACE, i + 1, 1 << 64))
+    return scramble(found)
 
 
 def smallest_near(values: np.ndarray, width: int) -> np.ndarray:
@@ -74,11 +74,19 @@ class Stretches:
             anchors[often] = hashes_at(self.data, self.places[often], LENGTH)
         fresh = np.ones(len(anchors), bool)
         fresh[1:] = (anchors[1:] != anchors[:-1]) | (owner[1:] != owner[:-1])
-        self.firsts = np.flatnonzero(fresh)
+        heads = np.flatnonzero(fresh)
+        along = np.arange(len(anchors)) - np.repeat(heads, np.diff(np.append(heads, len(anchors))))
+        self.firsts = np.flatnonzero(along % LENGTH == 0)  # so that the first and the last string cover all
         self.counts = np.diff(np.append(self.firsts, len(anchors)))
         self.anchors, self.owners = anchors[self.firsts], owner[self.firsts]
         self.starts = self.places[self.firsts] - offsets[self.owners]
 
+    def names(self, which: np.ndarray) -> np.ndarray:
+        """A hash of the bytes that some stretches cover; with the anchor, it stands for them."""
+        first = self.places[self.firsts[which]]
+        ends = hashes_at(self.data, first + self.counts[which] - 1, LENGTH)
+        return scramble(hashes_at(self.data, first, LENGTH) * np.uint64(PLACE) + ends + self.counts[which].astype(np.uint64))
+
     def contents(self, which: np.ndarray) -> pa.Array:
         """The bytes that the strings of some stretches cover."""
         sizes = self.counts[which] + LENGTH - 1
@@ -100,7 +108,7 @@ def anchors_of(docs: DataFrame) -> DataFrame:
 
 
 def shared_stretches(docs: DataFrame) -> DataFrame:
-    """``(id, version, start, anchor, content)``: the stretches whose anchor is among the document's ``shared`` or ``common`` ones."""
+    """``(id, version, start, anchor, name, content)``: the stretches whose anchor is among the document's ``shared`` or ``common`` ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "text"):
@@ -120,17 +128,16 @@ def shared_stretches(docs: DataFrame) -> DataFrame:
         for some in np.array_split(which, len(which) // 100_000 + 1):
             documents = pa.array(found.owners[some])
             columns = {c: batch.column(c).take(documents) for c in ("id", "version")}
-            yield pa.RecordBatch.from_pydict(
-                columns | {"start": pa.array(found.starts[some]), "anchor": pa.array(found.anchors[some].view(np.int64)), "content": found.contents(some)}
-            )
+            hashes = {"anchor": pa.array(found.anchors[some].view(np.int64)), "name": pa.array(found.names(some).view(np.int64))}
+            yield pa.RecordBatch.from_pydict(columns | {"start": pa.array(found.starts[some])} | hashes | {"content": found.contents(some)})
 
-    return docs.mapInArrow(run, "id long, version long, start long, anchor long, content binary")
+    return docs.mapInArrow(run, "id long, version long, start long, anchor long, name long, content binary")
 
 
 def owned(contents: pa.Table) -> pa.Table:
-    """``(content, at, strings, owner)``: for stretches of strings in each content, the smallest id that has them.
+    """``(anchor, name, at, strings, owner)``: for stretches of strings in each content, the smallest id that has them.
 
-    ``contents`` has ``(content, first, copies)``.  Strings that only one document has are left out.
+    ``contents`` has ``(anchor, name, content, first, copies)``.  Strings that only one document has are left out.
     """
     texts, first = contents.column("content").combine_chunks(), contents.column("first").to_numpy()
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
@@ -153,8 +160,9 @@ def owned(contents: pa.Table) -> pa.Table:
     at = places[heads]
     useful = (contents.column("copies").to_numpy()[piece[at]] > 1) | (owner[at] < first[piece[at]])
     at, sizes = at[useful], sizes[useful]
+    named = contents.select(["anchor", "name"]).take(pa.array(piece[at]))
     return pa.table(
-        {"content": texts.take(pa.array(piece[at])), "at": pa.array(at - offsets[piece[at]]), "strings": pa.array(sizes), "owner": pa.array(owner[at])}
+        {"anchor": named.column(0), "name": named.column(1), "at": pa.array(at - offsets[piece[at]]), "strings": pa.array(sizes), "owner": pa.array(owner[at])}
     )
 
 
@@ -178,14 +186,12 @@ def repeated_passages(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     pieces = tables.save(shared_stretches(texts.join(wanted, ["id", "version"]).select("id", "version", "text", "shared", "common")), "pieces")
     size = pieces.agg(F.sum(F.octet_length("content").cast("long"))).first()[0] or 0
     buckets = -(-size // BUCKET_BYTES) or 1
-    contents = pieces.groupBy("content").agg(F.min("id").alias("first"), F.count("*").alias("copies"), F.any_value("anchor").alias("anchor"))
-    dealt = contents.select("content", "first", "copies", F.pmod("anchor", F.lit(buckets)).alias("bucket"))
-    owners = tables.save(
-        dealt.groupBy("bucket").applyInArrow(lambda bucket: owned(bucket), "content binary, at long, strings long, owner long"), "owners"
-    )
+    contents = pieces.groupBy("anchor", "name").agg(F.any_value("content").alias("content"), F.min("id").alias("first"), F.count("*").alias("copies"))
+    dealt = contents.groupBy(F.pmod("anchor", F.lit(buckets)).alias("bucket"))
+    owners = tables.save(dealt.applyInArrow(lambda bucket: owned(bucket), "anchor long, name long, at long, strings long, owner long"), "owners")
     begin = F.col("start") + F.col("at")
     passage = F.struct(begin.alias("begin"), (begin + F.col("strings") + (LENGTH - 1)).alias("end"))
-    found = pieces.join(owners, "content").where("owner < id").groupBy("id", "version").agg(F.collect_list(passage).alias("passages"))
+    found = pieces.drop("content").join(owners, ["anchor", "name"]).where("owner < id").groupBy("id", "version").agg(F.collect_list(passage).alias("passages"))
     found = tables.save(found, "found")
     tables.drop("wanted", "pieces", "owners")
     return found
