@@ -6,7 +6,7 @@ Equal strings have to meet without sending every string of the corpus anywhere:
 1. Of the 20-byte pieces in a string, the one with the smallest hash is its anchor.  Neighbouring strings
    mostly share it, so a document is a sequence of stretches with one anchor each.
 2. Stretches whose anchor only one document has are unique and go no further.
-3. The others meet in buckets by anchor, equal stretches as one.  A suffix array of the bucket brings equal
+3. The others meet in buckets of anchors, equal stretches as one.  A suffix array of the bucket brings equal
    strings together, wherever in a stretch they start; the smallest id among them owns the string.
 4. Documents lose the strings that another one owns.
 
@@ -38,25 +38,37 @@ LENGTH, ANCHOR = 50, 20
 COMMON, BUCKET_BYTES = 10_000, 2 << 20
 
 
-def hashes_at(data: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+def hashes_at(data: np.ndarray, places: np.ndarray | slice, length: int) -> np.ndarray:
     """A hash of the ``length`` bytes (8 or more) from each place on; they may reach beyond the end."""
     words = np.ndarray((len(data) + length - 7,), "<u8", np.concatenate([data, np.zeros(length, np.uint8)]), strides=(1,))
-    found = np.zeros(len(places), np.uint64)
-    for i, at in enumerate([*range(0, length - 8, 8), length - 8]):
-        found += words[at:][places] * np.uint64(pow(PLACE, i + 1, 1 << 64))
-    return scramble(found)
+    parts = [*range(0, length - 8, 8), length - 8]
+    return scramble(sum(words[at:][places] * np.uint64(pow(PLACE, i, 1 << 64)) for i, at in enumerate(parts, 1)))
 
 
 def smallest_near(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of the ``width`` values from each place on; windows that reach beyond the end are left out."""
-    if len(values) < width:
-        return values[:0]
-    blocks = np.full(-(-len(values) // width) * width, np.iinfo(np.uint64).max, np.uint64)
-    blocks[: len(values)] = values
-    blocks = blocks.reshape(-1, width)
-    upto = np.minimum.accumulate(blocks, axis=1).reshape(-1)
-    onward = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].reshape(-1)
-    return np.minimum(onward[: len(values) - width + 1], upto[width - 1 : len(values)])
+    span = 1
+    while span < width:
+        step = min(span, width - span)
+        values = np.minimum(values[:-step], values[step:])
+        span += step
+    return values
+
+
+def by_anchor(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Table]:
+    """Batches that are sorted by ``anchor``, as tables of whole anchors with some ``most`` bytes each."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= most:
+            table = pa.Table.from_batches(held)
+            anchors = table.column("anchor").to_numpy()
+            cut = int(np.searchsorted(anchors, anchors[-1]))
+            if cut:
+                yield table.slice(0, cut)
+                held = table.slice(cut).combine_chunks().to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 class Stretches:
@@ -68,7 +80,7 @@ class Stretches:
         ends = np.cumsum(sizes)
         owner = np.repeat(np.arange(len(sizes)), sizes)
         self.places = np.arange(len(owner)) + np.repeat(offsets[:-1] - (ends - sizes), sizes)
-        anchors = smallest_near(hashes_at(self.data, np.arange(len(self.data)), ANCHOR), LENGTH - ANCHOR + 1)[self.places]
+        anchors = smallest_near(hashes_at(self.data, slice(len(self.data)), ANCHOR), LENGTH - ANCHOR + 1)[self.places]
         if common is not None and len(common):
             often = np.isin(anchors, common)
             anchors[often] = hashes_at(self.data, self.places[often], LENGTH)
@@ -108,7 +120,11 @@ def anchors_of(docs: DataFrame) -> DataFrame:
 
 
 def shared_stretches(docs: DataFrame) -> DataFrame:
-    """``(id, version, start, anchor, name, content)``: the stretches whose anchor is among the document's ``shared`` or ``common`` ones."""
+    """``(id, version, start, anchor, name, copies, content)``: the stretches whose anchor is ``shared`` or ``common``.
+
+    Of equal stretches that a task meets together, the one with the smallest id has their number and the
+    content, so a passage that very many documents have does not arrive in one place as often.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "text"):
@@ -125,13 +141,28 @@ def shared_stretches(docs: DataFrame) -> DataFrame:
                 yield from pieces(batch, split, np.flatnonzero(covered[split.firsts]))
 
     def pieces(batch: pa.RecordBatch, found: Stretches, which: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for some in np.array_split(which, len(which) // 100_000 + 1):
-            documents = pa.array(found.owners[some])
-            columns = {c: batch.column(c).take(documents) for c in ("id", "version")}
-            hashes = {"anchor": pa.array(found.anchors[some].view(np.int64)), "name": pa.array(found.names(some).view(np.int64))}
-            yield pa.RecordBatch.from_pydict(columns | {"start": pa.array(found.starts[some])} | hashes | {"content": found.contents(some)})
-
-    return docs.mapInArrow(run, "id long, version long, start long, anchor long, name long, content binary")
+        if not len(which):
+            return
+        documents = pa.array(found.owners[which])
+        ids, anchors, names = batch.column("id").take(documents).to_numpy(), found.anchors[which], found.names(which)
+        order = np.lexsort((ids, names, anchors))
+        heads = np.flatnonzero(np.concatenate([[True], (np.diff(anchors[order]) != 0) | (np.diff(names[order]) != 0)]))
+        copies = np.zeros(len(which), np.int64)
+        copies[order[heads]] = np.diff(np.append(heads, len(which)))
+        for some in np.array_split(np.arange(len(which)), len(which) // 50_000 + 1):
+            one = np.where(copies[some] > 0, np.cumsum(copies[some] > 0) - 1, -1)
+            columns = {
+                "id": pa.array(ids[some]),
+                "version": batch.column("version").take(documents.take(pa.array(some))),
+                "start": pa.array(found.starts[which[some]]),
+                "anchor": pa.array(anchors[some].view(np.int64)),
+                "name": pa.array(names[some].view(np.int64)),
+                "copies": pa.array(copies[some]),
+                "content": found.contents(which[some[copies[some] > 0]]).take(pa.array(one, mask=one < 0)),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
+
+    return docs.mapInArrow(run, "id long, version long, start long, anchor long, name long, copies long, content binary")
 
 
 def owned(contents: pa.Table) -> pa.Table:
@@ -184,16 +215,22 @@ def repeated_passages(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     tables.drop("anchors", "shared")
 
     pieces = tables.save(shared_stretches(texts.join(wanted, ["id", "version"]).select("id", "version", "text", "shared", "common")), "pieces")
-    size = pieces.agg(F.sum(F.octet_length("content").cast("long"))).first()[0] or 0
-    buckets = -(-size // BUCKET_BYTES) or 1
-    contents = pieces.groupBy("anchor", "name").agg(F.any_value("content").alias("content"), F.min("id").alias("first"), F.count("*").alias("copies"))
-    dealt = contents.groupBy(F.pmod("anchor", F.lit(buckets)).alias("bucket"))
-    owners = tables.save(dealt.applyInArrow(lambda bucket: owned(bucket), "anchor long, name long, at long, strings long, owner long"), "owners")
+    tables.drop("wanted")
+    contents = pieces.where("copies > 0").repartition("anchor").groupBy("anchor", "name").agg(
+        F.any_value("content").alias("content"), F.min("id").alias("first"), F.sum("copies").alias("copies")
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket in by_anchor(batches, BUCKET_BYTES):
+            yield from owned(bucket).to_batches()
+
+    owners = contents.sortWithinPartitions("anchor").mapInArrow(run, "anchor long, name long, at long, strings long, owner long")
+    owners = tables.save(owners, "owners")
     begin = F.col("start") + F.col("at")
     passage = F.struct(begin.alias("begin"), (begin + F.col("strings") + (LENGTH - 1)).alias("end"))
-    found = pieces.drop("content").join(owners, ["anchor", "name"]).where("owner < id").groupBy("id", "version").agg(F.collect_list(passage).alias("passages"))
+    found = pieces.drop("content", "copies").join(owners, ["anchor", "name"]).where("owner < id").groupBy("id", "version").agg(F.collect_list(passage).alias("passages"))
     found = tables.save(found, "found")
-    tables.drop("wanted", "pieces", "owners")
+    tables.drop("pieces", "owners")
     return found
 
 
