@@ -62,7 +62,7 @@ class WorkTables:
         before = self._spark.conf.get(_DROP_SHUFFLES)
         self._spark.conf.set(_DROP_SHUFFLES, "true")
         try:
-            df.write.parquet(f"{self._root}/{name}")
+            df.write.option("compression", "zstd").parquet(f"{self._root}/{name}")
         finally:
             self._spark.conf.set(_DROP_SHUFFLES, before)
         self._saved.add(name)
