@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.sources.tables import read_table
+from strata.streaming.offsets import backlog, positions
 from strata.streaming.orders import rejects_by_reason
 from strata.streaming.price import price_windows
 
@@ -31,6 +32,24 @@ def order_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects_by_reason(read_table(spark, data_dir, "topic_log").where(F.col("topic") == "orders"))
 
 
+def consumer_group_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each consumer group resumes in every partition of its topics, and how many messages wait there."""
+    log = read_table(spark, data_dir, "topic_log").select("topic", "partition", "offset")
+    found = backlog(log, positions(log, read_table(spark, data_dir, "offset_store")))
+    return found.select("groupid", "topic", "partition", "start_offset", "backlog")
+
+
+CONSUMER_GROUP_BACKLOG_SQL = """
+WITH ends AS (SELECT topic, "partition", max("offset") + 1 AS e FROM topic_log GROUP BY ALL),
+saved AS (SELECT topic, "partition", groupid, max("offset") AS s FROM offset_store GROUP BY ALL),
+places AS (
+  SELECT groupid, topic, "partition", coalesce(s, e) AS start_offset
+  FROM (SELECT DISTINCT groupid, topic FROM offset_store) JOIN ends USING (topic) LEFT JOIN saved USING (topic, "partition", groupid)
+)
+SELECT p.*, (SELECT count(*) FROM topic_log t WHERE t.topic = p.topic AND t."partition" = p."partition" AND t."offset" >= p.start_offset) AS backlog
+FROM places p
+"""
+
 ORDER_REJECTS_BY_REASON_SQL = """
 WITH t AS (
   SELECT "partition", regexp_replace(value, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS v

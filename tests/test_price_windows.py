@@ -8,6 +8,7 @@ CASES = [
     (streams.price_window_max, streams.PRICE_WINDOW_MAX_SQL),
     (streams.late_price_rows, streams.LATE_PRICE_ROWS_SQL),
     (streams.order_rejects_by_reason, streams.ORDER_REJECTS_BY_REASON_SQL),
+    (streams.consumer_group_backlog, streams.CONSUMER_GROUP_BACKLOG_SQL),
 ]
 
 

@@ -12,7 +12,7 @@ from strata.plans.adprofile import write_reports
 from strata.sources.catalog import ensure_database
 from strata.sources.files import list_files
 from strata.streaming.batches import read_batches, write_batch
-from strata.streaming.orders import committed_offsets
+from strata.streaming.offsets import OffsetTable
 
 
 def test_a_line_is_exactly_one_object(spark):
@@ -50,11 +50,12 @@ def test_missing_batches_are_empty_and_unreadable_ones_raise(spark, tmp_path):
 
 def test_offsets_never_move_back(spark, tmp_path):
     schema = "topic string, partition int, offset long, groupid string"
-    for batch, offset in enumerate((50, 20)):
-        write_batch(spark.createDataFrame([("orders", 0, offset, "g")], schema), f"{tmp_path}/offsets", batch)
-    stored = spark.createDataFrame([("orders", 0, 10, "g"), ("orders", 1, 7, "g")], schema)
-    got = committed_offsets(spark, stored, str(tmp_path)).select("partition", "offset").collect()
-    assert sorted(map(tuple, got)) == [(0, 50), (1, 7)]
+    stored = spark.createDataFrame([("orders", 0, 10, "g"), ("orders", 1, 7, "g"), ("orders", 0, 3, "other")], schema)
+    table = OffsetTable(spark, str(tmp_path / "offsets")).create(stored)
+    for offset in (50, 20):
+        table.commit("g", spark.createDataFrame([("orders", 0, offset)], "topic string, partition int, offset long"))
+    got = table.rows().select("groupid", "partition", "offset").collect()
+    assert sorted(map(tuple, got)) == [("g", 0, 50), ("g", 1, 7), ("other", 0, 3)]
 
 
 def test_a_rerun_replaces_its_day_only(spark, sf_dir):
