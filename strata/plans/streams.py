@@ -66,7 +66,7 @@ r AS (
 SELECT "partition", reason, count(*) AS rejected FROM r WHERE reason IS NOT NULL GROUP BY ALL
 """
 
-_TICKS = """
+TAGGED_TICKS_SQL = """
 WITH t AS (
   SELECT "partition", "offset", ts,
          string_split(regexp_replace(regexp_replace(value, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), ',+$', ''), ',') AS f
@@ -85,7 +85,7 @@ WITH t AS (
   SELECT *, coalesce(ws + 3000 - 1 <= wm, false) AS late FROM w
 )"""
 
-PRICE_WINDOW_MAX_SQL = _TICKS + """
+PRICE_WINDOW_MAX_SQL = TAGGED_TICKS_SQL + """
 SELECT company, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 3000) * 1000) AS window_end,
        arg_max(time, (price, -epoch_us(ts), -"partition", -"offset")) AS time,
        arg_max(product, (price, -epoch_us(ts), -"partition", -"offset")) AS product,
@@ -93,6 +93,6 @@ SELECT company, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws +
 FROM tagged WHERE NOT late GROUP BY company, ws
 """
 
-LATE_PRICE_ROWS_SQL = _TICKS + """
+LATE_PRICE_ROWS_SQL = TAGGED_TICKS_SQL + """
 SELECT "partition", "offset", time, company, product, price FROM tagged WHERE late
 """

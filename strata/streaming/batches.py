@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.plans.workspace import path_exists
+from strata.plans.workspace import WorkTables, path_exists
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -70,42 +70,21 @@ def run_until_caught_up(
     return query
 
 
-def exclusive_running_max(
-    df: DataFrame, value: str, order: Sequence[str], bucket, hot_rows: int = 1_000_000, block_rows: int = 100_000
-) -> DataFrame:
+def exclusive_running_max(df: DataFrame, value: str, order: Sequence[str], tables: WorkTables, parts: int | None = None) -> DataFrame:
     """Add ``_prior_max``: the largest ``value`` among rows strictly before each row in ``order``.
 
-    A global prefix maximum, computed without one big ordered window: rows are
-    cut into ``bucket`` ranges that follow ``order`` (a bucket with more than
-    ``hot_rows`` rows is cut further along ``order``, the last order column in
-    blocks of ``block_rows``); each bucket runs its own window, a small table
-    of per-bucket maxima gets a prefix maximum, and that carry is joined back.
-    The carry table has one row per bucket, so its size follows the time span
-    and the hot spots, not the data.
+    Rows are dealt by range of ``order`` and written as table ``ranges`` of ``tables``, so no task gets more than
+    its share, however many rows one moment has.  Each range runs its own window, and takes over the largest
+    value of the ranges before it: one number a range.
     """
-    b = df.withColumn("_cb", bucket)
-    hot = b.groupBy("_cb").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows).select(
-        "_cb", F.lit(True).alias("_hot")
-    )
-    *lead_cols, last = order
-    fine = F.struct(F.col("_cb"), *[F.col(c) for c in lead_cols], F.floor(F.col(last) / block_rows).alias("_blk"))
-    coarse = F.struct(
-        F.col("_cb"),
-        *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in lead_cols],
-        F.lit(None).cast("long").alias("_blk"),
-    )
-    b = b.join(hot, "_cb", "left").withColumn(
-        "_bucket", F.when(F.col("_hot"), fine).otherwise(coarse)
-    ).drop("_hot", "_cb")
-    w_in = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = b.withColumn("_local_max", F.max(value).over(w_in))
-    per_bucket = b.groupBy("_bucket").agg(F.max(value).alias("_bmax"))
-    carry = per_bucket.select(
-        "_bucket",
-        F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
-    )
-    joined = local.join(carry, "_bucket", "left")
-    return joined.withColumn("_prior_max", F.greatest("_local_max", "_carry")).drop("_bucket", "_local_max", "_carry")
+    ranges = df.repartitionByRange(parts, *order) if parts else df.repartitionByRange(*order)
+    ranges = tables.save(ranges.withColumn("_range", F.spark_partition_id()), "ranges")
+    largest = ranges.groupBy("_range").agg(F.max(value).alias("_most"))
+    before = largest.selectExpr("_range", "max(_most) OVER (ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _carry")
+    earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    own = ranges.withColumn("_own", F.max(value).over(earlier))
+    # as many rows as the shuffle has partitions
+    return own.join(F.broadcast(before), "_range").withColumn("_prior_max", F.greatest("_own", "_carry")).drop("_range", "_own", "_carry")
 
 
 _SNAPSHOTS = "_snapshots"

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import split_fields
+from strata.plans.workspace import WorkTables
 from strata.streaming.batches import exclusive_running_max
 
 WINDOW_MS = 3000
@@ -52,14 +53,13 @@ def _window_start(time: Column) -> Column:
     return F.floor(time / WINDOW_MS) * WINDOW_MS
 
 
-def tag_ticks(valid: DataFrame, prior_max: Column | None = None, bucket_ms: int = 1_000, **split) -> DataFrame:
+def tag_ticks(valid: DataFrame, prior_max: Column | None = None, tables: WorkTables | None = None, parts: int | None = None) -> DataFrame:
     """Add ``watermark``, ``window_start_ms`` and ``late`` to valid ticks of one batch.
 
-    ``prior_max`` is the largest time seen before this batch (null when none).
-    ``split`` passes ``hot_rows`` and ``block_rows`` on to the prefix maximum.
+    ``prior_max`` is the largest time seen before this batch (null when none).  ``tables`` holds the ticks by
+    arrival while the result is in use; ``parts`` is the number of ranges they are cut into.
     """
-    bucket = F.floor(F.unix_millis("ts") / bucket_ms)
-    ranked = exclusive_running_max(valid, "time", ARRIVAL, bucket, **split)
+    ranked = exclusive_running_max(valid, "time", ARRIVAL, tables or WorkTables(valid.sparkSession, "ticks"), parts)
     seen = F.greatest("_prior_max", prior_max) if prior_max is not None else F.col("_prior_max")
     start = _window_start(F.col("time"))
     return ranked.select(

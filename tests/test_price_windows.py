@@ -44,12 +44,14 @@ def test_parse_rejects_bad_ticks(spark):
     assert [r.valid for r in ticks.parse_ticks(df).orderBy("offset").collect()] == [True, True, False, False, False, False]
 
 
-def test_hot_arrival_buckets_split_the_same(spark, sf_dir):
+def test_ranges_of_any_size_give_the_same_watermarks(spark, sf_dir):
     from pyspark.sql import functions as F
 
     msgs = spark.read.parquet(f"{sf_dir}/topic_log.parquet").where(F.col("topic") == "price_ticks")
     valid = ticks.parse_ticks(msgs).where("valid")
-    base = {(r.partition, r.offset): (r.watermark, r.late) for r in ticks.tag_ticks(valid).collect()}
-    for kwargs in ({"bucket_ms": 10**12, "hot_rows": 0, "block_rows": 1}, {"bucket_ms": 1, "hot_rows": 0, "block_rows": 5}):
-        got = {(r.partition, r.offset): (r.watermark, r.late) for r in ticks.tag_ticks(valid, **kwargs).collect()}
-        assert got == base
+    largest, want = None, {}
+    for r in valid.orderBy("ts", "partition", "offset").collect():
+        want[r.partition, r.offset] = None if largest is None else largest - ticks.DELAY_MS
+        largest = r.time if largest is None else max(largest, r.time)
+    for parts in (1, 7, 200):
+        assert {(r.partition, r.offset): r.watermark for r in ticks.tag_ticks(valid, parts=parts).collect()} == want
