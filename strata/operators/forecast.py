@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.dates import utc_date
+from strata.functions.dicttext import dictionary_pairs
 from strata.functions.forecast import absolute_error, point_accuracy, weighted_accuracy
 
 ORDER_COLUMNS = ["store_id", "slot", "target_value", "pred", "attrs"]
@@ -28,6 +29,22 @@ def with_point_accuracy(orders: DataFrame) -> DataFrame:
     )
 
 
+def accuracy_by_attribute(orders: DataFrame) -> DataFrame:
+    """Per attribute and value of the rows' ``attrs``: slots, summed actuals and absolute errors, and 1 - WMAPE.
+
+    A row counts for each of its pairs once, and for attribute null when it has none or its text is malformed.
+    The attributes are read once for each distinct text.
+    """
+    rows = orders.select(*ORDER_COLUMNS).where("target_value IS NOT NULL AND pred IS NOT NULL").dropDuplicates()
+    sums = F.count("*").alias("slots"), F.sum("target_value").alias("actual"), F.sum(absolute_error(F.col("target_value"), F.col("pred"))).alias("error")
+    texts = rows.groupBy("attrs").agg(*sums)
+    pairs = texts.select("slots", "actual", "error", F.explode_outer(dictionary_pairs(F.col("attrs"))).alias("pair"))
+    totals = pairs.groupBy("pair.attribute", "pair.value").agg(
+        F.sum("slots").alias("slots"), F.sum("actual").cast("decimal(22,2)").alias("actual_sum"), F.sum("error").cast("decimal(22,2)").alias("abs_error_sum")
+    )
+    return totals.withColumn("accuracy", weighted_accuracy(F.col("abs_error_sum"), F.col("actual_sum")))
+
+
 def daily_accuracy(orders: DataFrame) -> DataFrame:
     """Per store and UTC day: summed actuals, summed absolute error, and 1 - WMAPE."""
     rows = (

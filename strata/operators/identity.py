@@ -38,3 +38,24 @@ def linked_identifiers(edges: DataFrame) -> DataFrame:
     return connected_components(keyed, "node", "hub").select(
         F.decode("node", "UTF-8").alias("id_value"), F.decode("component", "UTF-8").alias("component")
     )
+
+
+def with_new_links(known: DataFrame, edges: DataFrame) -> DataFrame:
+    """``known (id_value, component)`` after the links of new ``edges``, as :func:`linked_identifiers` finds them over all edges.
+
+    The new links are taken between components instead of identifiers, so the work follows the new edges and
+    the components that they touch, not the whole history.
+    """
+    label = known.select(F.col("id_value").alias("_id"), "component")
+    ends = edges.join(label, F.col("node") == F.col("_id"), "left").select("hub", F.coalesce("component", "node").alias("from"))
+    ends = ends.join(label, F.col("hub") == F.col("_id"), "left").select(F.col("from").alias("node"), F.coalesce("component", "hub").alias("hub"))
+    merged = linked_identifiers(ends.distinct()).select(F.col("id_value").alias("_old"), F.col("component").alias("_new"))
+    fresh = edges.select(F.col("node").alias("id_value")).distinct().join(known, "id_value", "left_anti")
+    everyone = known.select("id_value", "component").unionByName(fresh.withColumn("component", F.col("id_value")))
+    return everyone.join(merged, F.col("component") == F.col("_old"), "left").select("id_value", F.coalesce("_new", "component").alias("component"))
+
+
+def person_tags(tags: DataFrame, persons: DataFrame) -> DataFrame:
+    """``(person_id, tag, weight)``: the tags of all identifiers of a person added up; unlinked ones are persons of their own."""
+    owned = tags.join(persons, tags["user_id"] == persons["id_value"], "left")
+    return owned.groupBy(F.coalesce("component", "user_id").alias("person_id"), "tag").agg(F.sum("weight").alias("weight"))

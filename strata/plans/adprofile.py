@@ -146,9 +146,9 @@ def daily_ad_profile_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ad_log_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load ``RUN_DATE`` into ``ods_adinfo_<date>`` (quarantining malformed lines) and read it back."""
-    ods, _ = load_day(_raw(spark, data_dir), RUN_DATE, profile_database(spark))
+def ad_log_daily_load(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """Load ``run_date`` into ``ods_adinfo_<date>`` (quarantining malformed lines) and read it back."""
+    ods, _ = load_day(_raw(spark, data_dir), run_date, profile_database(spark))
     return spark.table(ods)
 
 
@@ -218,23 +218,45 @@ def _tags_of_day(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
     return tags.user_tags(enriched)
 
 
-def user_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Today's tags for ``RUN_DATE``: one unit of weight per request and tag."""
-    return _tags_of_day(spark, data_dir, RUN_DATE)
+def user_tags(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """The tags of ``run_date``: one unit of weight per request and tag."""
+    return _tags_of_day(spark, data_dir, run_date)
 
 
-def tag_decay_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write ``tags_<RUN_DATE>`` = today + 0.92 * all history, and read it back."""
+def tag_decay_merge(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """Write ``tags_<run_date>`` = today + 0.92 * all history, and read it back."""
     db = profile_database(spark)
-    table = f"{db}.tags_{RUN_DATE}"
-    merged = tags.decay_merge(_tags_of_day(spark, data_dir, RUN_DATE), read_table(spark, data_dir, "tag_history"))
+    table = f"{db}.tags_{run_date}"
+    merged = tags.decay_merge(_tags_of_day(spark, data_dir, run_date), read_table(spark, data_dir, "tag_history"))
     table_create(merged, table)
     return spark.table(table)
 
 
-def tag_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per tag prefix the 100 users with the highest decayed weight on ``RUN_DATE``, for audience selection."""
-    return tags.top_users(tag_decay_merge(spark, data_dir), 100)
+def tag_top_users(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE, k: int = 100) -> DataFrame:
+    """Per tag prefix the ``k`` users with the highest decayed weight on ``run_date``, for audience selection."""
+    return tags.top_users(tag_decay_merge(spark, data_dir, run_date), k)
+
+
+def person_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write ``person_ids_<day>``, the identifiers of every person as of the log's last day, and read it back.
+
+    The days before are linked at once into the table of their last day.  The last day only adds its own links
+    to that table, as every daily run does.
+    """
+    db = profile_database(spark, "adprofile_persons")
+    days = sorted(r[0] for r in _raw(spark, data_dir).select("file_day").distinct().collect())
+    requests, known = loaded_requests(spark, data_dir, []), None
+    for day, span in [(max(days[:-1], default=None), F.col("file_day") < days[-1]), (days[-1], F.col("file_day") == days[-1])] if days else []:
+        if day is not None:
+            edges = identity.star_edges(requests.where(span), adlog.IDENTIFIERS)
+            table_create(identity.linked_identifiers(edges) if known is None else identity.with_new_links(known, edges), f"{db}.person_ids_{day}")
+            known = spark.table(f"{db}.person_ids_{day}")
+    return known if known is not None else spark.createDataFrame([], "id_value string, component string")
+
+
+def person_tag_profile(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """One tag profile per person: the decayed tags of ``run_date`` over all of the person's device identifiers."""
+    return identity.person_tags(tag_decay_merge(spark, data_dir, run_date), person_identifiers(spark, data_dir))
 
 
 def tag_decay_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -309,3 +309,8 @@ FROM (
 )
 QUALIFY rank <= 100
 """
+
+PERSON_TAG_PROFILE_SQL = f"""
+SELECT coalesce(component, user_id) AS person_id, tag, sum(weight) AS weight
+FROM ({TAG_DECAY_MERGE_SQL}) LEFT JOIN ({USER_IDENTITY_COMPONENTS_SQL}) ON user_id = id_value GROUP BY ALL
+"""

@@ -19,6 +19,11 @@ def daily_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.daily_accuracy(read_table(spark, data_dir, "store_orders"))
 
 
+def forecast_accuracy_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy per store condition, such as weather or promotions, to see where the forecast fails."""
+    return forecast.accuracy_by_attribute(read_table(spark, data_dir, "store_orders"))
+
+
 def point_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per forecast row: absolute error and unclamped point accuracy."""
     return forecast.with_point_accuracy(read_table(spark, data_dir, "store_orders"))

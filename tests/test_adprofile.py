@@ -42,6 +42,7 @@ MORE = [
     (adprofile.user_tags, sql.USER_TAGS_SQL),
     (adprofile.tag_decay_merge, sql.TAG_DECAY_MERGE_SQL),
     (adprofile.tag_top_users, sql.TAG_TOP_USERS_SQL),
+    (adprofile.person_tag_profile, sql.PERSON_TAG_PROFILE_SQL),
 ]
 
 
@@ -84,3 +85,18 @@ def test_added_reports_match_sql(spark, sf_dir, odd_dir, job, statement, which):
 
 def test_reach_estimate_on_odd_rows(spark, odd_dir):
     test_reach_estimate_within_bounds(spark, odd_dir)
+
+
+def test_new_links_merge_persons_as_a_full_run_does(spark):
+    """Made-up links over several days: chains that join old persons, repeats, and identifiers seen alone."""
+    import random
+
+    from strata.operators.identity import linked_identifiers, with_new_links
+
+    r = random.Random(3)
+    days = [[(f"i{r.randrange(80)}", f"i{r.randrange(80)}") for _ in range(18)] + [(f"alone{d}",) * 2] for d in range(4)]
+    edges = [spark.createDataFrame([(max(e), min(e)) for e in day] + [(min(e), min(e)) for e in day], "node string, hub string") for day in days]
+    known, everything = linked_identifiers(edges[0]), edges[0]
+    for day in edges[1:]:
+        known, everything = with_new_links(known, day), everything.unionByName(day)
+        assert sorted(map(tuple, known.collect())) == sorted(map(tuple, linked_identifiers(everything).collect()))
