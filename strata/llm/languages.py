@@ -19,12 +19,13 @@ from pyspark.sql import types as T
 
 from strata.functions.tasks import ship_with_tasks
 from strata.llm.texts import run_automaton, text_bytes, with_columns
+from strata.operators.joins import broadcast_if_small
 from strata.sources.tables import read_table
 
 ship_with_tasks(__name__)
 
 UNDETERMINED = "und"
-#: The labelled text that is learned for each language: so many documents at most, and bytes of each.
+#: The labelled text that is learned for each language: a stretch of so many bytes from so many documents at most.
 SAMPLE_DOCUMENTS, SAMPLE_BYTES = 48, 640
 #: Texts are parsed in stretches of this many bytes, side by side.
 STRETCH = 2048
@@ -102,21 +103,31 @@ def parsing_bits(texts: pa.Array, model: dict) -> np.ndarray:
 
 
 def labelled_samples(docs: DataFrame, doc_id: str, text: str, lang: str) -> dict[str, bytes]:
-    """Text to learn from: of each language the documents with the smallest hashed ids, up to the stated bounds."""
-    spread = F.xxhash64(F.lit("language sample"), F.col(doc_id))
-    by_lang = Window.partitionBy("lang").orderBy("spread", "id")
-    picked = (
-        docs.where(F.col(text).rlike(r"\p{L}") & F.col(lang).isNotNull())
-        .select(F.col(lang).alias("lang"), F.col(doc_id).alias("id"), spread.alias("spread"), F.substring(text, 1, SAMPLE_BYTES).alias("text"))
-        .withColumn("place", F.row_number().over(by_lang))
-        .where(F.col("place") <= SAMPLE_DOCUMENTS)
-    )
+    """Text to learn from: of each language the texts with the smallest hashes, copies counting once.
+
+    Of a longer text it is a stretch from a place that its hash decides, so shared openings carry no more weight
+    than the rest.  Documents labelled as undetermined teach nothing.
+    """
+    spread = F.xxhash64(F.lit("language sample"), F.col(text))
+    usable = docs.where(lettered(text) & F.col(lang).isNotNull() & (F.col(lang) != UNDETERMINED))
+    usable = usable.select(F.col(lang).alias("lang"), F.col(doc_id).alias("id"), spread.alias("spread"), F.col(text).alias("text"))
+    by_lang = Window.partitionBy("lang").orderBy("spread")
+    texts = usable.groupBy("lang", "spread").agg(F.min("id").alias("id")).withColumn("place", F.row_number().over(by_lang))
+    picked = texts.where(F.col("place") <= SAMPLE_DOCUMENTS)
+    start = F.pmod(F.xxhash64("spread"), F.greatest(F.length("text") - SAMPLE_BYTES, F.lit(0)) + 1) + 1
+    stretches = usable.join(broadcast_if_small(picked), ["lang", "spread", "id"])
+    stretches = stretches.select("lang", "place", F.col("text").substr(start.cast("int"), F.lit(SAMPLE_BYTES)).alias("text")).dropDuplicates(["lang", "place"])
     samples: dict[str, list[bytes]] = {}
-    for row in sorted(picked.collect(), key=lambda r: (r.lang, r.place)):
+    for row in sorted(stretches.collect(), key=lambda r: (r.lang, r.place)):
         samples.setdefault(row.lang, []).append(row.text.encode()[:SAMPLE_BYTES])
     return {name: b"\n".join(texts) for name, texts in samples.items()}
 
 
+def lettered(text: str) -> Column:
+    """Whether a text has a letter, without which it has no language."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(df: DataFrame, text: str, model: dict) -> DataFrame:
     """``df`` with ``lang_pred`` and ``score`` added.
 
@@ -141,9 +152,8 @@ def identify(df: DataFrame, text: str, model: dict) -> DataFrame:
         }
 
     # a text without letters is passed on as null
-    lettered = F.when(F.col(text).rlike(r"\p{L}"), F.col(text))
     return with_columns(
-        df.withColumn("_parsed", lettered), "_parsed", {"lang_pred": T.StringType(), "score": T.DoubleType()}, compute
+        df.withColumn("_parsed", F.when(lettered(text), F.col(text))), "_parsed", {"lang_pred": T.StringType(), "score": T.DoubleType()}, compute
     )
 
 

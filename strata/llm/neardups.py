@@ -18,6 +18,7 @@ from strata.functions.tasks import ship_with_tasks
 from strata.llm.shingles import band_keys, set_digests, shingle_sets, super_minhash
 from strata.llm.similar import similar_texts
 from strata.llm.texts import by_size
+from strata.operators.joins import broadcast_if_small
 from strata.plans.workspace import WorkTables
 from strata.sources.tables import read_table
 
@@ -36,7 +37,10 @@ def bands_for(similar: int) -> int:
 
 
 def signed(docs: DataFrame, doc_id: str, text: str, n_bands: int) -> DataFrame:
-    """``(doc_id, n_shingles, class, bands)`` of every row; no class without words or without an id."""
+    """``(doc_id, version, n_shingles, class, bands)`` of every row; no class without words or without an id.
+
+    ``version`` is a hash of the text, which tells rows apart that share an id.
+    """
     kind = docs.select(doc_id).schema[0].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,14 +49,15 @@ def signed(docs: DataFrame, doc_id: str, text: str, n_bands: int) -> DataFrame:
             keys = band_keys(super_minhash(elements, offsets, n_bands * BAND_SLOTS), BAND_SLOTS)
             columns = {
                 "doc_id": batch.column("doc_id"),
+                "version": batch.column("version"),
                 "n_shingles": pa.array(np.diff(offsets).astype(np.int64)),
                 "class": pa.array(set_digests(elements, offsets), pa.binary()),
                 "bands": pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * n_bands), pa.array(keys.reshape(-1))),
             }
             yield pa.RecordBatch.from_pydict(columns)
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(
-        run, f"doc_id {kind}, n_shingles long, class binary, bands array<long>"
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("version"), F.col(text).alias("text")).mapInArrow(
+        run, f"doc_id {kind}, version long, n_shingles long, class binary, bands array<long>"
     )
     return rows.withColumn("class", F.when(F.col("doc_id").isNotNull(), F.col("class")))
 
@@ -68,46 +73,56 @@ def classed(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "class binary, text string")
 
 
-def near_duplicates(docs: DataFrame, doc_id: str, text: str, similar: int = SIMILAR) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs``.
-
-    Documents are linked where their shingle sets have at least ``similar`` hundredths in common;
-    ``component_id`` is the smallest id reachable.  Texts without words are linked with nothing, nor are
-    rows without an id, whose component is null.
-    """
+def grouped(docs: DataFrame, doc_id: str, text: str, similar: int) -> DataFrame:
+    """``(doc_id, version, n_shingles, group, component_id)`` for every row; ``group`` is null where ``class`` is."""
     tables = WorkTables(docs.sparkSession, "near-duplicates")
-    rows = tables.save(signed(docs, doc_id, text, bands_for(similar)), "signed")
-    classes = tables.save(
-        rows.where("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands")), "classes"
-    )
+    made = tables.save(signed(docs, doc_id, text, bands_for(similar)), "made")
+    rows = tables.save(made.drop("bands"), "rows")
+    classes = made.where("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"))
+    bands = tables.save(classes, "signed")
+    tables.drop("made")
+    classes = tables.save(bands.select("class", "first_id"), "classes")
 
     def texts_of(groups: DataFrame) -> DataFrame:
         # ids narrow the documents down, the text itself tells its class
-        wanted = classes.join(groups, "class", "left_semi").select("first_id")
+        wanted = broadcast_if_small(classes.join(groups, "class", "left_semi").select("first_id").distinct())
         return classed(docs.select(F.col(doc_id).alias("first_id"), F.col(text).alias("text")).join(wanted, "first_id", "left_semi"))
 
-    found = similar_texts(tables, classes.select("class", "bands"), texts_of, shingle_sets, similar)
-    placed = classes.select("class", "first_id").join(found, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    found = similar_texts(tables, bands.select("class", "bands"), texts_of, shingle_sets, similar)
+    placed = classes.join(found, "class", "left").withColumn("component", F.coalesce("component", "class"))
     placed = tables.save(placed, "placed")
     least = tables.save(placed.groupBy("component").agg(F.min("first_id").alias("component_id")), "least")
-    named = tables.save(placed.join(least, "component").select("class", "component_id"), "named")
-    return rows.join(named, "class", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+    named = tables.save(placed.join(least, "component").select("class", F.col("component").alias("group"), "component_id"), "named")
+    return rows.join(named, "class", "left").select("doc_id", "version", "n_shingles", "group", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def near_duplicates(docs: DataFrame, doc_id: str, text: str, similar: int = SIMILAR) -> DataFrame:
+    """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs``.
+
+    Documents are linked where their shingle sets have at least ``similar`` hundredths in common;
+    ``component_id`` is the smallest id reachable.  Texts without words are linked with nothing, nor are
+    rows without an id, whose component is null.
+    """
+    kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")
+    return grouped(docs, doc_id, text, similar).select("doc_id", "n_shingles", "component_id", kept)
 
 
 def without_near_duplicates(docs: DataFrame, doc_id: str, text: str, similar: int = SIMILAR) -> DataFrame:
-    """The document with the smallest id of each group, and every document without words or without an id.
+    """One document of each group, the one with the smallest id, and every document without words or without an id.
 
-    Of rows that repeat that id one stays.
+    Rows that share an id but not their text are documents of their own; of rows that repeat both, one stays.
     """
-    leaders = near_duplicates(docs, doc_id, text, similar).where("kept")
-    again = leaders.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
-    kept = docs.join(leaders.select(F.col("doc_id").alias("_kept")).distinct(), docs[doc_id].eqNullSafe(F.col("_kept")), "left_semi")
-    repeated = F.col("_again").isNotNull()
-    marked = kept.join(again.select(F.col("doc_id").alias("_again")), F.col(doc_id) == F.col("_again"), "left")
-    once = marked.where(repeated).dropDuplicates(["_again"])
-    return marked.where(~repeated).unionByName(once).drop("_again")
+    tables = WorkTables(docs.sparkSession, "leaders")
+    members = grouped(docs, doc_id, text, similar).where("group IS NOT NULL").groupBy("group", "doc_id", "version").agg(F.count("*").alias("rows"))
+    members = tables.save(members, "members")
+    leaders = members.groupBy("group").agg(F.min(F.struct("doc_id", "version")).alias("leader"))
+    marked = members.join(leaders, "group").withColumn("leads", F.col("leader") == F.struct("doc_id", "version"))
+    marked = tables.save(marked.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "leads", "rows"), "marked")
+    same = (docs[doc_id] == F.col("_id")) & (F.xxhash64(docs[text]) == F.col("_version"))
+    # the texts stay where they are unless very many documents go
+    kept = docs.join(broadcast_if_small(marked.where("NOT leads OR rows > 1").select("_id", "_version")), same, "left_anti")
+    repeated = docs.join(broadcast_if_small(marked.where("leads AND rows > 1").select("_id", "_version")), same)
+    return kept.unionByName(repeated.dropDuplicates(["_id", "_version"]).select(*(docs[f"`{c}`"] for c in docs.columns)))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

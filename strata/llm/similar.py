@@ -136,11 +136,13 @@ def similar_texts(
 ) -> DataFrame:
     """``(class, component)`` for the texts that are linked with any other.
 
-    ``signed`` has ``(class, bands)``.  ``texts_of`` is given the names of candidates in a column ``class``
+    ``signed`` has ``(class, bands)``; the table of that name in ``tables``, the largest of all, goes as soon as the
+    bands are linked.  ``texts_of`` is given the names of candidates in a column ``class``
     and returns their ``(class, text)``, in one or more rows each.  ``sets`` makes the sets of texts, which are
     linked where they have at least ``similar`` hundredths in common.
     """
     links = tables.save(band_links(signed).where("a <> b"), "bands")
+    tables.drop("signed")
     groups = connected_components(links, "a", "b").select(F.col("node").alias("class"), F.col("component").alias("group"))
     groups = tables.save(groups, "groups")
     texts = texts_of(groups).groupBy("class").agg(F.any_value("text").alias("text")).join(groups, "class")

@@ -60,6 +60,8 @@ def test_near_duplicates_match_all_pairs(spark, copies):
     assert sorted(map(tuple, got)) == sorted((i, len(s), c, i == c) for (i, _), s, c in zip(copies, sets, want))
     kept = neardups.without_near_duplicates(docs, "doc_id", "text")
     assert kept.columns == docs.columns and kept.where("doc_id = 7").count() == 1
+    # an unlike text under an id in use is a document of its own
+    assert [r.text for r in kept.where("doc_id = 8").collect()] == ["another text under an id in use"]
     assert neardups.near_duplicates(docs.where("false"), "doc_id", "text").collect() == []
 
 
@@ -199,3 +201,10 @@ def test_pipeline_stages_keep_the_columns(spark, odd_dir, tmp_path):
         if name != "packing":
             assert docs.columns == columns and 0.8 * before < docs.count() <= before
     assert docs.groupBy("sequence_id").sum("length").where("`sum(length)` > 4096").count() == 0
+
+
+def test_the_pipeline_keeps_texts_when_nothing_is_labelled(spark):
+    docs = spark.createDataFrame([(1, "words", None), (2, "12 !", None), (3, None, "en")], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
+    labelled = docs.union(spark.createDataFrame([(4, "labelled as undetermined", "und")], docs.schema))
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, labelled, "").collect()) == [1, 4]

@@ -121,3 +121,15 @@ def test_texts_without_letters_and_without_labels(spark):
     got = languages.identify(docs, "text", languages.learn({"en": b"abc", "fr": b"xyz"})).orderBy("doc_id").select("lang_pred").collect()
     assert [r[0] for r in got] == ["und", "und", "en"]
     assert docs.where(F.col("text").isNull()).count() == 1
+
+
+def test_samples_are_distinct_texts_and_not_only_openings(spark):
+    """Made-up documents: one text copied many times, and a shared opening longer than a sample."""
+    opening = "the same opening " * 60
+    rows = [(i, "copied text", "en") for i in range(500)] + [(1000 + i, opening + f"own{i} words{i} " * 400, "en") for i in range(20)]
+    rows += [(2000, "nothing to learn", "und"), (2001, None, "fr"), (2002, "123", "fr")]
+    samples = languages.labelled_samples(spark.createDataFrame(rows, "doc_id long, text string, lang string"), "doc_id", "text", "lang")
+    assert list(samples) == ["en"]
+    texts = samples["en"].split(b"\n")
+    assert len(texts) == 21 and texts.count(b"copied text") == 1
+    assert sum(b"own" in t for t in texts) > 10
