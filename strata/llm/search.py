@@ -27,13 +27,13 @@ CANDIDATES, QUERIES = 8192, 1024
 FIRST_DEPTH = 32
 
 
-def vectors_of(column: pa.ChunkedArray) -> np.ndarray:
-    """The lists of integers of a column, all of one length, as the rows of a matrix that multiplies exactly."""
-    flat = column.combine_chunks().flatten().to_numpy()
-    whole = flat.reshape(len(column), -1)
-    # sums of products below 2^53 are exact in floating point, which multiplies faster
-    largest = float(np.abs(whole).max(initial=0))
-    return whole.astype(np.float64) if largest * largest * max(whole.shape[1], 1) < 2**53 else whole
+def matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
+    """Lists of integers of one length, as the rows of matrices that multiply exactly with one another."""
+    whole = [c.combine_chunks().flatten().to_numpy().reshape(len(c), -1) for c in columns]
+    # sums of products below 2^53 are exact in floating point, which multiplies faster; both sides count
+    largest = [float(np.abs(w).max(initial=0)) for w in whole]
+    exact = np.prod(largest) * max(whole[0].shape[1], 1) < 2**53
+    return [w.astype(np.float64) for w in whole] if exact else whole
 
 
 def best_of_block(query: np.ndarray, own: int, ids: np.ndarray, rows: np.ndarray, lists: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,9 +95,9 @@ def top_k(vectors: DataFrame, vec_id: str, vector: str, is_query: str, k: int =
     def search(_: tuple, asked: pa.Table, block: pa.Table) -> pa.Table:
         out = [], [], []
         if len(asked) and len(block):
-            ids, matrix = block.column("id").to_numpy(), vectors_of(block.column("v"))
+            ids, (matrix, queries) = block.column("id").to_numpy(), matrices(block.column("v"), asked.column("v"))
             lists = np.argsort(matrix, axis=0, kind="stable").T.copy()
-            for own, query in zip(asked.column("id").to_numpy(), vectors_of(asked.column("v"))):
+            for own, query in zip(asked.column("id").to_numpy(), queries):
                 found, scores = best_of_block(query, own, ids, matrix, lists, k)
                 out[0].append(np.full(len(found), own)), out[1].append(found), out[2].append(scores.astype(np.int64))
         columns = [np.concatenate(c) if c else np.zeros(0, np.int64) for c in out]

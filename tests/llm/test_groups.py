@@ -208,3 +208,9 @@ def test_the_pipeline_keeps_texts_when_nothing_is_labelled(spark):
     assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
     labelled = docs.union(spark.createDataFrame([(4, "labelled as undetermined", "und")], docs.schema))
     assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, labelled, "").collect()) == [1, 4]
+
+
+def test_scores_of_one_large_vector_are_exact(spark):
+    rows = [(0, [2**53 + 1, 1], True), (1, [1, 1], False), (2, [1, 0], False)]
+    found = search.top_k(spark.createDataFrame(rows, "id long, v array<long>, asks boolean"), "id", "v", "asks").collect()
+    assert sorted((r.vec_id, r.score) for r in found) == [(1, 2**53 + 2), (2, 2**53 + 1)]
