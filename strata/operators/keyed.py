@@ -70,15 +70,55 @@ def cell_lookup(store: DataFrame, requests: DataFrame) -> DataFrame:
     return found.select(*CELL, F.coalesce(F.col("value"), F.lit("")).alias("value"))
 
 
-def replay_with_deletes(
+def replay_with_deletes(cell_log: DataFrame, **split) -> DataFrame:
+    """Replay puts and deletes on an empty store; per cell the newest version that is left.
+
+    ``split`` passes the bounds of a chunk on to :func:`surviving_versions`.
+    """
+    return newest_versions(surviving_versions(with_table_order(cell_log), **split))
+
+
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """Value and version of each cell's newest version."""
+    top = F.max(F.struct("version", "value")).alias("_top")
+    return versions.groupBy(*CELL).agg(top).select(*CELL, F.col("_top.value").alias("value"), F.col("_top.version").alias("version"))
+
+
+def versions_after(stored: DataFrame, cell_log: DataFrame) -> DataFrame:
+    """All versions ``(cell, version, value)`` that a store holds once ``cell_log`` is applied to its ``stored`` ones.
+
+    The log must not reach back before the stored versions.  Cells that it doesn't name are passed on as they are.
+    """
+    columns = [*CELL, "version", "value"]
+    named = cell_log.select(*CELL).distinct()
+    first = F.struct(F.lit("").alias("file_path"), F.lit(0).cast("long").alias("row_index")).alias("_order")
+    held = stored.join(named, CELL, "left_semi").select(*columns, F.lit("put").alias("op"), first)
+    events = held.unionByName(with_table_order(cell_log).select(*columns, "op", "_order"))
+    return surviving_versions(events).unionByName(stored.join(named, CELL, "left_anti").select(*columns))
+
+
+def cell_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``(cell, change, value, version)`` of the cells that show something else in ``after`` than in ``before``.
+
+    ``change`` is added, changed or removed; a removed cell shows a null value and version.
+    """
+    shown = [newest_versions(side).select(*CELL, F.struct("value", "version").alias(name)) for side, name in ((before, "_old"), (after, "_new"))]
+    both = shown[0].join(shown[1], CELL, "full_outer").where("NOT _old <=> _new")
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").otherwise("changed")
+    return both.select(*CELL, change.alias("change"), "_new.value", "_new.version")
+
+
+def surviving_versions(
     cell_log: DataFrame, chunk_ms: int = 60_000, hot_rows: int = 1_000_000, block_rows: int = 100_000
 ) -> DataFrame:
-    """Replay puts and deletes in version order (ties in table order); a delete pops the newest version.
+    """Replay puts and deletes in version order (ties by ``_order``); a delete pops the newest version.
+
+    Returns every version that is left, as ``(cell, version, value)``.
 
     Per cell the versions form a stack: consecutive puts of one version are a
     single push holding the last value, and each delete pops.  With ``S`` the
     running count of pushes minus deletes, a push survives when ``S`` never
-    drops below its own level afterwards; the cell shows its latest survivor.
+    drops below its own level afterwards.
 
     The running count is a parallel scan, so no cell is ever sorted by one
     task: events are cut into chunks of ``chunk_ms`` of version time, and a
@@ -89,7 +129,7 @@ def replay_with_deletes(
     the lowest level of later chunks.
     """
     is_put = F.col("op") == "put"
-    events = with_table_order(cell_log).where(
+    events = cell_log.where(
         (F.col("op") == "delete") | (is_put & F.col("value").isNotNull())
     ).select(*CELL, "version", "value", "_order", is_put.alias("_put"), F.floor(F.col("version") / chunk_ms).alias("_vb"))
     hot = (
@@ -165,9 +205,7 @@ def replay_with_deletes(
     level = F.col("_offset") + F.col("_local")
     after = F.least(F.col("_offset") + F.col("_local_after"), F.col("_later_low"))
     survivors = levels.where(after.isNull() | (after >= level))
-    return survivors.groupBy(*CELL).agg(F.max(F.struct("version", "_order", "value")).alias("_top")).select(
-        *CELL, F.col("_top.value").alias("value"), F.col("_top.version").alias("version")
-    )
+    return survivors.select(*CELL, "version", "value")
 
 
 def _expiry(ts: Column, seconds: Column) -> Column:

@@ -180,3 +180,21 @@ def test_store_results_do_not_change_with_later_runs(spark, sf_dir, odd_dir):
     before = sorted(map(tuple, first.collect()), key=str)
     K.cell_upsert(spark, sf_dir)
     assert sorted(map(tuple, first.collect()), key=str) == before
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_daily_changes_match_a_replay_and_add_up(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    rows = _rows(data_dir, "cell_log")
+    date = lambda r: dt.datetime.fromtimestamp(r["version"] / 1000, dt.timezone.utc).date()
+    want, before = {}, {}
+    for day in sorted({date(r) for r in rows}):
+        after = _replay_cells([r for r in rows if date(r) <= day], with_deletes=True)
+        for cell in before.keys() | after.keys():
+            if before.get(cell) != after.get(cell):
+                change = "added" if cell not in before else "removed" if cell not in after else "changed"
+                want[day, cell] = (change, *after.get(cell, (None, None)))
+        before = after
+    got = K.cell_daily_changes(spark, data_dir).collect()
+    assert len(got) == len(want)
+    assert {(r.day, (r.rowkey, r.family, r.qualifier)): (r.change, r.version, r.value) for r in got} == want
