@@ -66,6 +66,18 @@ def daily_accuracy(orders: DataFrame) -> DataFrame:
     )
 
 
+def ranked_by_accuracy(daily: DataFrame) -> DataFrame:
+    """``(day, rank, store_id, accuracy)``: rank 1 is a day's least accurate forecast, ties share a rank.
+
+    Stores are counted per accuracy first.  Only those counts are put in order, so a day with very many stores
+    is never sorted by one task.
+    """
+    known = daily.where("accuracy IS NOT NULL")
+    counts = known.groupBy("day", "accuracy").agg(F.count("*").alias("stores"))
+    ranks = counts.selectExpr("day", "accuracy", "cast(sum(stores) OVER (PARTITION BY day ORDER BY accuracy) - stores + 1 AS int) AS rank")
+    return known.join(ranks, ["day", "accuracy"]).select("day", "rank", "store_id", "accuracy")
+
+
 _SLOT_SECONDS = 1800
 _SLOTS_PER_DAY = 48
 

@@ -19,6 +19,11 @@ def daily_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.daily_accuracy(read_table(spark, data_dir, "store_orders"))
 
 
+def forecast_store_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stores of each day by forecast accuracy, lowest first, to direct reviews to the worst forecasts."""
+    return forecast.ranked_by_accuracy(daily_forecast_accuracy(spark, data_dir))
+
+
 def forecast_accuracy_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy per store condition, such as weather or promotions, to see where the forecast fails."""
     return forecast.accuracy_by_attribute(read_table(spark, data_dir, "store_orders"))
@@ -50,6 +55,11 @@ SELECT store_id, day, actual_sum, abs_error_sum,
 FROM parts
 """
 
+FORECAST_STORE_RANKING_SQL = f"""
+SELECT day, CAST(rank() OVER (PARTITION BY day ORDER BY accuracy) AS INTEGER) AS rank, store_id, accuracy
+FROM ({DAILY_FORECAST_ACCURACY_SQL}) WHERE accuracy IS NOT NULL
+"""
+
 POINT_ACCURACY_SQL = """
 WITH parts AS (
   SELECT store_id, slot, CAST(abs(target_value - pred) AS DECIMAL(13,2)) AS abs_error,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata.sources.tables import read_table
 from strata.streaming.offsets import backlog, positions
 from strata.streaming.orders import rejects_by_reason
-from strata.streaming.price import price_windows
+from strata.streaming.price import price_windows, window_corrections
 
 
 def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +27,11 @@ def late_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return late
 
 
+def price_window_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published window maxima that late ticks correct or complete."""
+    return window_corrections(_ticks(spark, data_dir))
+
+
 def order_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected order messages per topic partition and reason, to monitor the order feed."""
     return rejects_by_reason(read_table(spark, data_dir, "topic_log").where(F.col("topic") == "orders"))
@@ -96,3 +101,11 @@ FROM tagged WHERE NOT late GROUP BY company, ws
 LATE_PRICE_ROWS_SQL = TAGGED_TICKS_SQL + """
 SELECT "partition", "offset", time, company, product, price FROM tagged WHERE late
 """
+
+PRICE_WINDOW_CORRECTIONS_SQL = TAGGED_TICKS_SQL + """
+SELECT company, make_timestamp(ws * 1000) AS window_start,
+       arg_max(time, (price, -epoch_us(ts), -"partition", -"offset")) AS time,
+       arg_max(product, (price, -epoch_us(ts), -"partition", -"offset")) AS product,
+       max(price) AS price, max(price) FILTER (WHERE NOT late) AS published_price
+FROM tagged GROUP BY company, ws HAVING published_price IS NULL OR max(price) > published_price
+"""

@@ -36,8 +36,19 @@ def price_windows(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return best, late
 
 
-def _partials(on_time: DataFrame) -> DataFrame:
-    rank = F.struct(
+def window_corrections(messages: DataFrame) -> DataFrame:
+    """The windows whose published best is missing or lower than a late tick's price, with the right tick."""
+    tagged = ticks.tag_ticks(ticks.parse_ticks(messages).where("valid"))
+    published = F.max(F.when(~F.col("late"), F.col("price"))).alias("published_price")
+    best = tagged.groupBy("company", "window_start_ms").agg(F.max(_rank()).alias("_b"), published)
+    return best.where("published_price IS NULL OR _b.price > published_price").select(
+        "company", F.timestamp_millis("window_start_ms").alias("window_start"), "_b.time", "_b.product", "_b.price", "published_price"
+    )
+
+
+def _rank() -> Column:
+    """Orders a window's ticks: the higher price, then the earlier arrival."""
+    return F.struct(
         F.col("price"),
         (-F.unix_micros("ts")).alias("_t"),
         (-F.col("partition")).alias("_p"),
@@ -45,7 +56,10 @@ def _partials(on_time: DataFrame) -> DataFrame:
         F.col("time"),
         F.col("product"),
     )
-    return on_time.groupBy("company", "window_start_ms").agg(F.max(rank).alias("_b")).select(
+
+
+def _partials(on_time: DataFrame) -> DataFrame:
+    return on_time.groupBy("company", "window_start_ms").agg(F.max(_rank()).alias("_b")).select(
         "company", "window_start_ms", "_b.*"
     )
 

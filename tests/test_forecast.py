@@ -91,3 +91,9 @@ def test_dictionary_text_of_every_kind(spark):
     df = spark.createDataFrame([(t,) for t in texts], "attrs string")
     got = [{tuple(p) for p in r[0] or ()} or {(None, None)} for r in df.select(dictionary_pairs(F.col("attrs"))).collect()]
     assert got == [pairs_of(t) for t in texts]
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_store_ranking_matches_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same(forecasting.forecast_store_ranking(spark, data_dir), data_dir, forecasting.FORECAST_STORE_RANKING_SQL)

@@ -7,6 +7,7 @@ from tests.oracle import assert_same
 CASES = [
     (streams.price_window_max, streams.PRICE_WINDOW_MAX_SQL),
     (streams.late_price_rows, streams.LATE_PRICE_ROWS_SQL),
+    (streams.price_window_corrections, streams.PRICE_WINDOW_CORRECTIONS_SQL),
     (streams.order_rejects_by_reason, streams.ORDER_REJECTS_BY_REASON_SQL),
     (streams.consumer_group_backlog, streams.CONSUMER_GROUP_BACKLOG_SQL),
 ]
