@@ -4,7 +4,7 @@ Reading lists the folder with the ``binaryFile`` source and parses each
 workbook in a ``mapInPandas`` task, so workbooks are read in parallel and
 never pass through the driver; the caller's explicit schema is then applied
 with Spark casts.  Writing groups the table and has each group's task write
-its own workbooks, returning a manifest row per file.  Only the parts of the
+its own workbooks; a manifest with a row per file is saved.  Only the parts of the
 format needed for one sheet of values are handled: inline and shared strings,
 numbers and booleans; styles and formulas are not.  Sheets are written as a
 stream, row by row.  Paths must be a folder mounted on every executor.
@@ -16,18 +16,22 @@ import hashlib
 import io
 import os
 import re
+import uuid
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.tasks import ship_with_tasks
-from strata.plans.workspace import local_path
+from strata.plans.workspace import WorkTables, local_path
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -61,7 +65,11 @@ _WORKBOOK_RELS = (
     '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" '
     'Target="worksheets/sheet1.xml"/></Relationships>'
 )
-_ILLEGAL_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f]")
+#: Characters that XML can't hold or changes, and underscores that would read as the start of such an escape.
+_ESCAPED = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+_ESCAPE = re.compile("_x([0-9A-Fa-f]{4})_")
+#: Rows that the reader hands on at a time.
+_READ_ROWS = 10_000
 
 
 def _column_letters(i: int) -> str:
@@ -89,7 +97,7 @@ def _cell(ref: str, value) -> str:
         return f'<c r="{ref}" t="b"><v>{int(value)}</v></c>'
     if isinstance(value, (int, float)) or type(value).__name__ == "Decimal":
         return f'<c r="{ref}"><v>{value}</v></c>'
-    text = escape(_ILLEGAL_XML.sub("", str(value)))
+    text = escape(_ESCAPED.sub(lambda m: f"_x{ord(m[0]):04X}_", str(value)))
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 
@@ -153,30 +161,35 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
     return "xl/worksheets/sheet1.xml"
 
 
-def read_first_sheet(data: bytes) -> list[list[str | None]]:
-    """All rows of the first sheet as text (None for empty cells), header row included."""
+def _plain(element: ET.Element) -> str:
+    """The text in an element, with escaped characters restored."""
+    text = "".join(t.text or "" for t in element.iter(f"{{{_NS['m']}}}t"))
+    return _ESCAPE.sub(lambda m: chr(int(m[1], 16)), text)
+
+
+def first_sheet_rows(data: bytes) -> Iterator[list[str | None]]:
+    """The rows of the first sheet one by one, as text (None for empty cells), header row included."""
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         shared: list[str] = []
         if "xl/sharedStrings.xml" in z.namelist():
-            for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
-        sheet = ET.fromstring(z.read(_first_sheet_path(z)))
-    rows = []
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        values: dict[int, str | None] = {}
-        for c in row.findall("m:c", _NS):
-            kind = c.get("t")
-            if kind == "inlineStr":
-                text = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
-            else:
-                v = c.find("m:v", _NS)
-                text = None if v is None else v.text
-                if kind == "s" and text is not None:
-                    text = shared[int(text)]
-            values[_column_index(c.get("r"))] = text
-        width = max(values) + 1 if values else 0
-        rows.append([values.get(i) for i in range(width)])
-    return rows
+            shared = [_plain(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS)]
+        with z.open(_first_sheet_path(z)) as sheet:
+            for _, row in ET.iterparse(sheet):
+                if row.tag != f"{{{_NS['m']}}}row":
+                    continue
+                values: dict[int, str | None] = {}
+                for c in row.findall("m:c", _NS):
+                    kind = c.get("t")
+                    if kind == "inlineStr":
+                        text = _plain(c)
+                    else:
+                        v = c.find("m:v", _NS)
+                        text = None if v is None else v.text
+                        if kind == "s" and text is not None:
+                            text = shared[int(text)]
+                    values[_column_index(c.get("r"))] = text
+                yield [values.get(i) for i in range(max(values, default=-1) + 1)]
+                row.clear()
 
 
 def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
@@ -190,16 +203,16 @@ def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType) -> Da
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for content in pdf["content"]:
-                rows = read_first_sheet(bytes(content))
-                if not rows:
-                    continue
-                header = rows[0]
-                pos = {h: i for i, h in enumerate(header) if h is not None}
-                for r in rows[1:]:
+                rows = first_sheet_rows(bytes(content))
+                pos = {h: i for i, h in enumerate(next(rows, [])) if h is not None}
+                out = []
+                for r in rows:
                     out.append([r[pos[n]] if n in pos and pos[n] < len(r) else None for n in names])
-            yield pd.DataFrame(out, columns=names, dtype=object)
+                    if len(out) == _READ_ROWS:
+                        yield pd.DataFrame(out, columns=names, dtype=object)
+                        out = []
+                yield pd.DataFrame(out, columns=names, dtype=object)
 
     files = (
         spark.read.format("binaryFile")
@@ -226,13 +239,13 @@ def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType) -> Da
 def write_workbooks(
     df: DataFrame, group_col: str, folder: str, columns: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
-    """One workbook per value of ``group_col`` (header ``columns``, rows in ``order_by`` order).
+    """Write one workbook per value of ``group_col`` (header ``columns``, rows in ``order_by`` order).
 
-    Returns the manifest ``(group, path, rows)``.  Rows are partitioned by
-    group and sorted within partitions, and each task streams its groups into
-    their workbooks one row at a time, so a group's size is bounded by disk,
-    not by memory.  Timestamps should already be text, as spreadsheets have no
-    time zone.
+    The workbooks exist when this returns.  The result is the saved manifest ``(group, path, rows)``; reading it
+    writes nothing.  Rows are partitioned by group and sorted within partitions, and each task streams its groups
+    into their workbooks one row at a time, so a group's size is bounded by disk, not by memory.  A workbook gets
+    its name once it is whole, so a task that is lost or runs twice leaves no half-written one.  Timestamps
+    should already be text, as spreadsheets have no time zone.
     """
     base = local_path(folder)
     cols = list(columns)
@@ -244,30 +257,36 @@ def write_workbooks(
     )
 
     def path_for(key) -> str:
-        safe = re.sub(r"[^A-Za-z0-9_.-]", "_", str(key))
-        return os.path.join(base, f"{safe}-{hashlib.md5(str(key).encode()).hexdigest()[:8]}.xlsx")
+        safe = re.sub(r"[^A-Za-z0-9_.-]", "_", str(key))[:100]
+        # a missing key and the text None are two groups
+        return os.path.join(base, f"{safe}-{hashlib.md5(repr(key).encode()).hexdigest()[:16]}.xlsx")
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.makedirs(base, exist_ok=True)
-        current, writer, path, done = None, None, None, []
-        for pdf in batches:
-            keys = pdf[group_col].tolist()
-            for key, values in zip(keys, pdf[cols].itertuples(index=False, name=None)):
-                if writer is None or key != current:
-                    if writer is not None:
-                        writer.close()
-                        done.append((current, path, writer.rows))
-                    current, path = key, path_for(key)
-                    writer = WorkbookWriter(path, cols)
-                writer.write_row([None if (isinstance(v, float) and v != v) else v for v in values])
-            if done:
-                yield pd.DataFrame(done, columns=[group_col, "path", "rows"])
-                done = []
-        if writer is not None:
-            writer.close()
-            yield pd.DataFrame([(current, path, writer.rows)], columns=[group_col, "path", "rows"])
-
-    return ordered.mapInPandas(write, manifest)
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for key, group in groupby(rows, itemgetter(cols.index(group_col))):
+            path = path_for(key)
+            n = write_whole(path, cols, group)
+            name = None if key is None else str(key)
+            yield pa.RecordBatch.from_arrays([pa.array([name], pa.string()), pa.array([path]), pa.array([n])], manifest.names)
+
+    return WorkTables(df.sparkSession, "workbooks").save(ordered.mapInArrow(write, manifest), "manifest")
+
+
+def write_whole(path: str, header: Sequence[str], rows: Iterable[Sequence]) -> int:
+    """Write a workbook under a name of its own and rename it to ``path`` at the end; returns the number of rows."""
+    unfinished = f"{path}.{uuid.uuid4().hex}.part"
+    try:
+        writer = WorkbookWriter(unfinished, header)
+        for values in rows:
+            writer.write_row(values)
+        writer.close()
+        os.replace(unfinished, path)
+    except BaseException:
+        if os.path.exists(unfinished):
+            os.remove(unfinished)
+        raise
+    return writer.rows
 
 
 ship_with_tasks(__name__)
