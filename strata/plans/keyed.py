@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from strata.operators import keyed
 from strata.plans.workspace import work_root
-from strata.sources.catalog import ensure_database, replace_partition, table_auto_write, table_create
+from strata.sources.catalog import ensure_database, replace_partition, table_auto_write
+from strata.sources.cellstore import create_store, merge_cells
 from strata.sources.tables import read_table
 
 DATABASE = "cellstore"
@@ -43,25 +44,27 @@ def cell_delete_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.replay_with_deletes(read_table(spark, data_dir, "cell_log"))
 
 
-def cell_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def cell_daily_changes(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
     """Apply each day's puts and deletes to the stored cells, and list what the day added, changed or removed.
 
-    Every day writes its own store table, older versions included, from the one of the day before; so a day can be
-    run again.  A day is the UTC date of a row's version.
+    A day writes only the buckets of row keys that it touches.  Every day has a state of its own, older versions
+    included, built on the one of the day before; so a day can be run again.  A day is the UTC date of a row's version.
     """
-    prefix = f"{store_database(spark)}.versions_{uuid.uuid4().hex[:12]}"
+    store = f"{store_database(spark)}.versions_{uuid.uuid4().hex[:12]}"
     day = F.date_from_unix_date(F.floor(F.col("version") / 86_400_000).cast("int"))
     log = read_table(spark, data_dir, "cell_log")
-    stored = spark.createDataFrame([], "rowkey string, family string, qualifier string, version long, value string")
-    changes = keyed.cell_changes(stored, stored).select(F.lit("").alias("day"), "*").where("false")
-    table_create(changes, f"{prefix}_changes", partition_by=["day"])
+    before = f"{store}_none"
+    create_store(spark, store, before, buckets)
+    spark.sql(
+        f"CREATE TABLE {store}_changes (rowkey STRING, family STRING, qualifier STRING, change STRING, value STRING, version BIGINT, day STRING) "
+        "USING parquet PARTITIONED BY (day)"
+    )
     for (date,) in sorted(log.select(day).distinct().collect()):  # one row a day
-        table = f"{prefix}_{date:%Y%m%d}"
-        table_create(keyed.versions_after(stored, log.where(day == F.lit(date))), table)
-        after = spark.table(table)
-        replace_partition(keyed.cell_changes(stored, after).withColumn("day", F.lit(str(date))), f"{prefix}_changes", "day", str(date))
-        stored = after
-    return spark.table(f"{prefix}_changes").select(F.col("day").cast("date").alias("day"), *keyed.CELL, "change", "value", "version")
+        after = f"{store}_{date:%Y%m%d}"
+        changes = merge_cells(log.where(day == F.lit(date)), store, before, after)
+        replace_partition(changes.withColumn("day", F.lit(str(date))), f"{store}_changes", "day", str(date))
+        before = after
+    return spark.table(f"{store}_changes").select(F.col("day").cast("date").alias("day"), *keyed.CELL, "change", "value", "version")
 
 
 def latest_state_with_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
