@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.tasks import ship_with_tasks
-from strata.llm.texts import run_automaton, text_bytes, with_columns
+from strata.llm.texts import run_automaton, text_bytes, unused, with_columns
 from strata.operators.joins import broadcast_if_small
 from strata.sources.tables import read_table
 
@@ -151,9 +151,10 @@ def identify(df: DataFrame, text: str, model: dict) -> DataFrame:
             "score": pa.array(np.where(known, np.clip(score, 0, 1), 0.0)),
         }
 
+    parsed = unused(df, "_parsed")[0]
     # a text without letters is passed on as null
     return with_columns(
-        df.withColumn("_parsed", F.when(lettered(text), F.col(text))), "_parsed", {"lang_pred": T.StringType(), "score": T.DoubleType()}, compute
+        df.withColumn(parsed, F.when(lettered(text), F.col(text))), parsed, {"lang_pred": T.StringType(), "score": T.DoubleType()}, compute
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strata.functions.tasks import ship_with_tasks
 from strata.llm.shingles import band_keys, set_digests, shingle_sets, super_minhash
 from strata.llm.similar import similar_texts
-from strata.llm.texts import by_size
+from strata.llm.texts import by_size, unused
 from strata.operators.joins import broadcast_if_small
 from strata.plans.workspace import WorkTables
 from strata.sources.tables import read_table
@@ -113,16 +113,17 @@ def without_near_duplicates(docs: DataFrame, doc_id: str, text: str, similar: in
     Rows that share an id but not their text are documents of their own; of rows that repeat both, one stays.
     """
     tables = WorkTables(docs.sparkSession, "leaders")
+    id_, version = unused(docs, "_id", "_version")
     members = grouped(docs, doc_id, text, similar).where("group IS NOT NULL").groupBy("group", "doc_id", "version").agg(F.count("*").alias("rows"))
     members = tables.save(members, "members")
     leaders = members.groupBy("group").agg(F.min(F.struct("doc_id", "version")).alias("leader"))
     marked = members.join(leaders, "group").withColumn("leads", F.col("leader") == F.struct("doc_id", "version"))
-    marked = tables.save(marked.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "leads", "rows"), "marked")
-    same = (docs[doc_id] == F.col("_id")) & (F.xxhash64(docs[text]) == F.col("_version"))
+    marked = tables.save(marked.select(F.col("doc_id").alias(id_), F.col("version").alias(version), "leads", "rows"), "marked")
+    same = (docs[doc_id] == F.col(id_)) & (F.xxhash64(docs[text]) == F.col(version))
     # the texts stay where they are unless very many documents go
-    kept = docs.join(broadcast_if_small(marked.where("NOT leads OR rows > 1").select("_id", "_version")), same, "left_anti")
-    repeated = docs.join(broadcast_if_small(marked.where("leads AND rows > 1").select("_id", "_version")), same)
-    return kept.unionByName(repeated.dropDuplicates(["_id", "_version"]).select(*(docs[f"`{c}`"] for c in docs.columns)))
+    kept = docs.join(broadcast_if_small(marked.where("NOT leads OR rows > 1").select(id_, version)), same, "left_anti")
+    repeated = docs.join(broadcast_if_small(marked.where("leads AND rows > 1").select(id_, version)), same)
+    return kept.unionByName(repeated.dropDuplicates([id_, version]).select(*(docs[f"`{c}`"] for c in docs.columns)))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.tasks import ship_with_tasks
+from strata.llm.texts import unused
 from strata.plans.workspace import fresh_dir
 from strata.sources.tables import read_table
 
@@ -38,31 +39,32 @@ def shuffle_into_shards(
     """Write ``rows`` to ``path`` as shuffled shards and return them with ``shard`` and ``slot`` (0 on, per shard).
 
     ``place`` identifies a row wherever it is computed again.  Columns of ``rows`` named ``shard`` or
-    ``slot`` are replaced.  An empty table gives no rows.
+    ``slot`` are replaced.  Null and empty texts are rows like any others.  An empty table gives no rows.
     """
     spark = rows.sparkSession
     kept = [c for c in rows.columns if c.lower() not in ("shard", "slot")]
     total, size = rows.select(F.count("*"), F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()
     buckets = max(1, -(-size // bucket_bytes))
-    keys = [F.pmod(F.xxhash64(F.lit(seed), place), F.lit(buckets)).alias("_bucket")]
-    counts = rows.select(*keys).groupBy("_bucket").count()
+    in_bucket, in_order, placed_at = unused(rows, "_bucket", "_order", "_place")
+    keys = [F.pmod(F.xxhash64(F.lit(seed), place), F.lit(buckets)).alias(in_bucket)]
+    counts = rows.select(*keys).groupBy(in_bucket).count()
     firsts = counts.select(
-        "_bucket", (F.sum("count").over(Window.orderBy("_bucket")) - F.col("count")).alias("first")
+        in_bucket, (F.sum("count").over(Window.orderBy(in_bucket)) - F.col("count")).alias("first")
     )
-    scattered = rows.select(*(F.col(f"`{c}`") for c in kept), *keys, F.xxhash64(F.lit(seed + 1), place).alias("_order"))
-    schema = T.StructType([*rows.select(*(F.col(f"`{c}`") for c in kept)).schema, T.StructField("_place", T.LongType())])
+    scattered = rows.select(*(F.col(f"`{c}`") for c in kept), *keys, F.xxhash64(F.lit(seed + 1), place).alias(in_order))
+    schema = T.StructType([*rows.select(*(F.col(f"`{c}`") for c in kept)).schema, T.StructField(placed_at, T.LongType())])
 
     def permute(key: tuple, bucket: pa.Table, first: pa.Table) -> pa.Table:
-        stable = np.argsort(bucket.column("_order").to_numpy(), kind="stable")
+        stable = np.argsort(bucket.column(in_order).to_numpy(), kind="stable")
         # Generator.permutation is a Fisher-Yates shuffle
         order = stable[np.random.default_rng([seed, key[0].as_py()]).permutation(len(stable))]
         places = first.column("first")[0].as_py() + np.arange(len(order))
-        return bucket.drop_columns(["_bucket", "_order"]).take(pa.array(order)).append_column("_place", pa.array(places))
+        return bucket.drop_columns([in_bucket, in_order]).take(pa.array(order)).append_column(placed_at, pa.array(places))
 
-    placed = scattered.groupBy("_bucket").cogroup(firsts.groupBy("_bucket")).applyInArrow(permute, schema)
-    shard = F.expr(f"((_place + 1) * {shards} - 1) div {max(total, 1)}")
-    placed = placed.withColumn("shard", shard.cast("int")).withColumn("slot", F.expr(f"_place - shard * {total} div {shards}"))
-    placed.drop("_place").write.option("compression", "zstd").partitionBy("shard").parquet(path)
+    placed = scattered.groupBy(in_bucket).cogroup(firsts.groupBy(in_bucket)).applyInArrow(permute, schema)
+    shard = F.expr(f"(({placed_at} + 1) * {shards} - 1) div {max(total, 1)}")
+    placed = placed.withColumn("shard", shard.cast("int")).withColumn("slot", F.expr(f"{placed_at} - shard * {total} div {shards}"))
+    placed.drop(placed_at).write.option("compression", "zstd").partitionBy("shard").parquet(path)
     written = T.StructType([*schema.fields[:-1], T.StructField("slot", T.LongType()), T.StructField("shard", T.IntegerType())])
     return spark.read.schema(written).parquet(path)
 

@@ -40,6 +40,13 @@ def by_size(batches: Iterator[pa.RecordBatch], text: str, most: int = SLICE_BYTE
             at, done = upto, ends[upto - 1]
 
 
+def unused(df: DataFrame, *names: str) -> list[str]:
+    """The names, with underscores put before those that ``df`` has a column of."""
+    taken = {c.lower() for c in df.columns}
+    longest = max((len(c) - len(c.lstrip("_")) for c in taken), default=0)
+    return [name if name.lower() not in taken else "_" * (longest + 1) + name.lstrip("_") for name in names]
+
+
 def with_columns(
     df: DataFrame, text: str, added: dict[str, T.DataType], compute: Callable[[pa.Array], dict[str, pa.Array]]
 ) -> DataFrame:
@@ -47,7 +54,7 @@ def with_columns(
 
     Columns of ``df`` that already have one of the new names are replaced.
     """
-    source = "_text"
+    source = unused(df, "_text")[0]
     kept = df.drop(*added, text)
     schema = T.StructType([*kept.schema, *(T.StructField(name, kind) for name, kind in added.items())])
     names = kept.columns
