@@ -29,8 +29,9 @@ from strata.sources.tables import read_table
 ship_with_tasks(__name__)
 
 VOCABULARY = "byte_bpe_50k.json"
-#: Words that a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+#: Words that a worker remembers before it starts afresh, and the characters of the longest it remembers.  Text
+#: without spaces is one long word that hardly comes again; both limits together bound the memory.
+REMEMBERED, LONGEST = 600_000, 64
 #: How the vocabulary's merges expect text to be split into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: First bytes of the white space beyond ASCII, such as U+00A0 and U+3000, in UTF-8.
@@ -151,8 +152,9 @@ def encode_texts(column: pa.Array, vocabulary: dict) -> list[bytes]:
     ids = {token: i.to_bytes(4, "little") for token, i in special.items()}
     for i in range(0, len(single), TOGETHER):
         ids.update(zip(single[i : i + TOGETHER], merge_words(single[i : i + TOGETHER], vocabulary)))
-    known.update((run, b"".join([ids[word] for word in pieces])) for run, pieces in zip(new, split))
-    found = [known[run] for run in runs]
+    made = {run: b"".join([ids[word] for word in pieces]) for run, pieces in zip(new, split)}
+    found = [made[run] if run in made else known[run] for run in runs]
+    known.update((run, coded_run) for run, coded_run in made.items() if len(run) <= LONGEST)
     values, places = join_runs(
         np.frombuffer(b"".join(found), "<u4"), np.cumsum([len(x) // 4 for x in found], dtype=np.int64), coded.indices.to_numpy()
     )

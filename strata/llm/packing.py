@@ -31,8 +31,8 @@ ship_with_tasks(__name__)
 VOCABULARY = "word_bpe_49k.json"
 #: The id that closes every document, and the tokens of a sequence.
 END_OF_DOCUMENT, CAPACITY = 2, 4096
-#: Words that a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Words that a worker remembers before it starts afresh, and the characters of the longest it remembers.
+REMEMBERED, LONGEST = 1_000_000, 64
 #: Visible ASCII without the apostrophe and the bracket that may open a contraction or a special token.
 PLAIN = re.compile(r"[!-&(-;=-~]+")
 PARTS = re.compile(r"[a-z]+|[0-9]|[^a-z0-9]+")
@@ -72,8 +72,9 @@ def document_ids(texts: pa.Array, shared: dict) -> list[np.ndarray]:
     coded = all_words.dictionary_encode()
     words = coded.dictionary.to_pylist()
     new = [word for word in words if word not in known]
-    known.update(zip(new, word_ids(new, shared["tokenizer"])))
-    found = [known[word] for word in words]
+    made = dict(zip(new, word_ids(new, shared["tokenizer"])))
+    found = [made[word] if word in made else known[word] for word in words]
+    known.update((word, ids) for word, ids in made.items() if len(word) <= LONGEST)
     values, places = join_runs(
         np.frombuffer(b"".join(found), "<u4"), np.cumsum([len(x) // 4 for x in found], dtype=np.int64), coded.indices.to_numpy()
     )

@@ -67,6 +67,18 @@ def test_packing_keeps_every_id_once(docs, texts):
     assert pieces.length.sum() >= 0.95 * 512 * pieces.sequence_id.nunique()
 
 
+def test_long_words_are_not_remembered():
+    # made-up texts without spaces
+    texts = pa.array(["漢字かな" * 500 + str(i) for i in range(50)] + ["short words"])
+    encoding = bytepairs.load_vocabulary(vocabulary(bytepairs.VOCABULARY))
+    with open(vocabulary(packing.VOCABULARY), encoding="utf-8") as f:
+        packs = {"spec": f.read(), "known": {}}
+    first = bytepairs.encode_texts(texts, encoding), [ids.tolist() for ids in packing.document_ids(texts, packs)]
+    for known in (encoding["known"], packs["known"]):
+        assert known and max(map(len, known)) <= 64
+    assert first == (bytepairs.encode_texts(texts, encoding), [ids.tolist() for ids in packing.document_ids(texts, packs)])
+
+
 def test_piece_counts_match_greedy_matching(docs, texts):
     path = vocabulary(wordpieces.VOCABULARY)
     pieces = set(wordpieces.load_pieces(path))
