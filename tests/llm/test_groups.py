@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from strata.llm import lines, neardups, search, shards, urls, vectordups
+from strata.llm import lines, neardups, search, shards, similar, urls, vectordups
 from strata.llm.shingles import band_keys
 from tests.oracle import assert_same
 
@@ -214,3 +214,16 @@ def test_scores_of_one_large_vector_are_exact(spark):
     rows = [(0, [2**53 + 1, 1], True), (1, [1, 1], False), (2, [1, 0], False)]
     found = search.top_k(spark.createDataFrame(rows, "id long, v array<long>, asks boolean"), "id", "v", "asks").collect()
     assert sorted((r.vec_id, r.score) for r in found) == [(1, 2**53 + 2), (2, 2**53 + 1)]
+
+
+def test_chains_of_chance_agreements_make_no_groups(spark):
+    # each class shares one band with the next; the last band has many classes, two of them out of the chain
+    name = "abcdefghijklmnopqrstuvwxyz"
+    rows = [(x.encode(), [i, i + 1]) for i, x in enumerate(name)] + [(f"{x}{x}".encode(), [99]) for x in name]
+    found = similar.band_links(spark.createDataFrame(rows, "class binary, bands array<long>").coalesce(1)).where("a <> b").collect()
+    ends = {bytes(x) for r in found if not r.pair for x in (r.a, r.b) if not bytes(x).startswith(b"band")}
+    pairs = {tuple(sorted((bytes(r.a), bytes(r.b)))) for r in found if r.pair}
+    assert {f"{x}{x}".encode() for x in name} <= ends
+    chain = {(a.encode(), b.encode()) for a, b in zip(name, name[1:])}
+    # bands at the ends of a task's stretch are linked as such
+    assert pairs <= chain and len(pairs) >= len(chain) - 2 * spark.sparkContext.defaultParallelism
