@@ -33,6 +33,8 @@ VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT, CAPACITY = 2, 4096
 #: Words that a worker remembers before it starts afresh, and the characters of the longest it remembers.
 REMEMBERED, LONGEST = 1_000_000, 64
+#: Bytes of text that are tokenized at once: the work takes many times as much memory.
+TOKENIZED_BYTES = 2 << 20
 #: Visible ASCII without the apostrophe and the bracket that may open a contraction or a special token.
 PLAIN = re.compile(r"[!-&(-;=-~]+")
 PARTS = re.compile(r"[a-z]+|[0-9]|[^a-z0-9]+")
@@ -126,7 +128,7 @@ def pack(df: DataFrame, doc_id: str, text: str, vocabulary_file: str, capacity:
             done.clear()
             return batch
 
-        for batch in by_size(batches, "text"):
+        for batch in by_size(batches, "text", TOKENIZED_BYTES):
             for doc, ids in zip(batch.column("doc_id").to_pylist(), document_ids(batch.column("text"), shared.value)):
                 for fits, start, size in classpacked(len(ids), capacity):
                     pieces = waiting.setdefault(fits, [])

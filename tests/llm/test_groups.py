@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -227,3 +228,13 @@ def test_chains_of_chance_agreements_make_no_groups(spark):
     chain = {(a.encode(), b.encode()) for a, b in zip(name, name[1:])}
     # bands at the ends of a task's stretch are linked as such
     assert pairs <= chain and len(pairs) >= len(chain) - 2 * spark.sparkContext.defaultParallelism
+
+
+def test_signing_many_lines_takes_bounded_memory():
+    some = pa.array([f"{i} " + "made-up words of a line " * 20 for i in range(8000)])
+    tracemalloc.start()
+    signed = lines.signatures(some)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(signed) == len(some) and peak < 80 << 20
+    assert (signed[-5:] == lines.signatures(some[-5:])).all() and lines.signatures(some[:0]).shape == (0, lines.BANDS * lines.BAND_SLOTS)
