@@ -74,15 +74,15 @@ def user_tags(enriched: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 
 def decay_merge(today: DataFrame, history: DataFrame, decay: float = DECAY) -> DataFrame:
-    """``today + decay * sum(history)`` per (user, tag); a missing side counts 0, null weights 0."""
-    t = today.select("user_id", "tag", F.col("weight").alias("_t"), F.lit(0.0).alias("_h"))
-    h = history.select("user_id", "tag", F.lit(0.0).alias("_t"), F.coalesce(F.col("weight"), F.lit(0.0)).alias("_h"))
-    return (
-        t.unionByName(h)
-        .groupBy("user_id", "tag")
-        .agg(F.sum("_t").alias("_t"), F.sum("_h").alias("_h"))
-        .select("user_id", "tag", (F.col("_t") + F.lit(decay) * F.col("_h")).alias("weight"))
-    )
+    """``today + decay * sum(history)`` per (user, tag); a missing side counts 0, null weights 0.
+
+    Both sides are summed first and then joined, so tables stored in buckets by user can be merged without a shuffle.
+    ``today`` has no null users or tags, as ``user_tags`` gives it.
+    """
+    t = today.groupBy("user_id", "tag").agg(F.sum("weight").alias("_t"))
+    h = history.groupBy("user_id", "tag").agg(F.sum("weight").alias("_h"))
+    weight = F.coalesce("_t", F.lit(0.0)) + F.lit(decay) * F.coalesce("_h", F.lit(0.0))
+    return t.join(h, ["user_id", "tag"], "full").select("user_id", "tag", weight.alias("weight"))
 
 
 def top_users(weights: DataFrame, k: int) -> DataFrame:

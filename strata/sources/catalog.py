@@ -50,11 +50,20 @@ def session_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None
                 spark.conf.set(k, v)
 
 
-def table_create(df: DataFrame, table: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> None:
-    """Save ``df`` as a new catalog table, replacing one of the same name."""
+def table_create(
+    df: DataFrame, table: str, fmt: str = "parquet", partition_by: Sequence[str] = (), bucket_by: Sequence[str] = ()
+) -> None:
+    """Save ``df`` as a new catalog table, replacing one of the same name.
+
+    With ``bucket_by`` the rows are stored by hash of the first of these columns, in as many buckets as a shuffle has
+    partitions, and sorted by all of them: later joins and groupings need no shuffle, and repeated values little room.
+    """
     writer = df.write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if bucket_by:
+        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        writer = writer.bucketBy(buckets, bucket_by[0]).sortBy(*bucket_by).option("compression", "zstd")
     writer.saveAsTable(table)
 
 

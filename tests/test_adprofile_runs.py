@@ -74,3 +74,20 @@ def test_rollforward_matches_closed_form_sql(spark, sf_dir):
     from tests.oracle import assert_same
 
     assert_same(adprofile.tag_decay_rollforward(spark, sf_dir), sf_dir, sql.TAG_DECAY_ROLLFORWARD_SQL)
+
+
+def test_stored_weights_merge_without_a_shuffle(spark):
+    """Made-up weights, with rows of history that name no user or no tag."""
+    from strata.operators import tags
+    from strata.sources.catalog import session_conf, table_create
+
+    db, stored = adprofile.profile_database(spark, "merge_test"), "user_id string, tag string, weight double"
+    today = spark.createDataFrame([("a", "x@1", 2.0), ("b", "x@1", 1.0)], stored)
+    history = spark.createDataFrame([("a", "x@1", 1.0), ("a", "x@1", None), (None, "x@1", 1.0), (None, "x@1", 1.0), ("c", None, 1.0)], stored)
+    for name, rows in (("today", today), ("history", history)):
+        table_create(rows, f"{db}.{name}", bucket_by=["user_id", "tag"])
+    with session_conf(spark, adprofile._MERGE_BUCKETS):
+        merged = tags.decay_merge(spark.table(f"{db}.today"), spark.table(f"{db}.history"))
+        assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
+        got = {(r.user_id, r.tag): round(r.weight, 9) for r in merged.collect()}
+    assert got == {("a", "x@1"): 2.92, ("b", "x@1"): 1.0, (None, "x@1"): 1.84, ("c", None): 0.92}
