@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -23,6 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer
 
 from strata.functions.tasks import ship_with_tasks
+from strata.llm.bytepairs import byte_letters
 from strata.llm.texts import by_size, join_runs, text_words
 from strata.sources.tables import read_table
 
@@ -35,24 +37,30 @@ END_OF_DOCUMENT, CAPACITY = 2, 4096
 REMEMBERED, LONGEST = 1_000_000, 64
 #: Bytes of text that are tokenized at once: the work takes many times as much memory.
 TOKENIZED_BYTES = 2 << 20
-#: Visible ASCII without the apostrophe and the bracket that may open a contraction or a special token.
-PLAIN = re.compile(r"[!-&(-;=-~]+")
-PARTS = re.compile(r"[a-z]+|[0-9]|[^a-z0-9]+")
+#: Visible ASCII without the apostrophe and the bracket that may open a contraction or a special token, and the
+#: letters of Latin-1, which have no other spelling and one lower case.
+PLAIN = re.compile(r"[!-&(-;=-~À-ÖØ-öø-ÿ]+")
+PARTS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+LETTERS = {byte: letter for letter, byte in byte_letters().items()}
+#: What stands for each of the letters beyond ASCII in a byte-level vocabulary.
+SPELLED = {code: "".join(LETTERS[byte] for byte in chr(code).encode()) for code in range(0xC0, 0x100)}
 
 
 def word_ids(words: list[str], tokenizer: Tokenizer) -> list[bytes]:
     """Ids of each word as little-endian 32-bit integers.
 
-    Plain ASCII words are split here and go straight to the tokenizer's model, which is several times faster.
+    Plain words are split here and go straight to the tokenizer's model, which is several times faster.
     """
-    model, parts = tokenizer.model, {}
+    tokenize = tokenizer.model.tokenize
     plain = [PARTS.findall(word.lower()) if PLAIN.fullmatch(word) else None for word in words]
-    for part in {p for pieces in plain if pieces for p in pieces}:
-        parts[part] = np.array([token.id for token in model.tokenize(part)], "<u4").tobytes()
+    parts = dict.fromkeys(p for pieces in plain if pieces for p in pieces)
+    for part in parts:
+        spelled = part if part.isascii() else part.translate(SPELLED)
+        parts[part] = array("I", [token.id for token in tokenize(spelled)]).tobytes()
     others = [word for word, pieces in zip(words, plain) if pieces is None]
     whole = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False) if others else [])
     return [
-        np.array(next(whole).ids, "<u4").tobytes() if pieces is None else b"".join([parts[p] for p in pieces])
+        array("I", next(whole).ids).tobytes() if pieces is None else b"".join([parts[p] for p in pieces])
         for pieces in plain
     ]
 
@@ -72,7 +80,7 @@ def document_ids(texts: pa.Array, shared: dict) -> list[np.ndarray]:
         known.clear()
     all_words, offsets = text_words(texts)
     coded = all_words.dictionary_encode()
-    words = coded.dictionary.to_pylist()
+    words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
     new = [word for word in words if word not in known]
     made = dict(zip(new, word_ids(new, shared["tokenizer"])))
     found = [made[word] if word in made else known[word] for word in words]

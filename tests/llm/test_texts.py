@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +68,15 @@ def test_packing_keeps_every_id_once(docs, texts):
     assert pieces.length.sum() >= 0.95 * 512 * pieces.sequence_id.nunique()
 
 
+def test_latin_words_need_only_the_model():
+    tokenizer = Tokenizer.from_file(vocabulary(packing.VOCABULARY))
+    letters = [chr(c) for c in range(0xC0, 0x100) if chr(c).isalpha()]
+    # made-up words
+    words = [*letters, "ÉTÉ", "Größe,", "a1é2", "ñandú!?", "".join(letters)]
+    want = [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(words, add_special_tokens=False)]
+    assert packing.word_ids(words, SimpleNamespace(model=tokenizer.model)) == want
+
+
 def test_long_words_are_not_remembered():
     # made-up texts without spaces
     texts = pa.array(["漢字かな" * 500 + str(i) for i in range(50)] + ["short words"])
