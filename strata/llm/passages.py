@@ -34,8 +34,10 @@ ship_with_tasks(__name__)
 
 #: Bytes of a string that is removed where it repeats, and of an anchor.
 LENGTH, ANCHOR = 50, 20
-#: An anchor of more stretches than this is common; text in a bucket, in bytes.
-COMMON, BUCKET_BYTES = 10_000, 2 << 20
+#: An anchor of more stretches than this is common.
+COMMON = 10_000
+#: Bytes of text whose anchors are found, and in a bucket: so few that the arrays over them stay in a processor's cache.
+ANCHORED_BYTES, BUCKET_BYTES = 1 << 18, 1 << 19
 
 
 def hashes_at(data: np.ndarray, places: np.ndarray | slice, length: int) -> np.ndarray:
@@ -111,7 +113,7 @@ def anchors_of(docs: DataFrame) -> DataFrame:
     """``(id, version, anchors)`` of every document, an anchor for each stretch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, "text"):
+        for batch in by_size(batches, "text", ANCHORED_BYTES):
             found = Stretches(batch.column("text"))
             ends = np.searchsorted(found.owners, np.arange(len(batch) + 1)).astype(np.int32)
             yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in ("id", "version")} | {"anchors": pa.ListArray.from_arrays(pa.array(ends), pa.array(found.anchors.view(np.int64)))})

@@ -20,20 +20,31 @@ def words_at(padded: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 def sorted_by_prefix(padded: np.ndarray, places: np.ndarray, depth: int) -> np.ndarray:
-    """``places`` by the ``depth`` or more bytes that start there, eight at a time while there are ties."""
+    """``places`` by the ``depth`` or more bytes that start there, eight at a time while there are ties.
+
+    Most ties are repeats, equal to the end: only those whose next bytes differ are sorted again.
+    """
     words = words_at(padded, places)
-    order = np.argsort(words, kind="stable")
+    order = np.argsort(words)
     places, words = places[order], words[order]
     fresh = np.ones(len(places) + 1, bool)
     fresh[1:-1] = words[1:] != words[:-1]
+    tied = np.arange(len(places))
     for at in range(8, depth, 8):
-        tied = np.flatnonzero(~(fresh[:-1] & fresh[1:]))
+        tied = tied[~(fresh[tied] & fresh[tied + 1])]
         if not len(tied):
             break
-        group, words = np.cumsum(fresh[:-1])[tied], words_at(padded, places[tied] + at)
-        order = np.lexsort((words, group))
-        places[tied], words = places[tied[order]], words[order]
-        fresh[tied[1:]] |= words[1:] != words[:-1]
+        group, words = np.cumsum(fresh[tied]), words_at(padded, places[tied] + at)
+        unlike = np.zeros(group[-1] + 1, bool)
+        unlike[group[1:][(words[1:] != words[:-1]) & (group[1:] == group[:-1])]] = True
+        mixed = unlike[group]
+        some, group, words = tied[mixed], group[mixed], words[mixed]
+        by_words = np.argsort(words)
+        rank = np.empty_like(by_words)
+        rank[by_words] = np.arange(len(words))
+        order = by_words[np.sort(group * len(words) + rank) % max(len(words), 1)]
+        places[some], words = places[some[order]], words[order]
+        fresh[some[1:]] |= words[1:] != words[:-1]
     return places
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from strata.llm import passages
-from strata.llm.suffixes import reach, suffix_array
+from strata.llm.suffixes import reach, sorted_by_prefix, suffix_array
 
 
 @pytest.mark.parametrize("seed", range(40))
@@ -21,6 +21,18 @@ def test_suffix_array_orders_all_suffixes(seed):
     assert reach(text, order, 12).tolist() == [a[:12] == b[:12] for a, b in zip(starts, starts[1:])]
 
 
+def test_repeats_are_not_sorted_again(monkeypatch):
+    r = np.random.default_rng(1)
+    text = np.tile(r.integers(1, 100, 1000).astype(np.uint8), 30)
+    sizes = []
+    for name, size in (("argsort", len), ("lexsort", lambda keys: len(keys[0]))):
+        monkeypatch.setattr(np, name, lambda x, *a, sort=getattr(np, name), size=size, **k: (sizes.append(size(x)), sort(x, *a, **k))[1])
+    places = sorted_by_prefix(np.concatenate([text, np.zeros(64, np.uint8)]), np.arange(len(text)), 48)
+    assert sum(sizes) < 2 * len(text)
+    starts = [text[i : i + 48].tobytes().ljust(48, b"\0") for i in places]
+    assert starts == sorted(starts)
+
+
 def expected(rows):
     """Rows of ``(id, text)``; strings of smaller ids go."""
     owner = {}
