@@ -238,3 +238,16 @@ def test_signing_many_lines_takes_bounded_memory():
     tracemalloc.stop()
     assert len(signed) == len(some) and peak < 80 << 20
     assert (signed[-5:] == lines.signatures(some[-5:])).all() and lines.signatures(some[:0]).shape == (0, lines.BANDS * lines.BAND_SLOTS)
+
+
+def test_comparing_pairs_takes_bounded_memory():
+    # made-up lines: each is compared with a longer, a similar and an unlike one
+    own = [f"{i} " + "made-up words of a line " * 20 for i in range(3000)]
+    rows = [(i, b, t) for i, x in enumerate(own) for b, t in ((i, x), (-1, x * 2 + "!?" * 300), (-2, x + "!"), (-3, x[::-1]))]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["a", "b", "text"])
+    tracemalloc.start()
+    found = [r for part in similar.similar_pairs(iter([batch]), lines.line_sets, 80) for r in part.to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [{"a": i, "b": -2} for i in range(len(own))]
+    assert peak < 80 << 20
