@@ -212,6 +212,13 @@ def _expiry(ts: Column, seconds: Column) -> Column:
     return F.when(seconds > 0, ts + F.make_interval(secs=seconds))
 
 
+def deciding_changes(changes: DataFrame) -> DataFrame:
+    """The changes that can still matter once later ones come: each key's last set or delete, and the expiries after it."""
+    last = changes.where(F.col("op").isin("set", "del")).groupBy("key").agg(F.max(F.struct("ts", "seq")).alias("_last"))
+    kept = changes.join(last, "key", "left").where(F.col("_last").isNull() | (F.struct("ts", "seq") >= F.col("_last")))
+    return kept.select(*changes.columns)
+
+
 def keys_alive_at(
     changes: DataFrame, as_of, chunk_seconds: int = 3600, hot_rows: int = 1_000_000, block_rows: int = 100_000
 ) -> DataFrame:
