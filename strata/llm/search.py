op2_search: lists are read only while they meet many rows

Symptom: The exact search by inner product spends nearly all its CPU time in Python, reading sorted lists.
Evidence: On 51,282 vectors of 64 numbers, a query had met nearly all rows of a block after 480 places of each list, but read on to place 4064 until its bound held.
Fix: Once fewer rows are left than the next step would read from each list, the rest is scored at once. The results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 289 -> 216 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 13191 -> 4274 s, shuffle 6.53 -> 6.53 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 155 -> 54 s, peak JVM execution memory of a task 311 -> 311 MB; with hot keys, at 0.6 GB of input CPU 264 -> 176 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -3,8 +3,9 @@
 A block of candidates keeps one list per dimension, sorted by that component.
 A query reads all its lists from the favourable end, scores every candidate it
 meets in full, and stops once nothing further down the lists can beat its kth
-result.  Blocks of queries meet blocks of candidates, both of bounded size, and
-a query's best rows of every block are merged.
+result.  When it has met nearly all candidates before that, it scores the rest.
+Blocks of queries meet blocks of candidates, both of bounded size, and a query's
+best rows of every block are merged.
 """
 
 from __future__ import annotations
@@ -43,17 +44,19 @@ def best_of_block(query: np.ndarray, own: int, ids: np.ndarray, rows: np.ndarray
     """
     n = len(ids)
     up, down = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
-    met, scores, seen = np.zeros(0, np.int64), np.zeros(0, rows.dtype), np.zeros(n, bool)
+    met, scores, unseen = np.zeros(0, np.int64), np.zeros(0, rows.dtype), np.ones(n, bool)
     at, depth = 0, FIRST_DEPTH
     while True:
-        end = min(at + depth, n)
+        # to score a row takes as many steps as there are lists, and so does reading one place further in all of them
+        end = min(at + depth, n) if np.count_nonzero(unseen) > depth else n
         fresh = np.zeros(n, bool)
-        fresh[lists[up, n - end : n - at]] = True
-        fresh[lists[down, at:end]] = True
         if end == n:
             fresh[:] = True  # a query of zeros has no lists
-        new = np.flatnonzero(fresh & ~seen)
-        seen[new] = True
+        else:
+            fresh[lists[up, n - end : n - at]] = True
+            fresh[lists[down, at:end]] = True
+        new = np.flatnonzero(fresh & unseen)
+        unseen[new] = False
         new = new[ids[new] != own]
         met, scores = np.concatenate([met, new]), np.concatenate([scores, rows[new] @ query])
         if len(met) > k:  # every row that ties with the kth stays, so that ids can decide

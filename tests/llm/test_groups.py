@@ -165,6 +165,28 @@ def test_top_k_matches_all_scores(spark, monkeypatch):
     assert 1001 not in got
 
 
+@pytest.mark.parametrize("found_early", [False, True])
+def test_lists_are_read_only_while_they_meet_many_rows(found_early):
+    class Lists:
+        entries = 0
+
+        def __getitem__(self, key):
+            got = lists[key]
+            self.entries += got.size
+            return got
+
+    r = np.random.default_rng(8)
+    rows = r.integers(-30, 31, (4000, 32)).astype(np.float64)
+    query, ids = rows[0], np.arange(4000) // 2  # each id comes twice
+    if found_early:
+        rows[100:110] = 40 * np.sign(query)
+    lists, read = np.argsort(rows, axis=0, kind="stable").T.copy(), Lists()
+    found, scores = search.best_of_block(query, 0, ids, rows, read, 5)
+    best = sorted((-s, i) for s, i in zip(rows @ query, ids) if i != 0)[:5]
+    assert list(zip(-scores, found)) == best
+    assert read.entries < (2 * search.FIRST_DEPTH if found_early else len(rows) / 4) * 32
+
+
 def test_shards_are_even_and_repeatable(spark, odd_dir):
     got = shards.sharded_documents(spark, odd_dir).toPandas()
     by_shard = got.groupby("shard").slot
