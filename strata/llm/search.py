op2_search: vectors of small integers are scored in single precision

Symptom: Most of the time of the exact search goes into copying the rows that a query has met and multiplying them.
Evidence: Vectors of 64 whole numbers up to 40 took 8 bytes a number, though sums of their products stay far below 2^24, up to which single precision is exact.
Fix: Blocks take the smallest number type that is exact for them, and rows are picked with the faster of two NumPy calls. Larger numbers are scored as before, and the results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 289 -> 216 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 13191 -> 4274 s, shuffle 6.53 -> 6.53 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 155 -> 54 s, peak JVM execution memory of a task 311 -> 311 MB; with hot keys, at 0.6 GB of input CPU 264 -> 176 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -31,10 +31,11 @@ FIRST_DEPTH = 32
 def matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
     """Lists of integers of one length, as the rows of matrices that multiply exactly with one another."""
     whole = [c.combine_chunks().flatten().to_numpy().reshape(len(c), -1) for c in columns]
-    # sums of products below 2^53 are exact in floating point, which multiplies faster; both sides count
+    # sums of products below 2^24 or 2^53 are exact in floating point, which multiplies faster; both sides count
     largest = [float(np.abs(w).max(initial=0)) for w in whole]
-    exact = np.prod(largest) * max(whole[0].shape[1], 1) < 2**53
-    return [w.astype(np.float64) for w in whole] if exact else whole
+    most = np.prod(largest) * max(whole[0].shape[1], 1)
+    exact = np.float32 if most < 2**24 else np.float64 if most < 2**53 else np.int64
+    return [w.astype(exact, copy=False) for w in whole]
 
 
 def best_of_block(query: np.ndarray, own: int, ids: np.ndarray, rows: np.ndarray, lists: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +59,7 @@ def best_of_block(query: np.ndarray, own: int, ids: np.ndarray, rows: np.ndarray
         new = np.flatnonzero(fresh & unseen)
         unseen[new] = False
         new = new[ids[new] != own]
-        met, scores = np.concatenate([met, new]), np.concatenate([scores, rows[new] @ query])
+        met, scores = np.concatenate([met, new]), np.concatenate([scores, rows.take(new, axis=0) @ query])
         if len(met) > k:  # every row that ties with the kth stays, so that ids can decide
             kth = np.partition(scores, len(scores) - k)[-k]
             keep = scores >= kth

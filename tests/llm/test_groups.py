@@ -233,6 +233,13 @@ def test_the_pipeline_keeps_texts_when_nothing_is_labelled(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, labelled, "").collect()) == [1, 4]
 
 
+def test_small_integers_take_the_smallest_exact_numbers():
+    for largest, kind in ((1000, np.float32), (4096, np.float64), (2**26, np.int64)):
+        rows, queries = search.matrices(*(pa.chunked_array([pa.array([[largest, largest - 1], [-largest, 0]], pa.list_(pa.int64()))]) for _ in range(2)))
+        assert rows.dtype == queries.dtype == kind
+        assert [int(x) for x in rows @ queries[0]] == [largest**2 + (largest - 1) ** 2, -(largest**2)]
+
+
 def test_scores_of_one_large_vector_are_exact(spark):
     rows = [(0, [2**53 + 1, 1], True), (1, [1, 1], False), (2, [1, 0], False)]
     found = search.top_k(spark.createDataFrame(rows, "id long, v array<long>, asks boolean"), "id", "v", "asks").collect()
